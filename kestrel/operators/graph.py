@@ -7,8 +7,9 @@ never grows beyond the input edges plus one edge per vertex, and converges
 in O(log^2 n) rounds, so a long path does not need as many rounds as its
 length. Minimums are partial aggregates and the joins are keyed by vertex,
 so a hub vertex is spread by adaptive skew handling instead of gathering
-its neighbour list in one task. Each round's edges are checkpointed to the
-session's shared checkpoint folder to cut the lineage.
+its neighbour list in one task. Each round's edges are written under the
+session's shared checkpoint folder and read back, which cuts the lineage
+with a single computation per round.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import checkpoint_dir
+from kestrel.session import materialize, remove_own_folder
 
 # Two runs of ASCII digits separated by spaces or tabs.
 EDGE_PATTERN = r"^([0-9]+)[ \t]+([0-9]+)$"
@@ -58,30 +59,37 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
     allowed. Returns ``vertex, component``. Raises if the rounds have not
     converged after ``max_iter`` rounds.
     """
-    checkpoint_dir(edges.sparkSession)
+    spark = edges.sparkSession
     e = edges.select("src", "dst")
     # Directed from the larger to the smaller endpoint; self-loops only make a vertex.
-    cur = (e.where(F.col("src") != F.col("dst"))
-           .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-           .distinct().checkpoint())
+    cur, path = materialize(
+        e.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+        .distinct(), "cc-edges")
+    written = [path]
     for _ in range(max_iter):
         # Large star: every edge (a, b) is re-pointed from b to the smallest
         # neighbour of b (or b itself).
         low = cur.groupBy("a").agg(F.min("b").alias("m"))
         large = (cur.join(low.withColumnRenamed("a", "b"), "b", "left")
-                 .select("a", F.coalesce("m", "b").alias("b")).distinct())
+                 .select("a", F.coalesce("m", "b").alias("b")))
         # Small star: a vertex and its smaller neighbours all point to the
         # smallest of them.
         low2 = large.groupBy("a").agg(F.min("b").alias("m"))
         moved = (large.join(low2, "a").where(F.col("b") != F.col("m"))
                  .select(F.col("b").alias("a"), F.col("m").alias("b")))
-        small = moved.unionByName(low2.select("a", F.col("m").alias("b"))).distinct().checkpoint()
-        cur = small
-        # Converged when the edges form stars: one edge per vertex, pointing
-        # at a vertex that has none.
-        fanout = cur.groupBy("a").count().where(F.col("count") > 1)
-        chains = cur.select("b").join(cur.select(F.col("a").alias("b")), "b", "left_semi")
-        if fanout.isEmpty() and chains.isEmpty():
+        small = moved.unionByName(low2.select("a", F.col("m").alias("b"))).distinct()
+        cur, path = materialize(small, "cc-edges")
+        if len(written) > 1:
+            remove_own_folder(spark, written.pop(0))
+        written.append(path)
+        # Converged when the edges form stars: every vertex has at most one
+        # outgoing edge, and no vertex has both outgoing and incoming edges.
+        ends = cur.select(F.col("a").alias("x"), F.lit(1).alias("o"), F.lit(0).alias("i")).unionByName(
+            cur.select(F.col("b").alias("x"), F.lit(0).alias("o"), F.lit(1).alias("i")))
+        bad = (ends.groupBy("x").agg(F.sum("o").alias("o"), F.max("i").alias("i"))
+               .where((F.col("o") > 1) | ((F.col("o") >= 1) & (F.col("i") >= 1))))
+        if bad.isEmpty():
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
@@ -92,9 +100,9 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
 
 def canonical_labels(labels: DataFrame, vertex: str = "vertex", label: str = "component") -> DataFrame:
     """Rename each group of a labelling to its smallest member: ``vertex, component``."""
-    names = labels.groupBy(label).agg(F.min(vertex).alias("component"))
+    names = labels.groupBy(label).agg(F.min(vertex).alias("_name"))
     return labels.select(vertex, label).join(names, label).select(
-        F.col(vertex).alias("vertex"), "component")
+        F.col(vertex).alias("vertex"), F.col("_name").alias("component"))
 
 
 def compare_labelings(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -62,3 +62,24 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if not parent:
         parent = checkpoint_dir(spark).rstrip("/") + "/kestrel-jobs"
     return f"{parent.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as parquet under the shared checkpoint folder and read it back.
+
+    Cuts the lineage of iterative jobs with one computation of ``df``. Returns
+    the written copy and its path, so that the caller can remove the folder
+    once a later round has replaced it.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/kestrel-rounds/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path), path
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that this run wrote itself (a replaced round's output)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hpath, True)
