@@ -174,13 +174,15 @@ def audit_history(ops: DataFrame, bucket_seconds: int = 1) -> DataFrame:
     inv_us = F.unix_micros("invoked_at")
     resp_us = F.unix_micros("responded_at")
     n_ops = ops.groupBy("key").agg(F.count(F.lit(1)).alias("n_ops"))
-    puts = _puts(ops).select("key", "value", inv_us.alias("inv"), resp_us.alias("resp"))
+    # A put without a value forms a group of its own.
+    puts = _puts(ops).select("key", "value", F.when(F.col("value").isNull(), F.col("op_id")).alias("gid"),
+                             inv_us.alias("inv"), resp_us.alias("resp"))
     gets = _answered_gets(ops).select("key", "value", inv_us.alias("inv"), resp_us.alias("resp"))
     written = puts.select("key", "value").distinct()
     junk = (gets.where(F.col("value") != "").join(written, ["key", "value"], "left_anti")
             .groupBy("key").agg(F.count(F.lit(1)).alias("n_junk_reads")))
     # Write groups keyed by (key, value); a null response is +infinity.
-    wput = puts.groupBy("key", "value").agg(
+    wput = puts.groupBy("key", "value", "gid").agg(
         F.min("inv").alias("w_inv"),
         F.min("resp").alias("w_resp"),  # null when unanswered: +infinity
         F.max("inv").alias("w_s"))
@@ -188,7 +190,7 @@ def audit_history(ops: DataFrame, bucket_seconds: int = 1) -> DataFrame:
         F.min("resp").alias("g_f"), F.max("inv").alias("g_s"),
         F.count(F.when(F.col("resp") < F.col("w_inv"), 1)).alias("early"))
     groups = (wput.join(wget, ["key", "value"], "left").select(
-        "key", "value",
+        "key", "value", "gid",
         F.least("w_resp", "g_f").alias("f"),  # null only when unanswered with no reads
         F.greatest("w_s", "g_s").alias("s"),
         F.coalesce("early", F.lit(0)).alias("early")))
@@ -201,13 +203,13 @@ def audit_history(ops: DataFrame, bucket_seconds: int = 1) -> DataFrame:
                  .groupBy("key").agg(F.count(F.lit(1)).alias("n_init_pairs")))
     # Pairs of finite groups can only conflict when [min(f,s), max(f,s)] overlap.
     fin = groups.where(F.col("f").isNotNull()).select(
-        "key", "value", "f", "s", F.least("f", "s").alias("lo"), F.greatest("f", "s").alias("hi"))
+        "key", F.struct("value", "gid").alias("g"), "f", "s", F.least("f", "s").alias("lo"), F.greatest("f", "s").alias("hi"))
     width = F.lit(bucket_seconds * 1_000_000)
     spread = fin.withColumn("bkt", F.explode(F.sequence(F.floor(F.col("lo") / width),
                                                         F.floor(F.col("hi") / width))))
     a, b = spread.alias("a"), spread.alias("b")
     pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.bkt") == F.col("b.bkt"))
-                    & (F.col("a.value") < F.col("b.value")))
+                    & (F.col("a.g") < F.col("b.g")))
              .where(F.col("a.bkt") == F.floor(F.greatest(F.col("a.lo"), F.col("b.lo")) / width))
              .where((F.col("a.f") < F.col("b.s")) & (F.col("b.f") < F.col("a.s")))
              .groupBy(F.col("a.key").alias("key")).agg(F.count(F.lit(1)).alias("n_pairs")))

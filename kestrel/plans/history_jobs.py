@@ -130,24 +130,24 @@ WHERE (g.value <> '' AND EXISTS (
 """
 
 HISTORY_AUDIT_SQL = "WITH " + _OPS_SQL + """,
-puts AS (SELECT key, value, epoch_us(invoked_at) AS inv, epoch_us(responded_at) AS resp FROM ops WHERE op = 'put'),
+puts AS (SELECT key, value, CASE WHEN value IS NULL THEN op_id END AS gid, epoch_us(invoked_at) AS inv, epoch_us(responded_at) AS resp FROM ops WHERE op = 'put'),
 gets AS (SELECT key, value, epoch_us(invoked_at) AS inv, epoch_us(responded_at) AS resp
          FROM ops WHERE op = 'get' AND responded_at IS NOT NULL),
 nops AS (SELECT key, count(*) AS n FROM ops GROUP BY key),
 junk AS (SELECT key, count(*) AS n FROM gets g WHERE value <> ''
          AND NOT EXISTS (SELECT 1 FROM puts p WHERE p.key = g.key AND p.value = g.value) GROUP BY key),
-wput AS (SELECT key, value, min(inv) AS w_inv, coalesce(min(resp), 9000000000000000000) AS w_resp, max(inv) AS w_s
-         FROM puts GROUP BY key, value),
+wput AS (SELECT key, value, gid, min(inv) AS w_inv, coalesce(min(resp), 9000000000000000000) AS w_resp, max(inv) AS w_s
+         FROM puts GROUP BY key, value, gid),
 wget AS (SELECT g.key, g.value, min(g.resp) AS g_f, max(g.inv) AS g_s,
                 count(*) FILTER (WHERE g.resp < w.w_inv) AS early
          FROM gets g JOIN wput w ON g.key = w.key AND g.value = w.value GROUP BY g.key, g.value),
-grp AS (SELECT w.key, w.value, least(w.w_resp, coalesce(g.g_f, w.w_resp)) AS f,
+grp AS (SELECT w.key, w.value, w.gid, least(w.w_resp, coalesce(g.g_f, w.w_resp)) AS f,
                greatest(w.w_s, coalesce(g.g_s, w.w_s)) AS s, coalesce(g.early, 0) AS early
         FROM wput w LEFT JOIN wget g ON g.key = w.key AND g.value = w.value),
-init AS (SELECT key, CAST(NULL AS VARCHAR) AS value, -9000000000000000000 AS f, max(inv) AS s, 0 AS early
+init AS (SELECT key, CAST(NULL AS VARCHAR) AS value, CAST(NULL AS BIGINT) AS gid, -9000000000000000000 AS f, max(inv) AS s, 0 AS early
          FROM gets WHERE value = '' GROUP BY key),
-allg AS (SELECT *, row_number() OVER () AS gid FROM (SELECT * FROM grp UNION ALL SELECT * FROM init)),
-prs AS (SELECT a.key, count(*) AS n FROM allg a JOIN allg b ON a.key = b.key AND a.gid < b.gid
+allg AS (SELECT *, row_number() OVER () AS rid FROM (SELECT * FROM grp UNION ALL SELECT * FROM init)),
+prs AS (SELECT a.key, count(*) AS n FROM allg a JOIN allg b ON a.key = b.key AND a.rid < b.rid
         WHERE a.f < b.s AND b.f < a.s GROUP BY a.key),
 ea AS (SELECT key, sum(early) AS n FROM grp GROUP BY key)
 SELECT o.key, CAST(o.n AS BIGINT) AS n_ops, CAST(coalesce(j.n, 0) AS BIGINT) AS n_junk_reads,
