@@ -23,11 +23,12 @@ from kestrel.operators.scan import Prefix, keyed_prefix, time_bucket
 VERSION = ["epoch", "seq", "received_at", "value"]
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def _latest(rows: DataFrame, keep_arrival: bool = False) -> DataFrame:
     best = F.max(F.struct(*VERSION)).alias("w")
+    extra = [F.col("w.received_at").alias("received_at")] if keep_arrival else []
     return rows.groupBy("key").agg(best).select(
         "key", F.col("w.value").alias("value"), F.col("w.epoch").alias("epoch"),
-        F.col("w.seq").alias("seq"))
+        F.col("w.seq").alias("seq"), *extra)
 
 
 def latest_by_key(changes: DataFrame) -> DataFrame:
@@ -36,17 +37,21 @@ def latest_by_key(changes: DataFrame) -> DataFrame:
 
 
 def _snapshot_rows(snapshot: DataFrame) -> DataFrame:
-    return snapshot.select("key", "epoch", "seq",
-                           F.lit(None).cast("timestamp").alias("received_at"), "value")
+    arrival = (F.col("received_at") if "received_at" in snapshot.columns
+               else F.lit(None).cast("timestamp").alias("received_at"))
+    return snapshot.select("key", "epoch", "seq", arrival, "value")
 
 
-def apply_changes(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
+def apply_changes(snapshot: DataFrame, changes: DataFrame, keep_arrival: bool = False) -> DataFrame:
     """Upsert changes into a snapshot; changes older than the stored row are ignored.
 
-    One aggregation over the union of both inputs; no join.
+    One aggregation over the union of both inputs; no join. With
+    ``keep_arrival`` the result keeps the winning change's ``received_at``
+    (null for stored rows), so that it can be merged again later with the
+    same outcome as merging everything at once.
     """
     rows = _snapshot_rows(snapshot).unionByName(changes.select("key", *VERSION))
-    return _latest(rows)
+    return _latest(rows, keep_arrival)
 
 
 def lookup_keys(keys: DataFrame, snapshot: DataFrame, default: str = "") -> DataFrame:

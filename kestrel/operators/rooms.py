@@ -126,6 +126,15 @@ def join_latest(moves: DataFrame, capacities: DataFrame, skip_unchanged: bool =
     capacity null until set or after a delete.
     """
     updates = room_updates(moves, capacities, skip_unchanged, bucket_width)
+    return room_states(updates, bucket_width)
+
+
+def room_states(updates: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+    """Replay room updates (``room, seq, phase, delta, is_cap, cap``) per room.
+
+    One bucketed prefix scan gives the occupancy and capacity after each
+    update and just before it.
+    """
     cap_rec = F.when(F.col("is_cap"), F.struct("seq", "phase", "cap"))
     state = keyed_prefix(
         updates, ["room"], [F.col("seq"), F.col("phase")], seq_bucket("seq", bucket_width),
@@ -137,10 +146,11 @@ def join_latest(moves: DataFrame, capacities: DataFrame, skip_unchanged: bool =
     def over(occ, cap):
         return F.coalesce(occ.isNotNull() & cap.isNotNull() & (occ > cap), F.lit(False))
 
+    extra = [c for c in updates.columns if c not in ("room", "seq", "phase", "delta", "is_cap", "cap")]
     return state.select(
         "room", "seq", "phase", "occupancy", F.col("_cap.cap").alias("capacity"),
         over(F.col("occupancy"), F.col("_cap.cap")).alias("overloaded"),
-        over(F.col("_prev_occ"), F.col("_prev_cap.cap")).alias("was_overloaded"))
+        over(F.col("_prev_occ"), F.col("_prev_cap.cap")).alias("was_overloaded"), *extra)
 
 
 def threshold_alerts(states: DataFrame) -> DataFrame:

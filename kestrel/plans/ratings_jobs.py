@@ -63,6 +63,9 @@ FROM top t JOIN valid v ON v.title = t.title AND v.rating = t.max_rating
 GROUP BY t.title, t.max_rating
 """
 
+# The streamed result has the report's columns without the written line.
+TOP_RATERS_STREAM_SQL = "SELECT title, max_rating, users FROM (" + TOP_RATERS_SQL + ")"
+
 
 def rating_count_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Total number of non-empty rating cells, written as one line."""
