@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.operators import pairs, ratings
+from kestrel.operators import pairs, predict, ratings
 from kestrel.operators.compare import diff_results
 from kestrel.session import work_dir
 from kestrel.sources.sinks import save_table, write_delimited
@@ -292,3 +292,9 @@ APPROX_DISTINCT_RATERS_SQL = _CELLS_SQL + """
 SELECT title, CAST(count(DISTINCT user_idx) AS BIGINT) AS n_raters_est
 FROM rated WHERE rating IS NOT NULL GROUP BY title
 """
+
+
+def predict_missing_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted rating for every unrated title-user cell (baseline predictor)."""
+    wide = _wide(spark, data_dir)
+    return predict.predict_missing(wide, ratings.unpivot_ratings(wide))

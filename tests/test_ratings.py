@@ -140,3 +140,35 @@ def test_top_pairs_rank(spark):
     got = [tuple(r) for r in pairs.top_pairs(df, 2).collect()]
     assert got == [(1, "b", "c", 5), (2, "a", "b", 3)]
     assert F is not None
+
+
+def test_baseline_prediction_beats_global_mean_on_held_out(spark):
+    from kestrel.operators import predict
+    rnd = random.Random(11)
+    # Made-up ratings with title and user effects, for the test.
+    t_eff = {f"t{i}": rnd.uniform(-1.2, 1.2) for i in range(60)}
+    u_eff = {u: rnd.uniform(-1.0, 1.0) for u in range(1, 41)}
+    cells = []
+    for t, bt in t_eff.items():
+        for u, bu in u_eff.items():
+            if rnd.random() < 0.5:
+                r = min(5, max(1, round(3 + bt + bu + rnd.gauss(0, 0.4))))
+                cells.append((t, u, r))
+    rnd.shuffle(cells)
+    held, train = cells[: len(cells) // 10], cells[len(cells) // 10:]
+    long = spark.createDataFrame(train, "title string, user_idx int, rating int")
+    width = max(u_eff)
+    lines = []
+    by_title = {}
+    for t, u, r in train:
+        by_title.setdefault(t, [""] * width)[u - 1] = str(r)
+    lines = [",".join([t] + c) for t, c in by_title.items()]
+    w = ratings.parse_rating_lines(lines_df(spark, lines))
+    pred = {(r.title, r.user_idx): r.predicted_rating
+            for r in predict.predict_missing(w, ratings.unpivot_ratings(w)).collect()}
+    assert all((t, u) in pred for t, u, _ in held)
+    assert not any((t, u) in pred for t, u, _ in train)
+    mean = sum(r for _, _, r in train) / len(train)
+    rmse = (sum((pred[(t, u)] - r) ** 2 for t, u, r in held) / len(held)) ** 0.5
+    base = (sum((mean - r) ** 2 for _, _, r in held) / len(held)) ** 0.5
+    assert rmse < 0.8 * base
