@@ -75,8 +75,8 @@ def backfill_missing(current: DataFrame, bulk: DataFrame, pos_col: str = "pos")
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: rows with equal ``change_id`` are copies."""
-    return changes.dropDuplicates(["change_id"])
+    """Drop repeated deliveries: rows with equal ``change_id`` are identical copies."""
+    return changes.distinct()
 
 
 def ignored_changes(snapshot: DataFrame, changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:

@@ -28,17 +28,18 @@ OP_COLUMNS = ["op_id", "client", "thread_id", "op", "key", "value", "invoked_at"
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """Log lines once each: rows equal in ``event_id`` are copies."""
-    return events.dropDuplicates(["event_id"])
+    """Log lines once each: rows equal in ``event_id`` are identical copies."""
+    return events.distinct()
 
 
 def _with_next_event(events: DataFrame, bucket_seconds: int) -> DataFrame:
-    e = dedupe_events(events).select("event_id", "client", "thread_id", "ts", "kind", "op", "key", "value")
+    # Copies are identical rows, so they are dropped inside the scan's shuffle.
+    e = events.select("event_id", "client", "thread_id", "ts", "kind", "op", "key", "value")
     nxt = F.struct("ts", "event_id", "kind", "op", "key", "value")
     return keyed_prefix(
         e, ["client", "thread_id"], [F.col("ts").desc(), F.col("event_id").desc()],
         -time_bucket("ts", bucket_seconds),
-        [Prefix("next", "min", nxt, include_current=False)])
+        [Prefix("next", "min", nxt, include_current=False)], dedupe=True)
 
 
 def pair_operations(events: DataFrame, bucket_seconds: int = 60) -> tuple[DataFrame, DataFrame]:
@@ -163,7 +164,7 @@ def stale_reads(ops: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     return by_value.unionByName(initial).distinct()
 
 
-def audit_history(ops: DataFrame, bucket_seconds: int = 1) -> DataFrame:
+def audit_history(ops: DataFrame, bucket_seconds: int = 5) -> DataFrame:
     """Per key: ``key, n_ops, n_junk_reads, n_violations``.
 
     Unanswered gets are dropped; an unanswered put responds at +infinity;

@@ -27,9 +27,9 @@ PHASE_LEAVE, PHASE_ENTER, PHASE_CAPACITY = 0, 1, 2
 
 
 def clean_moves(moves: DataFrame) -> DataFrame:
-    """Moves once each (rows equal in ``seq`` are copies), null students dropped."""
-    return (moves.select("seq", "student", "room").dropDuplicates(["seq"])
-            .where(F.col("student").isNotNull()))
+    """Moves once each (rows equal in ``seq`` are identical copies), null students dropped."""
+    return (moves.select("seq", "student", "room").where(F.col("student").isNotNull())
+            .distinct())
 
 
 def parse_capacities(capacities: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def parse_capacities(capacities: DataFrame) -> DataFrame:
     optional sign and digits that fit in 64 bits. An invalid record must be
     skipped, never read as a delete.
     """
-    caps = capacities.select("seq", "room", "capacity").dropDuplicates(["seq"])
+    caps = capacities.select("seq", "room", "capacity").distinct()
     cap = parse_int("capacity", "bigint")
     return caps.select("seq", "room", "capacity", cap.alias("cap"),
                        (F.col("capacity").isNull() | cap.isNotNull()).alias("valid"))
@@ -236,7 +236,7 @@ def late_moves(moves: DataFrame, max_lag_seconds: int = 60,
     ``sent_at`` among moves with a smaller ``seq``: a prefix maximum over
     the whole topic, scanned in parallel by ``seq`` bucket.
     """
-    m = moves.select("seq", "student", "sent_at").dropDuplicates(["seq"])
+    m = moves.select("seq", "student", "sent_at").distinct()
     scanned = keyed_prefix(m, [], [F.col("seq")], seq_bucket("seq", bucket_width),
                            [Prefix("m", "max", F.col("sent_at"), include_current=False)])
     lag = (F.unix_micros("m") - F.unix_micros("sent_at")) / F.lit(1_000_000.0)
@@ -255,5 +255,5 @@ def hourly_entries(moves: DataFrame, hours: int = 1) -> DataFrame:
 
 
 def clean_moves_with_time(moves: DataFrame) -> DataFrame:
-    return (moves.select("seq", "student", "room", "sent_at").dropDuplicates(["seq"])
-            .where(F.col("student").isNotNull()))
+    return (moves.select("seq", "student", "room", "sent_at").where(F.col("student").isNotNull())
+            .distinct())

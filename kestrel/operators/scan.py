@@ -44,18 +44,23 @@ def _combine(how: str, carry: Column, inner: Column) -> Column:
 
 
 def keyed_prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Column,
-                 aggs: list[Prefix]) -> DataFrame:
+                 aggs: list[Prefix], dedupe: bool = False) -> DataFrame:
     """Adds one column per ``Prefix``: the running aggregate within its key.
 
     ``order`` must be a total order of the rows of a key, and ``bucket`` a
     number that never decreases along that order (for example
     ``floor(seq / 65536)``). With ``keys=[]`` the scan runs over the whole
-    table, still in parallel by bucket.
+    table, still in parallel by bucket. ``dedupe`` drops rows that are equal
+    in every column, inside the same shuffle that the scan needs.
     """
     for a in aggs:
         if a.how not in _FUNCS:
             raise ValueError(f"unsupported running aggregate: {a.how}")
-    base = df.withColumn("_bkt", bucket)
+    # One shuffle by (key, bucket) serves the de-duplication, the in-bucket
+    # window and the bucket totals.
+    base = df.withColumn("_bkt", bucket).repartition(*keys, "_bkt")
+    if dedupe:
+        base = base.distinct()
     for i, a in enumerate(aggs):
         base = base.withColumn(f"_v{i}", a.value)
     inner = Window.partitionBy(*keys, "_bkt").orderBy(*order)
@@ -70,7 +75,10 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(*keys, "_bkt", *[
         _FUNCS[a.how](f"_t{i}").over(before).alias(f"_c{i}") for i, a in enumerate(aggs)])
-    joined = win.join(carry, [*keys, "_bkt"], "left")
+    # Null-safe keys: every (key, bucket) of ``win`` has a carry row, and no
+    # null filter is added to one side only, so both sides share one shuffle.
+    cond = [win[k].eqNullSafe(carry[k]) for k in [*keys, "_bkt"]]
+    joined = win.join(carry, cond, "left").drop(*[carry[k] for k in [*keys, "_bkt"]])
     out = joined
     for i, a in enumerate(aggs):
         out = out.withColumn(a.out, _combine(a.how, F.col(f"_c{i}"), F.col(f"_in{i}")))
