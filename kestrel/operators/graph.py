@@ -118,6 +118,9 @@ def compare_labelings(a: DataFrame, b: DataFrame) -> DataFrame:
             .select("vertex", "component_a", "component_b"))
 
 
+compare_partitions = compare_labelings
+
+
 def distinct_pairs(edges: DataFrame) -> DataFrame:
     """Unordered vertex pairs ``u <= v`` of the edges, once each."""
     return edges.select(F.least("src", "dst").alias("u"),

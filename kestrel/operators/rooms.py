@@ -50,6 +50,18 @@ def invalid_capacities(capacities: DataFrame) -> DataFrame:
     return parse_capacities(capacities).where(~F.col("valid")).select("seq", "room", "capacity")
 
 
+def changelog_table(log: DataFrame, key: str = "key", value: str = "value",
+                    seq: str = "seq") -> DataFrame:
+    """Current value per key of a keyed upsert log; a null value deletes the key.
+
+    The latest record per key is a ``max`` over ``struct(seq, value)``, which
+    is pre-aggregated map-side; deleted keys give no row.
+    """
+    latest = log.groupBy(key).agg(F.max(F.struct(seq, value)).alias("_m"))
+    return (latest.where(F.col(f"_m.{value}").isNotNull())
+            .select(key, F.col(f"_m.{value}").alias(value), F.col(f"_m.{seq}").alias(seq)))
+
+
 def current_rooms(moves: DataFrame) -> DataFrame:
     """Changelog table of students: ``student, room, seq`` of the latest move, deletes honoured."""
     latest = clean_moves(moves).groupBy("student").agg(F.max(F.struct("seq", "room")).alias("m"))

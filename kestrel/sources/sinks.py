@@ -46,3 +46,30 @@ def save_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_changelog(df: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
+                    options: dict | None = None, trigger: dict | None = None):
+    """Publish a stream of keyed records in append mode and resume from ``checkpoint``.
+
+    ``fmt`` is a file format (written under the folder ``sink``) or
+    ``kafka`` (``sink`` is the topic; the record's ``key`` and ``value`` are
+    sent as strings; needs the Kafka connector). Returns the running query;
+    with the default ``availableNow`` trigger it has finished.
+    """
+    writer = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+    for k, v in (options or {}).items():
+        writer = writer.option(k, v)
+    if fmt == "kafka":
+        out = df.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"))
+        writer = (out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
+                  .format("kafka").option("topic", sink))
+        for k, v in (options or {}).items():
+            writer = writer.option(k, v)
+    else:
+        writer = writer.format(fmt).option("path", sink)
+    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(**trigger)
+    query = writer.start()
+    if trigger is None:
+        query.awaitTermination()
+    return query

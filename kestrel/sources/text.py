@@ -33,3 +33,44 @@ def read_edge_list(spark: SparkSession, path: str) -> DataFrame:
     """Edge-list text files as parsed lines (see ``graph.parse_edge_lines``)."""
     from kestrel.operators.graph import parse_edge_lines
     return parse_edge_lines(read_lines(spark, path))
+
+
+def read_labels(spark: SparkSession, path: str) -> DataFrame:
+    """Vertex labelling files, one ``vertex label`` pair per line: ``vertex, component``.
+
+    Lines that are not two integers are dropped.
+    """
+    from kestrel.operators.graph import parse_edge_lines
+    parsed = parse_edge_lines(read_lines(spark, path))
+    return (parsed.where(F.col("status") == "edge")
+            .select(F.col("src").alias("vertex"), F.col("dst").alias("component")))
+
+
+def parse_changelog_lines(lines: DataFrame, value_type: str = "string",
+                          line_col: str = "line") -> DataFrame:
+    """``key,value`` text lines to ``key, raw, value``.
+
+    The key ends at the first comma. ``raw`` is the value text; ``value`` is
+    it cast to ``value_type`` (null when the cast fails, so check ``raw``
+    before reading a null as a delete). Lines without a comma, or with an
+    empty key, are dropped.
+    """
+    parts = F.split(F.col(line_col), ",", 2)
+    raw = F.get(parts, 1)
+    out = lines.select("*", F.get(parts, 0).alias("key"), raw.alias("raw"))
+    out = out.withColumn("value", F.col("raw") if value_type == "string"
+                         else F.col("raw").try_cast(value_type))
+    return out.where(F.col("raw").isNotNull() & (F.col("key") != "")).drop(line_col)
+
+
+def read_changelog(spark: SparkSession, path: str, value_type: str = "string",
+                   stream: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A changelog of ``key,value`` text lines, as a stream or a table."""
+    if stream:
+        reader = spark.readStream.format("text")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        lines = reader.load(path).select(F.col("value").alias("line"))
+    else:
+        lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return parse_changelog_lines(lines, value_type)

@@ -280,6 +280,9 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
         return spark.createDataFrame([], ALERT_SCHEMA)
 
 
+capacity_monitor = room_alerts_stream
+
+
 ENTRY_SCHEMA = T.StructType([T.StructField("room", T.StringType()),
                              T.StructField("window_start", T.TimestampType()),
                              T.StructField("window_end", T.TimestampType()),

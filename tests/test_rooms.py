@@ -73,3 +73,10 @@ def test_deltas_and_late(spark):
         "seq bigint, student string, room string, sent_at timestamp")
     got = sorted((r.seq, r.lag_seconds) for r in rooms.late_moves(late, bucket_width=2).collect())
     assert got == [(3, 70.0)]
+
+
+def test_generic_changelog_table(spark):
+    log = spark.createDataFrame([("a", "1", 1), ("a", None, 2), ("b", "x", 1), ("b", "y", 3), ("c", None, 1)],
+                                "key string, value string, seq bigint")
+    got = sorted(tuple(r) for r in rooms.changelog_table(log).collect())
+    assert got == [("b", "y", 3)]
