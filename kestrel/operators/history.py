@@ -50,6 +50,11 @@ def pair_operations(events: DataFrame, bucket_seconds: int = 60) -> tuple[DataFr
     written value of a put, the returned value of an answered get), and the
     response lines that answer no invocation, for quarantine.
     """
+    full = _paired(events, bucket_seconds)
+    return full.select(*OP_COLUMNS), orphan_responses(events, full)
+
+
+def _paired(events: DataFrame, bucket_seconds: int) -> DataFrame:
     scanned = _with_next_event(events, bucket_seconds)
     inv = scanned.where(F.col("kind") == "invoke")
     answered = ((F.col("next.kind") == "respond") & (F.col("next.op") == F.col("op"))
@@ -61,12 +66,21 @@ def pair_operations(events: DataFrame, bucket_seconds: int = 60) -> tuple[DataFr
         .when(answered, F.col("next.value")).alias("value"),
         F.col("ts").alias("invoked_at"),
         F.when(answered, F.col("next.ts")).alias("responded_at"),
-        F.when(answered, F.col("next.event_id")).alias("_resp_id"))
-    matched = ops.where(F.col("_resp_id").isNotNull()).select(F.col("_resp_id").alias("event_id"))
-    orphans = (scanned.where(F.col("kind") == "respond")
-               .join(matched, "event_id", "left_anti")
-               .select("event_id", "client", "thread_id", "ts", "kind", "op", "key", "value"))
-    return ops.select(*OP_COLUMNS), orphans
+        F.when(answered, F.col("next.event_id")).alias("response_id"))
+    return ops
+
+
+def orphan_responses(events: DataFrame, ops: DataFrame) -> DataFrame:
+    """Response lines that answer no invocation (``ops`` must keep ``response_id``)."""
+    matched = ops.where(F.col("response_id").isNotNull()).select(F.col("response_id").alias("event_id"))
+    return (dedupe_events(events.where(F.col("kind") == "respond")
+                          .select("event_id", "client", "thread_id", "ts", "kind", "op", "key", "value"))
+            .join(matched, "event_id", "left_anti"))
+
+
+def pair_operations_with_responses(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """The operations of ``pair_operations`` plus ``response_id``, the answer's event id."""
+    return _paired(events, bucket_seconds).select(*OP_COLUMNS, "response_id")
 
 
 def latency_us(ops: DataFrame) -> "F.Column":

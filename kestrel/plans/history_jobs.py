@@ -24,11 +24,12 @@ def history_pair_operations(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Responses that answer no invocation are written to a quarantine folder.
     """
-    ops, orphans = history.pair_operations(_events(spark, data_dir))
+    events = _events(spark, data_dir)
     out = out_dir or work_dir(spark, "history_pair_operations")
-    saved = save_table(ops, f"{out}/operations")
-    orphans.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return saved
+    saved = save_table(history.pair_operations_with_responses(events), f"{out}/operations")
+    # The quarantine reads the saved operations instead of pairing again.
+    history.orphan_responses(events, saved).write.mode("overwrite").parquet(f"{out}/quarantine")
+    return saved.select(*history.OP_COLUMNS)
 
 
 def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
