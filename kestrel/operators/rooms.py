@@ -78,9 +78,11 @@ def current_capacities(capacities: DataFrame) -> DataFrame:
 
 
 def _with_previous_room(moves: DataFrame, bucket_width: int) -> DataFrame:
+    # Repeated deliveries are identical rows; the scan drops them in its own shuffle.
+    m = moves.select("seq", "student", "room").where(F.col("student").isNotNull())
     scanned = keyed_prefix(
-        moves, ["student"], [F.col("seq")], seq_bucket("seq", bucket_width),
-        [Prefix("_prev", "max", F.struct("seq", "room"), include_current=False)])
+        m, ["student"], [F.col("seq")], seq_bucket("seq", bucket_width),
+        [Prefix("_prev", "max", F.struct("seq", "room"), include_current=False)], dedupe=True)
     return scanned.withColumn("prev_room", F.col("_prev.room")).drop("_prev")
 
 
@@ -92,7 +94,7 @@ def regroup_deltas(moves: DataFrame, skip_unchanged: bool = False,
     an entry (+1) into its new room, if not null. ``skip_unchanged`` drops
     both for a move into the room the student is already in.
     """
-    m = _with_previous_room(clean_moves(moves), bucket_width)
+    m = _with_previous_room(moves, bucket_width)
     if skip_unchanged:
         m = m.where(~F.coalesce(F.col("room") == F.col("prev_room"), F.lit(False)))
     both = F.array(
@@ -231,7 +233,7 @@ def stays(moves: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
     at the next move to a different room or to null. The end is the next
     change of the student, found by a scan in descending ``seq``.
     """
-    m = _with_previous_room(clean_moves(moves), bucket_width)
+    m = _with_previous_room(moves, bucket_width)
     changes = m.where(~F.col("room").eqNullSafe(F.col("prev_room")))
     nxt = keyed_prefix(changes, ["student"], [F.col("seq").desc()],
                        -seq_bucket("seq", bucket_width),

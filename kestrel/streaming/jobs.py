@@ -12,7 +12,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from kestrel.functions.text import split_tokens
 from kestrel.operators import changelog, graph, history, ratings, rooms
 from kestrel.operators.scan import Prefix, keyed_prefix, seq_bucket
-from kestrel.streaming.versions import latest_rows, read_version, write_log, write_version
+from kestrel.streaming.versions import (committed_versions, latest_rows, read_version, write_log,
+                                        write_version)
 
 LONG_MIN = -(1 << 63)
 
@@ -27,12 +28,9 @@ def _run(writer, checkpoint: str, trigger: dict | None):
 
 
 def _log_or_empty(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
-    try:
-        return latest_rows(spark, root, keys)
-    except Exception as err:  # no batch has written the log yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return spark.createDataFrame([], schema)
-        raise
+    if not committed_versions(spark, root):
+        return spark.createDataFrame([], schema)
+    return latest_rows(spark, root, keys)
 
 
 # ---------------------------------------------------------------- ratings
@@ -274,10 +272,9 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
         batch.unpersist()
 
     _run(tagged.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
-    try:
-        return spark.read.parquet(f"{out_dir}/alerts").select("room", "seq", "phase", "alert")
-    except Exception:  # no batch yet
+    if not committed_versions(spark, f"{out_dir}/alerts"):
         return spark.createDataFrame([], ALERT_SCHEMA)
+    return spark.read.parquet(f"{out_dir}/alerts").select("room", "seq", "phase", "alert")
 
 
 capacity_monitor = room_alerts_stream
