@@ -60,13 +60,11 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
     converged after ``max_iter`` rounds.
     """
     spark = edges.sparkSession
-    e = edges.select("src", "dst")
-    # Directed from the larger to the smaller endpoint; self-loops only make a vertex.
-    cur, path = materialize(
-        e.where(F.col("src") != F.col("dst"))
-        .select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
-        .distinct(), "cc-edges")
+    # The input is read once: distinct unordered pairs, self-loops included.
+    pairs, path = materialize(distinct_pairs(edges), "cc-input")
     written = [path]
+    # Directed from the larger to the smaller endpoint; self-loops only make a vertex.
+    cur = pairs.where(F.col("u") != F.col("v")).select(F.col("v").alias("a"), F.col("u").alias("b"))
     for _ in range(max_iter):
         # Large star: every edge (a, b) is re-pointed from b to the smallest
         # neighbour of b (or b itself).
@@ -81,7 +79,7 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
         small = moved.unionByName(low2.select("a", F.col("m").alias("b"))).distinct()
         cur, path = materialize(small, "cc-edges")
         if len(written) > 1:
-            remove_own_folder(spark, written.pop(0))
+            remove_own_folder(spark, written.pop(1))
         written.append(path)
         # Converged when the edges form stars: every vertex has at most one
         # outgoing edge, and no vertex has both outgoing and incoming edges.
@@ -93,7 +91,7 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
             break
     else:
         raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
-    verts = vertices_of(e)
+    verts = pairs.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
     return (verts.join(cur, verts.vertex == cur.a, "left")
             .select("vertex", F.coalesce("b", "vertex").alias("component")))
 

@@ -100,9 +100,9 @@ def test_pair_agreement_blocks_match_brute_force(spark):
         cells = [rnd.choice(["", "", "1", "2", "05", "5", " 4"]) for _ in range(rnd.randint(0, 9))]
         lines.append(",".join([t] + cells))
     expect = brute_pairs(lines)
-    for block in (4, 7, 1000):
+    for block, chunk in ((4, 3), (7, 4096), (1000, 5)):
         got = {(r.title_a, r.title_b): r.n_agree
-               for r in pairs.pair_agreement(wide(spark, lines), block_titles=block).collect()}
+               for r in pairs.pair_agreement(wide(spark, lines), block_titles=block, key_chunk=chunk).collect()}
         assert got == expect
     nz = {(r.title_a, r.title_b): r.n_agree
           for r in pairs.pair_agreement(wide(spark, lines), False, block_titles=5).collect()}
