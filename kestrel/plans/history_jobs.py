@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import history
-from kestrel.session import work_dir
+from kestrel.session import materialize, work_dir
 from kestrel.sources.sinks import save_table
 from kestrel.sources.tables import read_table
 
@@ -37,9 +37,16 @@ def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.operation_stats(_ops(spark, data_dir))
 
 
+def _saved_ops(spark, data_dir):
+    # The audits read the operations several times; pairing (a full shuffle of
+    # the log) runs once and its result is written to the shared folder.
+    ops, _ = materialize(_ops(spark, data_dir), "history-ops")
+    return ops
+
+
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, junk reads and linearizability violations."""
-    return history.audit_history(_ops(spark, data_dir))
+    return history.audit_history(_saved_ops(spark, data_dir))
 
 
 def history_junk_reads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +56,7 @@ def history_junk_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_stale_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads of values already overwritten before the read began."""
-    return history.stale_reads(_ops(spark, data_dir))
+    return history.stale_reads(_saved_ops(spark, data_dir))
 
 
 def history_unanswered_ops(spark: SparkSession, data_dir: str) -> DataFrame:
