@@ -11,7 +11,6 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.text import split_tokens
 from kestrel.operators import changelog, graph, history, ratings, rooms
-from kestrel.operators.scan import Prefix, keyed_prefix, seq_bucket
 from kestrel.streaming.versions import (committed_versions, latest_rows, read_version, write_log,
                                         write_version)
 
@@ -160,90 +159,113 @@ OCC_SCHEMA = T.StructType([T.StructField("room", T.StringType()),
                            T.StructField("occupancy", T.LongType())])
 
 
+ALERT_SCHEMA = T.StructType([T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()),
+                             T.StructField("phase", T.IntegerType()), T.StructField("alert", T.StringType())])
+
+UPDATE_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("room", T.StringType()),
+                              T.StructField("seq", T.LongType()), T.StructField("phase", T.IntegerType()),
+                              T.StructField("delta", T.IntegerType()),
+                              T.StructField("capacity", T.StringType())])
+MEMBER_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("room", T.StringType())])
+
+
+def _member_updates(skip_unchanged: bool):
+    """Per student: turn moves into a leave of the old room and an entry into the new one.
+
+    Per room of the classroom topic: pass capacity records on. The state of
+    a key is its last applied seq (repeats at or below it are dropped) and,
+    for a student, its current room.
+    """
+    def run(key, frames, state):
+        pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+        last_seq, current = state.get if state.exists else (None, None)
+        if last_seq is not None:
+            pdf = pdf[pdf["seq"] > last_seq]
+        out = []
+        for topic, seq, room, capacity in zip(pdf["topic"], pdf["seq"], pdf["room"], pdf["capacity"]):
+            seq = int(seq)
+            room = None if room is None or (isinstance(room, float) and pd.isna(room)) else room
+            last_seq = seq
+            if topic == "c":
+                out.append(("c", room, seq, rooms.PHASE_CAPACITY, None, capacity))
+                continue
+            if skip_unchanged and room is not None and room == current:
+                continue
+            if current is not None:
+                out.append(("m", current, seq, rooms.PHASE_LEAVE, -1, None))
+            if room is not None:
+                out.append(("m", room, seq, rooms.PHASE_ENTER, 1, None))
+            current = room
+        if last_seq is not None:
+            state.update((last_seq, current))
+        yield pd.DataFrame(out, columns=["topic", "room", "seq", "phase", "delta", "capacity"]).astype(
+            {"seq": "int64", "phase": "int32", "delta": "Int32"})
+    return run
+
+
+def _updates_stream(moves: DataFrame, capacities: DataFrame | None, skip_unchanged: bool) -> DataFrame:
+    m = (moves.where(F.col("student").isNotNull())
+         .select(F.lit("m").alias("topic"), F.concat(F.lit("m:"), "student").alias("k"), "seq", "room",
+                 F.lit(None).cast("string").alias("capacity")))
+    rows = m
+    if capacities is not None:
+        rows = m.unionByName(capacities.select(F.lit("c").alias("topic"), F.concat(F.lit("c:"), "room").alias("k"),
+                                               "seq", "room", "capacity"))
+    return rows.groupBy("k").applyInPandasWithState(
+        _member_updates(skip_unchanged), UPDATE_SCHEMA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
 def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Room occupancy kept current over a stream of student moves.
+    """Room occupancy kept current, with retractions, over a stream of student moves.
 
-    State is the latest move per student and the set of rooms ever entered,
-    both versioned per batch; the occupancy table is rewritten each batch.
+    Each student's current room lives in Spark's state store (keyed by
+    student), which turns a move into a -1 for the old room and a +1 for the
+    new one. Each batch adds its deltas to the small occupancy table of the
+    rooms, one version per batch id.
     """
     spark = moves.sparkSession
+    deltas = _updates_stream(moves, None, skip_unchanged=False)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        b = rooms.clean_moves(batch)
-        prev = read_version(spark, f"{out_dir}/students", before=batch_id)
-        rows = b if prev is None else prev.unionByName(b)
-        students = (rows.groupBy("student").agg(F.max(F.struct("seq", "room")).alias("m"))
-                    .select("student", F.col("m.seq").alias("seq"), F.col("m.room").alias("room")))
-        prev_rooms = read_version(spark, f"{out_dir}/rooms", before=batch_id)
-        entered = b.where(F.col("room").isNotNull()).select("room")
-        seen = (entered if prev_rooms is None else prev_rooms.unionByName(entered)).distinct()
-        write_version(students, f"{out_dir}/students", batch_id)
-        write_version(seen, f"{out_dir}/rooms", batch_id)
-        students = read_version(spark, f"{out_dir}/students", before=batch_id + 1)
-        seen = read_version(spark, f"{out_dir}/rooms", before=batch_id + 1)
-        counts = (students.where(F.col("room").isNotNull()).groupBy("room")
-                  .agg(F.count(F.lit(1)).alias("n")))
-        occ = seen.join(counts, "room", "left").select(
-            "room", F.coalesce("n", F.lit(0)).cast("bigint").alias("occupancy"))
-        write_version(occ, f"{out_dir}/occupancy", batch_id)
-
-    _run(moves.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
-    return read_version(spark, f"{out_dir}/occupancy") or spark.createDataFrame([], OCC_SCHEMA)
-
+        prev = read_version(spark, f"{out_dir}/occupancy", before=batch_id)
+        d = batch.select("room", F.col("delta").cast("bigint").alias("occupancy"))
+        rows = d if prev is None else prev.unionByName(d)
+        write_version(rows.groupBy("room").agg(F.sum("occupancy").alias("occupancy")),
+                      f"{out_dir}/occupancy", batch_id)
 
-ALERT_SCHEMA = T.StructType([T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()),
-                             T.StructField("phase", T.IntegerType()), T.StructField("alert", T.StringType())])
+    _run(deltas.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    return read_version(spark, f"{out_dir}/occupancy") or spark.createDataFrame([], OCC_SCHEMA)
 
 
 def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
-                       trigger: dict | None = None, bucket_width: int = 1 << 16) -> DataFrame:
+                       trigger: dict | None = None, skip_unchanged: bool = False,
+                       bucket_width: int = 1 << 16) -> DataFrame:
     """Over-capacity alerts from the two topics as one restartable streaming query.
 
-    Both topics are unioned into one stream. Each micro-batch is replayed in
-    ``(seq, phase)`` order on top of the state left by the previous batch:
-    every student's current room, and every room's occupancy, capacity and
-    overload flag, each versioned per batch id. The previous state enters
-    the batch replay as one leading pseudo-update per room and one pseudo-move
-    per student, so the batch logic is exactly the batch job's. Rows at or
-    below the highest seq already applied from their topic are repeats and
-    are skipped; micro-batches must arrive in seq order.
+    Step 1, keyed by student in Spark's state store: a move becomes a leave
+    of the student's previous room and an entry into the new one; capacity
+    records pass through, keyed by room. Step 2, per micro-batch: the
+    batch's room updates are replayed in ``(seq, phase)`` order on top of
+    each room's state from the previous batch (occupancy and capacity, a
+    small table versioned per batch id), which enters the replay as one
+    leading pseudo-update per room, so the replay is exactly the batch
+    job's. Rows at or below a key's last applied seq are repeats and are
+    dropped; micro-batches must arrive in seq order.
     """
     spark = moves.sparkSession
-    tagged = (moves.select(F.lit("m").alias("topic"), "seq", "student", "room",
-                           F.lit(None).cast("string").alias("capacity"))
-              .unionByName(capacities.select(F.lit("c").alias("topic"), "seq",
-                                             F.lit(None).cast("string").alias("student"),
-                                             "room", "capacity")))
+    updates_stream = _updates_stream(moves, capacities, skip_unchanged)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        marks = read_version(spark, f"{out_dir}/state/marks", before=batch_id)
-        prev_students = read_version(spark, f"{out_dir}/state/students", before=batch_id)
         prev_rooms = read_version(spark, f"{out_dir}/state/rooms", before=batch_id)
-        fresh = batch
-        if marks is not None:
-            fresh = (batch.join(marks, "topic", "left")
-                     .where(F.col("max_seq").isNull() | (F.col("seq") > F.col("max_seq")))
-                     .drop("max_seq"))
-        mv = rooms.clean_moves(fresh.where(F.col("topic") == "m")).withColumn("pseudo", F.lit(False))
-        caps = rooms.parse_capacities(fresh.where(F.col("topic") == "c"))
+        caps = rooms.parse_capacities(batch.where(F.col("topic") == "c").select("seq", "room", "capacity"))
         caps.where(~F.col("valid")).select("seq", "room", "capacity").write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/v={batch_id}")
-        # Student moves with each student's previous room, the state's room first.
-        both = mv if prev_students is None else prev_students.withColumn("pseudo", F.lit(True)).unionByName(mv)
-        scanned = keyed_prefix(both, ["student"], [F.col("seq")], seq_bucket("seq", bucket_width),
-                               [Prefix("_prev", "max", F.struct("seq", "room"), include_current=False)])
-        real = scanned.where(~F.col("pseudo"))
-        pairs = F.filter(F.array(
-            F.struct(F.col("_prev.room").alias("room"), F.lit(0).alias("phase"), F.lit(-1).alias("delta")),
-            F.struct(F.col("room").alias("room"), F.lit(1).alias("phase"), F.lit(1).alias("delta"))),
-            lambda u: u["room"].isNotNull())
-        deltas = real.select("seq", F.explode(pairs).alias("u")).select(
-            F.col("u.room").alias("room"), "seq", F.col("u.phase").alias("phase"),
-            F.col("u.delta").alias("delta"), F.lit(False).alias("is_cap"),
+        deltas = batch.where(F.col("topic") == "m").select(
+            "room", "seq", "phase", "delta", F.lit(False).alias("is_cap"),
             F.lit(None).cast("bigint").alias("cap"), F.lit(False).alias("pseudo"))
         cap_rows = caps.where("valid").select(
-            "room", "seq", F.lit(2).alias("phase"), F.lit(None).cast("int").alias("delta"),
+            "room", "seq", F.lit(rooms.PHASE_CAPACITY).alias("phase"), F.lit(None).cast("int").alias("delta"),
             F.lit(True).alias("is_cap"), "cap", F.lit(False).alias("pseudo"))
         updates = deltas.unionByName(cap_rows)
         if prev_rooms is not None:
@@ -258,20 +280,10 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
         write_version(last.select("room", F.col("l.occupancy").alias("occupancy"),
                                   F.col("l.capacity").alias("capacity")),
                       f"{out_dir}/state/rooms", batch_id)
-        srows = mv.select("student", "seq", "room")
-        if prev_students is not None:
-            srows = prev_students.unionByName(srows)
-        write_version(srows.groupBy("student").agg(F.max(F.struct("seq", "room")).alias("m"))
-                      .select("student", F.col("m.seq").alias("seq"), F.col("m.room").alias("room")),
-                      f"{out_dir}/state/students", batch_id)
-        mrows = batch.groupBy("topic").agg(F.max("seq").alias("max_seq"))
-        if marks is not None:
-            mrows = mrows.unionByName(marks).groupBy("topic").agg(F.max("max_seq").alias("max_seq"))
-        write_version(mrows, f"{out_dir}/state/marks", batch_id)
         states.unpersist()
         batch.unpersist()
 
-    _run(tagged.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    _run(updates_stream.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint", trigger)
     if not committed_versions(spark, f"{out_dir}/alerts"):
         return spark.createDataFrame([], ALERT_SCHEMA)
     return spark.read.parquet(f"{out_dir}/alerts").select("room", "seq", "phase", "alert")

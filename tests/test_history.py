@@ -53,3 +53,20 @@ def test_pairing(spark):
     assert sorted(r.event_id for r in orphans.collect()) == [6, 7]
     stats = history.operation_stats(o).collect()[0]
     assert stats.n_ops == 2 and stats.ops_per_s == 0 and stats.avg_latency_ms == 1000.0
+
+
+def test_latency_percentiles_rank_error(spark):
+    import random
+    rnd = random.Random(2)
+    lat = [rnd.randint(1, 10_000) for _ in range(3000)]
+    o = ops(spark, [("get" if i % 3 else "put", "x", 0, x / 1_000_000) for i, x in enumerate(lat)])
+    got = {r.op: r for r in history.latency_percentiles(o).collect()}
+    for op, pick in (("get", lambda i: i % 3 != 0), ("put", lambda i: i % 3 == 0)):
+        xs = sorted(round(x) for i, x in enumerate(lat) if pick(i))
+        n = len(xs)
+        assert got[op].n_ops == n
+        for q, v in ((0.5, got[op].p50_us), (0.95, got[op].p95_us), (0.99, got[op].p99_us)):
+            target = q * n
+            lo = sum(1 for x in xs if x < v)
+            hi = sum(1 for x in xs if x <= v)
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
