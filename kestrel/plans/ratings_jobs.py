@@ -11,7 +11,7 @@ from kestrel.session import work_dir
 from kestrel.sources.sinks import save_table, write_delimited
 from kestrel.sources.tables import read_table
 
-# DuckDB views of the wide and long forms, shared by the reference SQL below.
+# DuckDB views of the wide and long forms, shared by the SQL statements below.
 _CELLS_SQL = """
 WITH wide AS (
   SELECT line_id, line, string_split(line, ',')[1] AS title,
