@@ -37,17 +37,29 @@ def _valid_ratings(cells) -> "F.Column":
     return F.transform(cells, lambda c: parse_int(c))
 
 
-def unpivot_ratings(wide: DataFrame, keep_invalid: bool = False) -> DataFrame:
+def unpivot_ratings(wide: DataFrame, keep_invalid: bool = False, keep_empty: bool = False,
+                    as_text: bool = False) -> DataFrame:
     """One row per valid rating cell: ``line_id, title, user_idx, rating``.
 
     A rating is a non-empty cell that, trimmed, is an optional sign and
-    digits ('05' is 5). Empty and invalid cells give no row;
-    ``malformed_cells`` lists the invalid ones.
+    digits ('05' is 5). Empty and invalid cells give no row unless
+    ``keep_empty`` / ``keep_invalid`` (their rating is null);
+    ``malformed_cells`` lists the invalid ones. ``as_text`` keeps every
+    non-empty cell's text as ``rating`` instead of parsing it.
     """
     exploded = wide.select("line_id", "title", F.posexplode("cells").alias("pos", "cell"))
+    value = F.col("cell") if as_text else parse_int("cell")
     out = exploded.select("line_id", "title", (F.col("pos") + 1).alias("user_idx"),
-                          parse_int("cell").alias("rating"))
-    return out if keep_invalid else out.where(F.col("rating").isNotNull())
+                          value.alias("rating"), (F.col("cell") == "").alias("_empty"))
+    if as_text:
+        keep = F.lit(True) if keep_empty else ~F.col("_empty")
+    else:
+        keep = F.col("rating").isNotNull()
+        if keep_invalid:
+            keep = keep | ~F.col("_empty")
+        if keep_empty:
+            keep = keep | F.col("_empty")
+    return out.where(keep).drop("_empty")
 
 
 def malformed_cells(wide: DataFrame) -> DataFrame:

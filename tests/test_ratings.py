@@ -172,3 +172,13 @@ def test_baseline_prediction_beats_global_mean_on_held_out(spark):
     rmse = (sum((pred[(t, u)] - r) ** 2 for t, u, r in held) / len(held)) ** 0.5
     base = (sum((mean - r) ** 2 for _, _, r in held) / len(held)) ** 0.5
     assert rmse < 0.8 * base
+
+
+def test_unpivot_options(spark):
+    w = wide(spark, ["T,5,,x"])
+    assert sorted((r.user_idx, r.rating) for r in ratings.unpivot_ratings(w, keep_empty=True).collect()) == [
+        (1, 5), (2, None)]
+    assert sorted((r.user_idx, r.rating) for r in ratings.unpivot_ratings(w, keep_invalid=True).collect()) == [
+        (1, 5), (3, None)]
+    assert sorted((r.user_idx, r.rating) for r in ratings.unpivot_ratings(w, as_text=True).collect()) == [
+        (1, "5"), (3, "x")]
