@@ -107,9 +107,11 @@ LABEL_SCHEMA = T.StructType([T.StructField("vertex", T.LongType()),
 def edge_components_stream(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Connected components kept current over a stream of edge-list lines.
 
-    Each batch joins its valid edges with the previous labelling (as edges
-    from each vertex to its component) and writes a new labelling version.
-    Components only merge. Invalid lines go to a quarantine folder per batch.
+    Components only merge, so a batch relabels only the components its edges
+    touch: their members (as edges to their component) and the batch's
+    edges go through the components job, and every other vertex keeps its
+    label. Each batch writes a new labelling version. Invalid lines go to a
+    quarantine folder per batch.
     """
     spark = lines.sparkSession
 
@@ -118,10 +120,18 @@ def edge_components_stream(lines: DataFrame, out_dir: str, trigger: dict | None
         graph.invalid_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/v={batch_id}")
         edges = graph.valid_edges(parsed).select("src", "dst")
         prev = read_version(spark, f"{out_dir}/labels", before=batch_id)
-        if prev is not None:
-            edges = edges.unionByName(prev.select(F.col("vertex").alias("src"),
-                                                  F.col("component").alias("dst")))
-        write_version(graph.connected_components(edges), f"{out_dir}/labels", batch_id)
+        if prev is None:
+            labels = graph.connected_components(edges)
+        else:
+            ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+            touched = (ends.join(prev, "vertex", "left")
+                       .select(F.coalesce("component", "vertex").alias("component")).distinct())
+            members = prev.join(touched, "component", "left_semi")
+            sub = edges.unionByName(members.select(F.col("vertex").alias("src"),
+                                                   F.col("component").alias("dst")))
+            fresh = graph.connected_components(sub)
+            labels = prev.join(fresh.select("vertex"), "vertex", "left_anti").unionByName(fresh)
+        write_version(labels, f"{out_dir}/labels", batch_id)
         parsed.unpersist()
 
     _run(lines.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
