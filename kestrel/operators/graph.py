@@ -48,10 +48,6 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "invalid").select("line_id", "line")
 
 
-def vertices_of(edges: DataFrame) -> DataFrame:
-    return (edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct())
-
-
 def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
     """Label every endpoint with the smallest vertex of its component.
 

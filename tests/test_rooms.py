@@ -80,3 +80,13 @@ def test_generic_changelog_table(spark):
                                 "key string, value string, seq bigint")
     got = sorted(tuple(r) for r in rooms.changelog_table(log).collect())
     assert got == [("b", "y", 3)]
+
+
+def test_hourly_entries(spark):
+    m = spark.createDataFrame(
+        [(1, "s1", "A", T0), (2, "s2", "A", T0 + dt.timedelta(minutes=59)), (3, "s1", "B", T0 + dt.timedelta(minutes=61)),
+         (3, "s1", "B", T0 + dt.timedelta(minutes=61)), (4, "s3", None, T0), (5, None, "A", T0)],
+        "seq bigint, student string, room string, sent_at timestamp")
+    got = sorted((r.room, r.window_start.replace(tzinfo=None) if r.window_start.tzinfo else r.window_start, r.n_entries)
+                 for r in rooms.hourly_entries(m).collect())
+    assert [(g[0], g[2]) for g in got] == [("A", 2), ("B", 1)]

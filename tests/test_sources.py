@@ -33,3 +33,15 @@ def test_changelog_lines_and_sink(spark):
     stream = text.read_changelog(spark, os.path.join(tmp, "in"), "bigint")
     sinks.write_changelog(stream.select("key", "raw"), os.path.join(tmp, "out"), os.path.join(tmp, "ck"))
     assert spark.read.parquet(os.path.join(tmp, "out")).count() == 3
+
+
+def test_kafka_record_projection(spark):
+    import datetime as dt
+    from kestrel.sources.streams import changelog_records
+    t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(b"room-1", b"12", t, 5), (b"room-2", None, t, 6), (b"room-3", b"4O", t + dt.timedelta(seconds=1), 0)]
+    df = spark.createDataFrame(rows, "key binary, value binary, timestamp timestamp, offset bigint")
+    got = changelog_records(df, "bigint").orderBy("seq").collect()
+    assert [(r.key, r.raw, r.value) for r in got] == [("room-1", "12", 12), ("room-2", None, None),
+                                                      ("room-3", "4O", None)]
+    assert got[0].seq < got[1].seq < got[2].seq
