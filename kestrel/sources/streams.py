@@ -44,9 +44,8 @@ def folder_stream(spark: SparkSession, path: str, schema: T.StructType,
 def changelog_records(kafka_rows: DataFrame, value_type: str = "string") -> DataFrame:
     """Project Kafka records to ``key, value, seq``.
 
-    ``seq`` is taken from the record timestamp (milliseconds) with the offset as a
-    tie-break,
-    because offsets of two topics cannot be compared. A null value is a
+    ``seq`` is taken from the record timestamp (milliseconds) with the offset
+    as a tie-break, because offsets of two topics cannot be compared. A null value is a
     delete; a value that does not cast stays as its text in ``raw`` so that
     the caller can quarantine it instead of reading it as a delete.
     """
@@ -55,7 +54,7 @@ def changelog_records(kafka_rows: DataFrame, value_type: str = "string") -> Data
         F.col("key").cast("string").alias("key"),
         raw.alias("raw"),
         raw.try_cast(value_type).alias("value"),
-        # Milliseconds times 2^20 stays below 2^63 until the year 2230.
+        # Milliseconds times 2^20 stays below 2^63 until the year 2248.
         (F.unix_millis("timestamp") * F.lit(1 << 20) + F.col("offset") % F.lit(1 << 20)).alias("seq"))
 
 
