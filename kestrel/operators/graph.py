@@ -124,10 +124,12 @@ def distinct_pairs(edges: DataFrame) -> DataFrame:
 def vertex_degrees(edges: DataFrame) -> DataFrame:
     """``vertex, degree, self_loop``: distinct other neighbours and a self-loop flag."""
     pairs = distinct_pairs(edges)
-    ends = pairs.select(
-        F.explode(F.when(F.col("u") == F.col("v"), F.array(F.struct(F.col("u").alias("x"), F.lit(True).alias("s"))))
-                  .otherwise(F.array(F.struct(F.col("u").alias("x"), F.lit(False).alias("s")),
-                                     F.struct(F.col("v").alias("x"), F.lit(False).alias("s"))))).alias("e"))
+    def end(col, loop):
+        return F.struct(F.col(col).alias("x"), F.lit(loop).alias("s"))
+
+    both = F.when(F.col("u") == F.col("v"), F.array(end("u", True))).otherwise(
+        F.array(end("u", False), end("v", False)))
+    ends = pairs.select(F.explode(both).alias("e"))
     return ends.groupBy(F.col("e.x").alias("vertex")).agg(
         F.count(F.when(~F.col("e.s"), 1)).alias("degree"),
         F.max(F.col("e.s")).alias("self_loop"))

@@ -218,7 +218,8 @@ def audit_history(ops: DataFrame, bucket_seconds: int = 5) -> DataFrame:
                  .groupBy("key").agg(F.count(F.lit(1)).alias("n_init_pairs")))
     # Pairs of finite groups can only conflict when [min(f,s), max(f,s)] overlap.
     fin = groups.where(F.col("f").isNotNull()).select(
-        "key", F.struct("value", "gid").alias("g"), "f", "s", F.least("f", "s").alias("lo"), F.greatest("f", "s").alias("hi"))
+        "key", F.struct("value", "gid").alias("g"), "f", "s",
+        F.least("f", "s").alias("lo"), F.greatest("f", "s").alias("hi"))
     width = F.lit(bucket_seconds * 1_000_000)
     spread = fin.withColumn("bkt", F.explode(F.sequence(F.floor(F.col("lo") / width),
                                                         F.floor(F.col("hi") / width))))
