@@ -70,3 +70,40 @@ def test_latency_percentiles_rank_error(spark):
             lo = sum(1 for x in xs if x < v)
             hi = sum(1 for x in xs if x <= v)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def brute_audit(rows):
+    """The audit's definition, evaluated directly on one key's operations."""
+    inf = float("inf")
+    puts = [(v, a, inf if b is None else b) for op, v, a, b in rows if op == "put"]
+    gets = [(v, a, b) for op, v, a, b in rows if op == "get" and b is not None]
+    written = {v for v, _, _ in puts}
+    junk = sum(1 for v, _, _ in gets if v != "" and v not in written)
+    groups, early = [], 0
+    for v, a, b in puts:
+        reads = [(ga, gb) for gv, ga, gb in gets if gv == v]
+        early += sum(1 for ga, gb in reads if gb < a)
+        groups.append((min([b] + [gb for _, gb in reads]), max([a] + [ga for ga, _ in reads])))
+    init = [(ga, gb) for gv, ga, gb in gets if gv == ""]
+    if init:
+        groups.append((-inf, max(ga for ga, _ in init)))
+    pairs = sum(1 for i in range(len(groups)) for j in range(i + 1, len(groups))
+                if groups[i][0] < groups[j][1] and groups[j][0] < groups[i][1])
+    return junk, early + pairs
+
+
+def test_audit_matches_definition_on_random_histories(spark):
+    import random
+    rnd = random.Random(9)
+    for trial in range(12):
+        rows, t = [], 0.0
+        for i in range(rnd.randint(1, 12)):
+            t += rnd.choice([0.5, 1, 2, 7])
+            dur = rnd.choice([0.5, 1, 3, 9])
+            if rnd.random() < 0.5:
+                rows.append(("put", f"v{i}", t, None if rnd.random() < 0.1 else t + dur))
+            else:
+                val = rnd.choice([""] + [r[1] for r in rows if r[0] == "put"] + ["junk"])
+                rows.append(("get", val, t, None if rnd.random() < 0.1 else t + dur))
+        got = history.audit_history(ops(spark, rows), bucket_seconds=rnd.choice([1, 5, 60])).collect()
+        assert [(r.n_junk_reads, r.n_violations) for r in got] == [brute_audit(rows)], rows

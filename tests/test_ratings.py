@@ -182,3 +182,19 @@ def test_unpivot_options(spark):
         (1, 5), (3, None)]
     assert sorted((r.user_idx, r.rating) for r in ratings.unpivot_ratings(w, as_text=True).collect()) == [
         (1, "5"), (3, "x")]
+
+
+def test_laws_on_random_matrices(spark):
+    rnd = random.Random(21)
+    lines = []
+    for i in range(40):
+        cells = [rnd.choice(["", "", "1", "3", "5", "05", "x", " 2"]) for _ in range(rnd.randint(0, 12))]
+        lines.append(",".join([f"title{i}"] + cells))
+    w = wide(spark, lines)
+    # The total equals the sum of the per-user counts.
+    total = ratings.count_ratings(w).collect()[0].n_ratings
+    assert total == sum(r.n_ratings for r in ratings.ratings_per_user(w).collect())
+    # With unique titles, merging lines changes nothing.
+    merged = sorted((r.title, r.max_rating, list(r.users)) for r in ratings.top_raters(w).collect())
+    per_line = sorted((r.title, r.max_rating, list(r.users)) for r in ratings.top_raters_per_row(w).collect())
+    assert merged == per_line
