@@ -130,6 +130,31 @@ def per_thread_stats(ops: DataFrame) -> DataFrame:
         F.avg(F.when(done, latency_us(ops) / F.lit(1000.0))).alias("avg_latency_ms"))
 
 
+def key_concurrency(ops: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Per key: ``key, n_ops, max_in_flight, first_peak_at``.
+
+    ``max_in_flight`` is the largest number of operations on the key that
+    were invoked and not yet answered at one instant (an unanswered
+    operation stays in flight to the end), and ``first_peak_at`` the first
+    invocation that reached it. A sweep over +1 at each invocation and -1 at
+    each response, as a bucketed prefix sum, so a hot key is swept by many
+    tasks. At equal times responses count before invocations.
+    """
+    starts = ops.select("key", F.col("invoked_at").alias("t"), F.lit(1).alias("kind"),
+                        F.col("op_id").alias("id"), F.lit(1).alias("d"))
+    ends = ops.where(F.col("responded_at").isNotNull()).select(
+        "key", F.col("responded_at").alias("t"), F.lit(0).alias("kind"), F.col("op_id").alias("id"),
+        F.lit(-1).alias("d"))
+    swept = keyed_prefix(starts.unionByName(ends), ["key"],
+                         [F.col("t"), F.col("kind"), F.col("id")], time_bucket("t", bucket_seconds),
+                         [Prefix("in_flight", "sum", F.col("d").cast("bigint"))])
+    best = swept.where(F.col("kind") == 1).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n_ops"),
+        F.max(F.struct(F.col("in_flight"), (-F.unix_micros("t")).alias("nt"))).alias("b"))
+    return best.select("key", "n_ops", F.col("b.in_flight").alias("max_in_flight"),
+                       F.timestamp_micros(-F.col("b.nt")).alias("first_peak_at"))
+
+
 def _puts(ops: DataFrame) -> DataFrame:
     return ops.where(F.col("op") == "put")
 

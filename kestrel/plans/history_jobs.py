@@ -79,6 +79,11 @@ def history_per_thread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.per_thread_stats(_ops(spark, data_dir))
 
 
+def history_key_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key, the most operations in flight at once and when that was first reached."""
+    return history.key_concurrency(_ops(spark, data_dir))
+
+
 _OPS_SQL = """
 ev AS (SELECT DISTINCT event_id, client, thread_id, ts, kind, op, key, value FROM op_events),
 nx AS (SELECT *, lead(kind) OVER w AS nk, lead(op) OVER w AS nop, lead(key) OVER w AS nkey,
@@ -162,3 +167,14 @@ SELECT o.key, CAST(o.n AS BIGINT) AS n_ops, CAST(coalesce(j.n, 0) AS BIGINT) AS
        CAST(coalesce(ea.n, 0) + coalesce(prs.n, 0) AS BIGINT) AS n_violations
 FROM nops o LEFT JOIN junk j USING (key) LEFT JOIN ea USING (key) LEFT JOIN prs USING (key)
 """
+
+HISTORY_KEY_CONCURRENCY_SQL = "WITH " + _OPS_SQL + """,
+marks AS (SELECT key, invoked_at AS t, 1 AS kind, op_id AS id, 1 AS d FROM ops
+       UNION ALL
+       SELECT key, responded_at, 0, op_id, -1 FROM ops WHERE responded_at IS NOT NULL),
+sw AS (SELECT *, sum(d) OVER (PARTITION BY key ORDER BY t, kind, id ROWS UNBOUNDED PRECEDING) AS f FROM marks),
+st AS (SELECT * FROM sw WHERE kind = 1),
+mx AS (SELECT key, count(*) AS n, max(f) AS m FROM st GROUP BY key)
+SELECT mx.key, CAST(mx.n AS BIGINT) AS n_ops, CAST(mx.m AS BIGINT) AS max_in_flight, min(st.t) AS first_peak_at
+FROM mx JOIN st ON st.key = mx.key AND st.f = mx.m GROUP BY mx.key, mx.n, mx.m
+"""

@@ -107,3 +107,12 @@ def test_audit_matches_definition_on_random_histories(spark):
                 rows.append(("get", val, t, None if rnd.random() < 0.1 else t + dur))
         got = history.audit_history(ops(spark, rows), bucket_seconds=rnd.choice([1, 5, 60])).collect()
         assert [(r.n_junk_reads, r.n_violations) for r in got] == [brute_audit(rows)], rows
+
+
+def test_key_concurrency(spark):
+    o = ops(spark, [("put", "a", 1, 5), ("get", "a", 2, 3), ("get", "a", 3, 4), ("put", "b", 4, None),
+                    ("get", "x", 6, 7)])
+    got = history.key_concurrency(o, bucket_seconds=2).collect()
+    r = got[0]
+    assert (r.n_ops, r.max_in_flight) == (5, 2)
+    assert r.first_peak_at.replace(tzinfo=None) == (T0 + dt.timedelta(seconds=2)).replace(tzinfo=None)
