@@ -105,6 +105,32 @@ def ignored_changes(snapshot: DataFrame, changes: DataFrame, bucket_seconds: int
     return joined.where(beaten).select("change_id", "key", "epoch", "seq")
 
 
+def delivery_report(changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Replication delivery quality per epoch.
+
+    ``epoch, n_deliveries, n_changes, n_keys, n_out_of_order, first_received,
+    last_received``: rows received (copies included), distinct changes,
+    distinct keys, and changes whose ``seq`` is below the highest ``seq`` of
+    the epoch received strictly earlier. An epoch holds a large share of all
+    rows, so the running maximum is a bucketed scan by arrival time.
+    """
+    ch = dedupe_changes(changes).select("change_id", "key", "epoch", "seq", "received_at")
+    per_instant = ch.groupBy("epoch", "received_at").agg(F.max("seq").alias("top"))
+    scanned = keyed_prefix(
+        per_instant, ["epoch"], [F.col("received_at")], time_bucket("received_at", bucket_seconds),
+        [Prefix("earlier", "max", F.col("top"), include_current=False)])
+    late = (ch.join(scanned.select("epoch", "received_at", "earlier"), ["epoch", "received_at"])
+            .where(F.col("seq") < F.col("earlier"))
+            .groupBy("epoch").agg(F.count(F.lit(1)).alias("n_out_of_order")))
+    base = ch.groupBy("epoch").agg(
+        F.count(F.lit(1)).alias("n_changes"), F.count_distinct("key").alias("n_keys"),
+        F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
+    rows = changes.groupBy("epoch").agg(F.count(F.lit(1)).alias("n_deliveries"))
+    return (base.join(rows, "epoch").join(late, "epoch", "left").select(
+        "epoch", "n_deliveries", "n_changes", "n_keys",
+        F.coalesce("n_out_of_order", F.lit(0)).alias("n_out_of_order"), "first_received", "last_received"))
+
+
 def hot_keys(changes: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` keys with the most changes: ``rank, key, n_changes``."""
     from pyspark.sql import Window

@@ -175,3 +175,25 @@ SELECT coalesce(s.key, l.key) AS key, s.value AS snapshot_value, l.w[4] AS log_v
 FROM kv_snapshot s FULL OUTER JOIN latest l ON s.key = l.key
 WHERE s.value IS DISTINCT FROM l.w[4]
 """
+
+
+def kv_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per epoch: deliveries, distinct changes and keys, out-of-order arrivals, time span."""
+    return changelog.delivery_report(_changes(spark, data_dir))
+
+
+KV_DELIVERY_REPORT_SQL = """
+WITH ch AS (SELECT DISTINCT change_id, key, epoch, seq, received_at FROM kv_changes),
+inst AS (SELECT epoch, received_at, max(seq) AS top FROM ch GROUP BY epoch, received_at),
+pre AS (SELECT epoch, received_at,
+               max(top) OVER (PARTITION BY epoch ORDER BY received_at
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earlier FROM inst),
+late AS (SELECT c.epoch, count(*) AS n FROM ch c JOIN pre p ON p.epoch = c.epoch AND p.received_at = c.received_at
+         WHERE c.seq < p.earlier GROUP BY c.epoch),
+base AS (SELECT epoch, count(*) AS n, count(DISTINCT key) AS k, min(received_at) AS f, max(received_at) AS l
+         FROM ch GROUP BY epoch),
+dl AS (SELECT epoch, count(*) AS n FROM kv_changes GROUP BY epoch)
+SELECT b.epoch, CAST(dl.n AS BIGINT) AS n_deliveries, CAST(b.n AS BIGINT) AS n_changes, CAST(b.k AS BIGINT) AS n_keys,
+       CAST(coalesce(late.n, 0) AS BIGINT) AS n_out_of_order, b.f AS first_received, b.l AS last_received
+FROM base b JOIN dl USING (epoch) LEFT JOIN late USING (epoch)
+"""

@@ -65,3 +65,13 @@ def test_divergence_and_hot_keys(spark):
     assert d == {"b": ("2", "9"), "c": ("3", None), "d": (None, "5")}
     top = [tuple(r) for r in changelog.hot_keys(c, 2).collect()]
     assert top == [(1, "d", 2), (2, "a", 1)]
+
+
+def test_delivery_report(spark):
+    c = changes(spark, [("a", "1", 1, 1, 1), ("a", "2", 1, 3, 2), ("b", "3", 1, 2, 3), ("b", "4", 1, 2, 3),
+                        ("c", "5", 2, 1, 4)])
+    # A repeated delivery of the first change (same change_id, same row).
+    c = c.unionByName(c.where("change_id = 0"))
+    got = {r.epoch: (r.n_deliveries, r.n_changes, r.n_keys, r.n_out_of_order)
+           for r in changelog.delivery_report(c, bucket_seconds=1).collect()}
+    assert got == {1: (5, 4, 2, 2), 2: (1, 1, 1, 0)}
