@@ -3,6 +3,7 @@ the trigger given) and returns the current result table."""
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,30 +187,42 @@ def _member_updates(skip_unchanged: bool):
     a key is its last applied seq (repeats at or below it are dropped) and,
     for a student, its current room.
     """
+    cols = ["topic", "room", "seq", "phase", "delta", "capacity"]
+
     def run(key, frames, state):
         pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
         last_seq, current = state.get if state.exists else (None, None)
         if last_seq is not None:
             pdf = pdf[pdf["seq"] > last_seq]
-        out = []
-        for topic, seq, room, capacity in zip(pdf["topic"], pdf["seq"], pdf["room"], pdf["capacity"]):
-            seq = int(seq)
-            room = None if room is None or (isinstance(room, float) and pd.isna(room)) else room
-            last_seq = seq
-            if topic == "c":
-                out.append(("c", room, seq, rooms.PHASE_CAPACITY, None, capacity))
-                continue
-            if skip_unchanged and room is not None and room == current:
-                continue
-            if current is not None:
-                out.append(("m", current, seq, rooms.PHASE_LEAVE, -1, None))
-            if room is not None:
-                out.append(("m", room, seq, rooms.PHASE_ENTER, 1, None))
-            current = room
-        if last_seq is not None:
-            state.update((last_seq, current))
-        yield pd.DataFrame(out, columns=["topic", "room", "seq", "phase", "delta", "capacity"]).astype(
-            {"seq": "int64", "phase": "int32", "delta": "Int32"})
+        if pdf.empty:
+            yield pd.DataFrame({c: [] for c in cols}).astype(
+                {"room": object, "topic": object, "capacity": object, "seq": "int64", "phase": "int32",
+                 "delta": "Int32"})
+            return
+        seq = pdf["seq"].astype("int64").to_numpy()
+        room = pdf["room"].where(pdf["room"].notna(), None).to_numpy(dtype=object)
+        if pdf["topic"].iloc[0] == "c":
+            out = pd.DataFrame({"topic": "c", "room": room, "seq": seq, "phase": rooms.PHASE_CAPACITY,
+                                "delta": None, "capacity": pdf["capacity"].to_numpy(dtype=object)})
+            state.update((int(seq[-1]), None))
+        else:
+            # The room before each move: the state's room, then the previous move's.
+            prev = pd.Series(room, dtype=object).shift(1)
+            prev.iloc[0] = current
+            prev = prev.to_numpy(dtype=object)
+            k = np.ones(len(room), dtype=bool)
+            if skip_unchanged:
+                k = np.array([r is None or r != p for r, p in zip(room, prev)], dtype=bool)
+            leave = pd.DataFrame({"topic": "m", "room": prev[k], "seq": seq[k], "phase": rooms.PHASE_LEAVE,
+                                  "delta": -1, "capacity": None})
+            enter = pd.DataFrame({"topic": "m", "room": room[k], "seq": seq[k], "phase": rooms.PHASE_ENTER,
+                                  "delta": 1, "capacity": None})
+            out = pd.concat([leave, enter], ignore_index=True)
+            out = out[out["room"].notna()]
+            # A skipped move names the room the student is already in, so the
+            # last move's room is the current room either way.
+            state.update((int(seq[-1]), room[-1]))
+        yield out[cols].astype({"seq": "int64", "phase": "int32", "delta": "Int32"})
     return run
 
 

@@ -104,3 +104,26 @@ def test_occupancy_stream(spark, data_root):
     expect = rooms.group_occupancy(spark.read.parquet(os.path.join(src, "room_moves.parquet")))
     assert rows(got) == rows(expect)
     assert F is not None
+
+
+def test_alert_stream_skip_unchanged(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    tmp = tempfile.mkdtemp(prefix="kestrel-stream-")
+    moves_t = pq.read_table(os.path.join(src, "room_moves.parquet"))
+    caps_t = pq.read_table(os.path.join(src, "room_capacities.parquet"))
+    cut = sorted(moves_t.column("seq").to_pylist())[len(moves_t) // 2]
+    # Both topics split at the same seq, so the two micro-batches stay in seq order.
+    for i, (pick_m, pick_c) in enumerate([(pc.less(moves_t.column("seq"), cut), pc.less(caps_t.column("seq"), cut)),
+                                          (pc.greater_equal(moves_t.column("seq"), cut),
+                                           pc.greater_equal(caps_t.column("seq"), cut))]):
+        split_to_folder(moves_t.filter(pick_m), "seq", 1, f"{tmp}/moves", start=i)
+        split_to_folder(caps_t.filter(pick_c), "seq", 1, f"{tmp}/caps", start=i)
+    ms = spark.read.parquet(os.path.join(src, "room_moves.parquet")).schema
+    cs = spark.read.parquet(os.path.join(src, "room_capacities.parquet")).schema
+    got = jobs.room_alerts_stream(folder_stream(spark, f"{tmp}/moves", ms, 1),
+                                  folder_stream(spark, f"{tmp}/caps", cs, 1), f"{tmp}/out",
+                                  skip_unchanged=True)
+    expect = rooms.capacity_alerts(spark.read.parquet(os.path.join(src, "room_moves.parquet")),
+                                   spark.read.parquet(os.path.join(src, "room_capacities.parquet")),
+                                   skip_unchanged=True)
+    assert rows(got) == rows(expect)
