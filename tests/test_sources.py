@@ -45,3 +45,13 @@ def test_kafka_record_projection(spark):
     assert [(r.key, r.raw, r.value) for r in got] == [("room-1", "12", 12), ("room-2", None, None),
                                                       ("room-3", "4O", None)]
     assert got[0].seq < got[1].seq < got[2].seq
+
+
+def test_count_report_writes_one_line(spark, data_root, out_dir):
+    from kestrel.plans import ratings_jobs
+    result = ratings_jobs.rating_count_report(spark, os.path.join(data_root, "sf0.001"), out_dir=out_dir)
+    n = result.collect()[0].n_ratings
+    lines = [r.value for r in spark.read.text(os.path.join(out_dir, "lines")).collect()]
+    assert lines == [str(n)]
+    parts = [f for f in os.listdir(os.path.join(out_dir, "lines")) if f.startswith("part-")]
+    assert len(parts) == 1
