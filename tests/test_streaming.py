@@ -127,3 +127,17 @@ def test_alert_stream_skip_unchanged(spark, data_root):
                                    spark.read.parquet(os.path.join(src, "room_capacities.parquet")),
                                    skip_unchanged=True)
     assert rows(got) == rows(expect)
+
+
+def test_audit_stream_matches_batch(spark, data_root):
+    from kestrel.operators import history
+    src = os.path.join(data_root, "sf0.001")
+    tmp = tempfile.mkdtemp(prefix="kestrel-stream-")
+    # Split by line number: late lines land in later batches than their neighbours in time.
+    split_to_folder(pq.read_table(os.path.join(src, "op_events.parquet")), "event_id", 3, f"{tmp}/events")
+    schema = spark.read.parquet(os.path.join(src, "op_events.parquet")).schema
+    cols = ["event_id", "client", "thread_id", "ts", "kind", "op", "key", "value"]
+    got = jobs.history_audit_stream(folder_stream(spark, f"{tmp}/events", schema, 1).select(*cols),
+                                    f"{tmp}/audit")
+    ops, _ = history.pair_operations(spark.read.parquet(os.path.join(src, "op_events.parquet")))
+    assert rows(got) == rows(history.audit_history(ops))
