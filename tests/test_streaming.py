@@ -141,3 +141,20 @@ def test_audit_stream_matches_batch(spark, data_root):
                                     f"{tmp}/audit")
     ops, _ = history.pair_operations(spark.read.parquet(os.path.join(src, "op_events.parquet")))
     assert rows(got) == rows(history.audit_history(ops))
+
+
+def test_kv_stream_resumes_with_new_files(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    tmp = tempfile.mkdtemp(prefix="kestrel-stream-")
+    ch = pq.read_table(os.path.join(src, "kv_changes.parquet")).sort_by("change_id")
+    half = ch.num_rows // 2
+    split_to_folder(ch.slice(0, half), "change_id", 2, f"{tmp}/changes")
+    snap = spark.read.parquet(os.path.join(src, "kv_snapshot.parquet")).select("key", "value", "epoch", "seq")
+    cschema = spark.read.parquet(os.path.join(src, "kv_changes.parquet")).schema
+    first = jobs.kv_changes_stream(snap, folder_stream(spark, f"{tmp}/changes", cschema, 1), f"{tmp}/kv")
+    part = spark.createDataFrame(ch.slice(0, half).to_pandas(), cschema)
+    assert rows(first) == rows(changelog.apply_changes(snap, part))
+    split_to_folder(ch.slice(half), "change_id", 2, f"{tmp}/changes", start=10)
+    second = jobs.kv_changes_stream(snap, folder_stream(spark, f"{tmp}/changes", cschema, 1), f"{tmp}/kv")
+    whole = spark.read.parquet(os.path.join(src, "kv_changes.parquet"))
+    assert rows(second) == rows(changelog.apply_changes(snap, whole))
