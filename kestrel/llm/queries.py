@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import bpe, licenses, quality_rules, url_filter
+from kestrel.llm import bpe, licenses, quality_rules, secret_scan, url_filter
 from kestrel.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -44,3 +44,13 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Places of credentials and random strings in every document."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return secret_scan.find_secrets(docs).select(
+        "doc_id", *(count(kind).alias(f"n_{kind}") for kind, *_ in secret_scan.KNOWN),
+        F.sha2(secret_scan.span_text(F.col("known")).cast("binary"), 256).alias("base_sha256"),
+        secret_scan.span_text(F.col("spans")).alias("spans"))
