@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import bpe, licenses, quality_rules, secret_scan, url_filter
+from kestrel.llm import bpe, licenses, line_dedup, quality_rules, secret_scan, url_filter
 from kestrel.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -54,3 +54,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(count(kind).alias(f"n_{kind}") for kind, *_ in secret_scan.KNOWN),
         F.sha2(secret_scan.span_text(F.col("known")).cast("binary"), 256).alias("base_sha256"),
         secret_scan.span_text(F.col("spans")).alias("spans"))
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that stand earlier in the corpus."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs, removed="n_removed_lines")
