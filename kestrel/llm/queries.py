@@ -7,7 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import bpe, licenses, line_dedup, quality_rules, secret_scan, url_filter
+from kestrel.llm import (bpe, decontamination, licenses, line_dedup, quality_rules, secret_scan,
+                         url_filter)
 from kestrel.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -60,3 +61,13 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that stand earlier in the corpus."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs, removed="n_removed_lines")
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats benchmark items, and which."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmark_phrases(docs, read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"),
+                        F.size("near_items").cast("long").alias("n_near_items"))
