@@ -10,7 +10,7 @@ phrases, and looked for nearby in any order, which gives the proximity matches.
 Words are runs of ASCII letters and digits and of all characters beyond ASCII;
 A-Z count as lower case. An item shorter than a window is one window.
 
-The benchmark's windows are broadcast in blocks of a fixed size, and the
+The benchmark's windows are looked up in blocks of a fixed size, and the
 documents are read once for each block; what is shuffled are the matches and
 one row for each document.
 
@@ -47,14 +47,19 @@ def item_windows(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
             .select(F.xxhash64("words").alias("window"), "words", "items"))
 
 
+def listed(words: DataFrame) -> list[str]:
+    """The values of the column ``word``; a block of windows bounds their number."""
+    return [row.word for row in words.select("word").collect()]
+
+
 def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
     """``word, uses``: the windows by the word that the documents have least often.
 
     ``uses`` holds the offset of the word, the words and the items of each
     window. A word that no document has is left out with its windows.
     """
-    terms = windows.select(F.explode("words").alias("word")).distinct()
-    counts = (docs.select(F.explode("words").alias("word")).join(F.broadcast(terms), "word")
+    terms = listed(windows.select(F.explode("words").alias("word")).distinct())
+    counts = (docs.select(F.explode(F.filter("words", lambda w: w.isin(terms))).alias("word"))
               .groupBy("word").agg(F.count("*").alias("n")))
     placed = windows.select("*", F.posexplode("words").alias("offset", "word")).join(counts, "word", "left")
     order = Window.partitionBy("window", "words").orderBy(F.coalesce("n", F.lit(0)), "offset")
@@ -62,19 +67,24 @@ def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.collect_list(F.struct("offset", "words", "items")).alias("uses")))
 
 
-def phrase_matches(docs: DataFrame, terms: DataFrame, reach: int) -> DataFrame:
+def phrase_matches(docs: DataFrame, terms: DataFrame, window: int, reach: int) -> DataFrame:
     """The documents' keys with ``n_words`` (in one row of each) or ``phrases`` and ``near``."""
-    # The empty word ends every document: its place is the number of words.
-    postings = docs.select("*", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "word"))
-    found = postings.join(F.broadcast(terms), "word", "left").where("uses is not null or word = ''")
+    rare, margin = listed(terms), max(window - 1, reach)
+    places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i)))
+    # A posting has the words around it, and one of place -1 stands for the document itself.
+    postings = F.transform(F.concat(places, F.array(F.lit(-1))), lambda at: F.struct(
+        at.alias("at"), F.when(at >= 0, F.get("words", at)).alias("word"),
+        F.greatest(at - margin, F.lit(0)).alias("first"),
+        F.when(at >= 0, F.slice("words", F.greatest(at - margin, F.lit(0)) + 1,
+                                F.least(at, F.lit(margin)) + margin + 1)).alias("around")))
+    found = (docs.select("doc", F.size("words").alias("size"), F.explode(postings).alias("p"))
+             .select("doc", "size", "p.*").join(F.broadcast(terms), "word", "left"))
     start = lambda use: F.col("at") - use["offset"]
-    exact = F.filter("uses", lambda use: (start(use) >= 0) & (
-        F.slice("words", F.greatest(start(use), F.lit(0)) + 1, F.size(use["words"])) == use["words"]))
-    first = F.greatest(F.col("at") - reach, F.lit(0))
-    around = F.slice("words", first + 1, F.col("at") - first + reach + 1)
-    near = F.filter("uses", lambda use: F.size(F.array_except(use["words"], around)) == 0)
+    exact = F.filter("uses", lambda use: (start(use) >= 0) & (F.slice(
+        "around", F.greatest(start(use) - F.col("first"), F.lit(0)) + 1, F.size(use["words"])) == use["words"]))
+    near = F.filter("uses", lambda use: F.size(F.array_except(use["words"], F.col("around"))) == 0)
     return found.select(
-        "doc", F.when(F.col("word") == "", F.col("at")).alias("n_words"),
+        "doc", F.when(F.col("at") < 0, F.col("size")).alias("n_words"),
         F.transform(exact, lambda use: F.struct(
             start(use).alias("start"), (start(use) + F.size(use["words"])).alias("end"),
             use["items"].alias("items"))).alias("phrases"),
@@ -93,13 +103,13 @@ def covered(spans: Column) -> Column:
 
 def find_benchmark_phrases(docs: DataFrame, items: DataFrame, keys: tuple[str, ...] = ("doc_id",),
                            text: str = "text", item_key: str = "item_id", item_text: str = "text",
-                           window: int = 10, reach: int = 15, block: int = 100_000) -> DataFrame:
+                           window: int = 10, reach: int = 15, block: int = 20_000) -> DataFrame:
     """The key columns and what each document shares with the items.
 
     ``n_words``; ``n_hit``, the words inside phrases of the items; ``items``,
     the items they belong to; and ``near_items``, those of which all words of a
     window stand within ``reach`` words of its rarest one. ``block`` is the
-    number of windows that are broadcast at a time.
+    number of windows that are looked up at a time.
     """
     windows, _ = materialize(item_windows(items, item_key, item_text, window), "benchmark-windows")
     blocks = max(1, -(-windows.count() // block))
@@ -109,7 +119,7 @@ def find_benchmark_phrases(docs: DataFrame, items: DataFrame, keys: tuple[str, .
     for number in range(blocks):
         part = windows.where(F.pmod("window", F.lit(blocks)) == number)
         terms, _ = materialize(rarest_words(part, read), "rarest-words")
-        matches.append(phrase_matches(read, terms, reach))
+        matches.append(phrase_matches(read, terms, window, reach))
     none = F.array().cast("array<string>")
     parts = reduce(DataFrame.unionByName, matches).groupBy("doc").agg(
         F.max("n_words").cast("long").alias("n_words"),
