@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import (bpe, decontamination, licenses, line_dedup, quality_rules, secret_scan,
-                         url_filter)
+from kestrel.llm import (bpe, decontamination, jaccard_join, licenses, line_dedup,
+                         quality_rules, secret_scan, url_filter)
 from kestrel.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -71,3 +71,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"),
                         F.size("near_items").cast("long").alias("n_near_items"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that every document belongs to, named by its smallest id."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join.jaccard_components(docs).select(
+        F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
