@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kestrel.llm import (bpe, decontamination, jaccard_join, licenses, line_dedup,
-                         quality_rules, secret_scan, url_filter)
+                         quality_rules, secret_scan, toxicity, url_filter)
 from kestrel.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -78,3 +78,13 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return jaccard_join.jaccard_components(docs).select(
         F.col("key").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic; a quarter of the ids is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scored = toxicity.add_toxicity(docs, toxicity.learn(docs, labels), into="score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
