@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign followed by ASCII digits, after trimming spaces.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 
 
 def _col(c) -> Column:
@@ -40,7 +40,6 @@ def split_tokens(c, sep: str = ",") -> Column:
     none; interior empty tokens are kept.
     """
     c = _col(c)
-    only_seps = f"^[{sep}]+$"
-    trailing = f"[{sep}]+$"
-    return F.when(c.rlike(only_seps), F.array().cast("array<string>")).otherwise(
-        F.split(F.regexp_replace(c, trailing, ""), sep, -1))
+    body = F.rtrim(c, F.lit(sep))
+    return F.when((c != "") & (body == ""), F.array().cast("array<string>")).otherwise(
+        F.split(body, sep, -1))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kestrel.session import materialize, remove_own_folder
 
 # Two runs of ASCII digits separated by spaces or tabs.
-EDGE_PATTERN = r"^([0-9]+)[ \t]+([0-9]+)$"
+EDGE_PATTERN = r"\A([0-9]+)[ \t]+([0-9]+)\z"
 
 
 def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -30,12 +30,12 @@ def parse_edge_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``status`` is 'edge' for two digit runs whose values fit in 63 bits,
     'blank' for empty or white-space lines, 'invalid' otherwise.
     """
-    body = F.regexp_replace(F.regexp_replace(F.col(line_col), r"\r$", ""),
-                            r"^[ \t]+|[ \t]+$", "")
+    body = F.regexp_replace(F.regexp_replace(F.col(line_col), r"\r\z", ""),
+                            r"\A[ \t]+|[ \t]+\z", "")
     src = F.regexp_extract(body, EDGE_PATTERN, 1).try_cast("bigint")
     dst = F.regexp_extract(body, EDGE_PATTERN, 2).try_cast("bigint")
     is_edge = body.rlike(EDGE_PATTERN) & src.isNotNull() & dst.isNotNull()
-    status = (F.when(is_edge, "edge").when(body == "", "blank").otherwise("invalid"))
+    status = (F.when(is_edge, "edge").when(F.col(line_col).rlike(r"\A\s*\z"), "blank").otherwise("invalid"))
     return lines.select("line_id", F.col(line_col).alias("line"), status.alias("status"),
                         F.when(is_edge, src).alias("src"), F.when(is_edge, dst).alias("dst"))
 
@@ -48,12 +48,11 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "invalid").select("line_id", "line")
 
 
-def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every endpoint with the smallest vertex of its component.
 
     ``edges`` has ``src, dst``; repeated, reversed and self-loop edges are
-    allowed. Returns ``vertex, component``. Raises if the rounds have not
-    converged after ``max_iter`` rounds.
+    allowed. Returns ``vertex, component``. Rounds go on until no edge changes.
     """
     spark = edges.sparkSession
     # The input is read once: distinct unordered pairs, self-loops included.
@@ -61,7 +60,7 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
     written = [path]
     # Directed from the larger to the smaller endpoint; self-loops only make a vertex.
     cur = pairs.where(F.col("u") != F.col("v")).select(F.col("v").alias("a"), F.col("u").alias("b"))
-    for _ in range(max_iter):
+    while True:
         # Large star: every edge (a, b) is re-pointed from b to the smallest
         # neighbour of b (or b itself).
         low = cur.groupBy("a").agg(F.min("b").alias("m"))
@@ -85,8 +84,6 @@ def connected_components(edges: DataFrame, max_iter: int = 64) -> DataFrame:
                .where((F.col("o") > 1) | ((F.col("o") >= 1) & (F.col("i") >= 1))))
         if bad.isEmpty():
             break
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_iter} rounds")
     verts = pairs.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
     return (verts.join(cur, verts.vertex == cur.a, "left")
             .select("vertex", F.coalesce("b", "vertex").alias("component")))

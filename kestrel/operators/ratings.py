@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.text import parse_int, split_all, split_tokens
+from kestrel.functions.text import is_integer_text, parse_int, split_all, split_tokens
 
 
 def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -65,7 +65,7 @@ def unpivot_ratings(wide: DataFrame, keep_invalid: bool = False, keep_empty: boo
 def malformed_cells(wide: DataFrame) -> DataFrame:
     """Quarantine: ``line_id, user_idx, cell`` of every non-empty invalid cell."""
     exploded = wide.select("line_id", F.posexplode("cells").alias("pos", "cell"))
-    return (exploded.where((F.col("cell") != "") & parse_int("cell").isNull())
+    return (exploded.where((F.col("cell") != "") & ~is_integer_text("cell"))
             .select("line_id", (F.col("pos") + 1).alias("user_idx"), "cell"))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import parse_int
-from kestrel.operators.scan import Prefix, keyed_prefix, seq_bucket
+from kestrel.operators.scan import Prefix, keyed_prefix, order_width, seq_bucket
 
 PHASE_LEAVE, PHASE_ENTER, PHASE_CAPACITY = 0, 1, 2
 
@@ -77,8 +77,9 @@ def current_capacities(capacities: DataFrame) -> DataFrame:
             .select("room", F.col("m.cap").alias("capacity"), F.col("m.seq").alias("seq")))
 
 
-def _with_previous_room(moves: DataFrame, bucket_width: int) -> DataFrame:
+def _with_previous_room(moves: DataFrame, bucket_width: int | None) -> DataFrame:
     # Repeated deliveries are identical rows; the scan drops them in its own shuffle.
+    bucket_width = bucket_width or order_width(moves, "seq")
     m = moves.select("seq", "student", "room").where(F.col("student").isNotNull())
     scanned = keyed_prefix(
         m, ["student"], [F.col("seq")], seq_bucket("seq", bucket_width),
@@ -87,7 +88,7 @@ def _with_previous_room(moves: DataFrame, bucket_width: int) -> DataFrame:
 
 
 def regroup_deltas(moves: DataFrame, skip_unchanged: bool = False,
-                   bucket_width: int = 1 << 16) -> DataFrame:
+                   bucket_width: int | None = None) -> DataFrame:
     """Re-key moves by room: ``room, seq, phase, delta``.
 
     Each move gives a leave (-1) of the student's previous room, if any, and
@@ -120,7 +121,7 @@ def group_occupancy(moves: DataFrame) -> DataFrame:
 
 
 def room_updates(moves: DataFrame, capacities: DataFrame, skip_unchanged: bool = False,
-                 bucket_width: int = 1 << 16) -> DataFrame:
+                 bucket_width: int | None = None) -> DataFrame:
     """Every room update in order: ``room, seq, phase, delta, is_cap, cap``."""
     deltas = regroup_deltas(moves, skip_unchanged, bucket_width).select(
         "room", "seq", "phase", "delta", F.lit(False).alias("is_cap"),
@@ -132,23 +133,25 @@ def room_updates(moves: DataFrame, capacities: DataFrame, skip_unchanged: bool =
 
 
 def join_latest(moves: DataFrame, capacities: DataFrame, skip_unchanged: bool = False,
-                bucket_width: int = 1 << 16) -> DataFrame:
+                bucket_width: int | None = None) -> DataFrame:
     """Room state after every update, and just before it.
 
     Columns ``room, seq, phase, occupancy, capacity, overloaded,
     was_overloaded``. Occupancy is null until the room is first entered, and
     capacity null until set or after a delete.
     """
+    bucket_width = bucket_width or order_width(moves, "seq")
     updates = room_updates(moves, capacities, skip_unchanged, bucket_width)
     return room_states(updates, bucket_width)
 
 
-def room_states(updates: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def room_states(updates: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Replay room updates (``room, seq, phase, delta, is_cap, cap``) per room.
 
     One bucketed prefix scan gives the occupancy and capacity after each
     update and just before it.
     """
+    bucket_width = bucket_width or order_width(updates, "seq")
     cap_rec = F.when(F.col("is_cap"), F.struct("seq", "phase", "cap"))
     state = keyed_prefix(
         updates, ["room"], [F.col("seq"), F.col("phase")], seq_bucket("seq", bucket_width),
@@ -180,7 +183,7 @@ def threshold_alerts(states: DataFrame) -> DataFrame:
 
 
 def capacity_alerts(moves: DataFrame, capacities: DataFrame, skip_unchanged: bool = False,
-                    bucket_width: int = 1 << 16) -> DataFrame:
+                    bucket_width: int | None = None) -> DataFrame:
     """The whole alert pipeline in batch."""
     return threshold_alerts(join_latest(moves, capacities, skip_unchanged, bucket_width))
 
@@ -192,7 +195,7 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
         F.count(F.when(~ok, 1)).alias("n_overloaded"), F.count(F.when(ok, 1)).alias("n_ok"))
 
 
-def overload_episodes(states: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def overload_episodes(states: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Maximal runs of overloaded updates per room.
 
     ``room, start_seq, start_phase, end_seq, peak_occupancy``: the run's
@@ -200,6 +203,7 @@ def overload_episodes(states: DataFrame, bucket_width: int = 1 << 16) -> DataFra
     the highest occupancy within it. Runs are numbered by a running count of
     starts, then each run is one aggregate group.
     """
+    bucket_width = bucket_width or order_width(states, "seq")
     start = F.col("overloaded") & ~F.col("was_overloaded")
     end = ~F.col("overloaded") & F.col("was_overloaded")
     numbered = keyed_prefix(
@@ -215,8 +219,9 @@ def overload_episodes(states: DataFrame, bucket_width: int = 1 << 16) -> DataFra
                        "peak_occupancy")
 
 
-def peak_occupancy(moves: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def peak_occupancy(moves: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Highest occupancy of each room after any move, and the first seq reaching it."""
+    bucket_width = bucket_width or order_width(moves, "seq")
     per_move = (regroup_deltas(moves, bucket_width=bucket_width)
                 .groupBy("room", "seq").agg(F.sum("delta").cast("bigint").alias("d")))
     running = keyed_prefix(per_move, ["room"], [F.col("seq")], seq_bucket("seq", bucket_width),
@@ -226,13 +231,14 @@ def peak_occupancy(moves: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
                        (-F.col("b.ns")).alias("peak_seq"))
 
 
-def stays(moves: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
+def stays(moves: DataFrame, bucket_width: int | None = None) -> DataFrame:
     """Each student's stays: ``student, room, enter_seq, leave_seq``.
 
     A stay starts at a move into a room other than the current one and ends
     at the next move to a different room or to null. The end is the next
     change of the student, found by a scan in descending ``seq``.
     """
+    bucket_width = bucket_width or order_width(moves, "seq")
     m = _with_previous_room(moves, bucket_width)
     changes = m.where(~F.col("room").eqNullSafe(F.col("prev_room")))
     nxt = keyed_prefix(changes, ["student"], [F.col("seq").desc()],
@@ -243,13 +249,14 @@ def stays(moves: DataFrame, bucket_width: int = 1 << 16) -> DataFrame:
 
 
 def late_moves(moves: DataFrame, max_lag_seconds: int = 60,
-               bucket_width: int = 1 << 16) -> DataFrame:
+               bucket_width: int | None = None) -> DataFrame:
     """Moves sent more than ``max_lag_seconds`` before an earlier-arrived move.
 
     ``seq, student, sent_at, lag_seconds``, lag measured against the latest
     ``sent_at`` among moves with a smaller ``seq``: a prefix maximum over
     the whole topic, scanned in parallel by ``seq`` bucket.
     """
+    bucket_width = bucket_width or order_width(moves, "seq")
     m = moves.select("seq", "student", "sent_at").distinct()
     scanned = keyed_prefix(m, [], [F.col("seq")], seq_bucket("seq", bucket_width),
                            [Prefix("m", "max", F.col("sent_at"), include_current=False)])

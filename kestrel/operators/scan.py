@@ -48,8 +48,8 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     """Adds one column per ``Prefix``: the running aggregate within its key.
 
     ``order`` must be a total order of the rows of a key, and ``bucket`` a
-    number that never decreases along that order (for example
-    ``floor(seq / 65536)``). With ``keys=[]`` the scan runs over the whole
+    number that never decreases along that order (``seq_bucket`` with the
+    width that ``order_width`` finds). With ``keys=[]`` the scan runs over the whole
     table, still in parallel by bucket. ``dedupe`` drops rows that are equal
     in every column, inside the same shuffle that the scan needs.
     """
@@ -86,6 +86,16 @@ def keyed_prefix(df: DataFrame, keys: list[str], order: list[Column], bucket: Co
     return out.drop(*drop)
 
 
+def order_width(df: DataFrame, column: str, rows: int = 1 << 16) -> int:
+    """Width of the buckets of ``column`` that gives each about ``rows`` rows.
+
+    Sequence numbers may be dense or far apart, so the width follows from the
+    table: its number of rows and the range of its values.
+    """
+    low, high, n = df.agg(F.min(column), F.max(column), F.count(column)).head()
+    return int((high - low) // -(-n // rows)) + 1 if n else 1
+
+
 def seq_bucket(seq: Column | str, width: int = 1 << 16) -> Column:
     """Bucket of a sequence number: ``floor(seq / width)``."""
     c = F.col(seq) if isinstance(seq, str) else seq

@@ -20,12 +20,16 @@ def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` in ``data_dir``.
 
-    Matches ``<name>.parquet`` and ``<name>/**`` part files, so a table that
-    grows by new files in its folder keeps streaming.
+    ``<name>.parquet`` is one file, or a folder of part files; new files in
+    the folder keep the stream going.
     """
     base = data_dir.rstrip("/")
     if schema is None:
         schema = spark.read.parquet(f"{base}/{name}.parquet").schema
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{base}/{name}.parquet")
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if files.getFileStatus(path).isDirectory():
+        return folder_stream(spark, f"{base}/{name}.parquet", schema, max_files_per_trigger)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

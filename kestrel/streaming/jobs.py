@@ -12,6 +12,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.text import split_tokens
 from kestrel.operators import changelog, graph, history, ratings, rooms
+from kestrel.operators.scan import order_width
 from kestrel.streaming.versions import (committed_versions, latest_rows, read_version, write_log,
                                         write_version)
 
@@ -180,12 +181,14 @@ UPDATE_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructFi
 MEMBER_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("room", T.StringType())])
 
 
-def _member_updates(skip_unchanged: bool):
+def _member_updates(skip_unchanged: bool, late_rooms: bool = False):
     """Per student: turn moves into a leave of the old room and an entry into the new one.
 
     Per room of the classroom topic: pass capacity records on. The state of
-    a key is its last applied seq (repeats at or below it are dropped) and,
-    for a student, its current room.
+    a key is its last applied seq and, for a student, its current room. Rows
+    at or below that seq are repeats or late; they no longer change where the
+    student is. With ``late_rooms`` they still name their room, with no change
+    in its number of students.
     """
     cols = ["topic", "room", "seq", "phase", "delta", "capacity"]
 
@@ -193,6 +196,10 @@ def _member_updates(skip_unchanged: bool):
         pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
         last_seq, current = state.get if state.exists else (None, None)
         if last_seq is not None:
+            late = pdf[(pdf["seq"] <= last_seq) & pdf["room"].notna() & (pdf["topic"] == "m")]
+            if late_rooms and not late.empty:
+                yield late.assign(phase=rooms.PHASE_ENTER, delta=0)[cols].astype(
+                    {"seq": "int64", "phase": "int32", "delta": "Int32"})
             pdf = pdf[pdf["seq"] > last_seq]
         if pdf.empty:
             yield pd.DataFrame({c: [] for c in cols}).astype(
@@ -226,7 +233,8 @@ def _member_updates(skip_unchanged: bool):
     return run
 
 
-def _updates_stream(moves: DataFrame, capacities: DataFrame | None, skip_unchanged: bool) -> DataFrame:
+def _updates_stream(moves: DataFrame, capacities: DataFrame | None, skip_unchanged: bool,
+                    late_rooms: bool = False) -> DataFrame:
     m = (moves.where(F.col("student").isNotNull())
          .select(F.lit("m").alias("topic"), F.concat(F.lit("m:"), "student").alias("k"), "seq", "room",
                  F.lit(None).cast("string").alias("capacity")))
@@ -235,7 +243,7 @@ def _updates_stream(moves: DataFrame, capacities: DataFrame | None, skip_unchang
         rows = m.unionByName(capacities.select(F.lit("c").alias("topic"), F.concat(F.lit("c:"), "room").alias("k"),
                                                "seq", "room", "capacity"))
     return rows.groupBy("k").applyInPandasWithState(
-        _member_updates(skip_unchanged), UPDATE_SCHEMA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
+        _member_updates(skip_unchanged, late_rooms), UPDATE_SCHEMA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
@@ -243,11 +251,12 @@ def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
 
     Each student's current room lives in Spark's state store (keyed by
     student), which turns a move into a -1 for the old room and a +1 for the
-    new one. Each batch adds its deltas to the small occupancy table of the
+    new one. Moves may arrive in any order across batches: a late one counts its
+    room as entered. Each batch adds its deltas to the small occupancy table of the
     rooms, one version per batch id.
     """
     spark = moves.sparkSession
-    deltas = _updates_stream(moves, None, skip_unchanged=False)
+    deltas = _updates_stream(moves, None, skip_unchanged=False, late_rooms=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prev = read_version(spark, f"{out_dir}/occupancy", before=batch_id)
@@ -261,8 +270,7 @@ def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
 
 
 def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
-                       trigger: dict | None = None, skip_unchanged: bool = False,
-                       bucket_width: int = 1 << 16) -> DataFrame:
+                       trigger: dict | None = None, skip_unchanged: bool = False) -> DataFrame:
     """Over-capacity alerts from the two topics as one restartable streaming query.
 
     Step 1, keyed by student in Spark's state store: a move becomes a leave
@@ -296,7 +304,7 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
                 "room", F.lit(LONG_MIN).alias("seq"), F.lit(0).alias("phase"),
                 F.col("occupancy").cast("int").alias("delta"), F.lit(True).alias("is_cap"),
                 F.col("capacity").alias("cap"), F.lit(True).alias("pseudo")))
-        states = rooms.room_states(updates, bucket_width).persist()
+        states = rooms.room_states(updates, order_width(batch, "seq")).persist()
         rooms.threshold_alerts(states.where(~F.col("pseudo"))).write.mode("overwrite").parquet(
             f"{out_dir}/alerts/v={batch_id}")
         last = states.groupBy("room").agg(F.max(F.struct("seq", "phase", "occupancy", "capacity")).alias("l"))

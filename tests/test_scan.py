@@ -3,7 +3,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import Prefix, keyed_prefix, seq_bucket
+from kestrel.operators.scan import Prefix, keyed_prefix, order_width, seq_bucket
 
 
 def test_prefix_matches_plain_window(spark):
@@ -33,3 +33,10 @@ def test_prefix_without_key(spark):
         acc += i % 3
         expect.append(acc)
     assert vals == expect
+
+
+def test_width_follows_the_rows(spark):
+    sparse = spark.range(1000).select((F.col("id") * 1_000_000_007).alias("seq"))
+    width = order_width(sparse, "seq", rows=250)
+    assert sparse.select(seq_bucket("seq", width)).distinct().count() == 4
+    assert order_width(sparse.where("false"), "seq") == 1
