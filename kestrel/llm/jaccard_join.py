@@ -7,10 +7,11 @@ threshold; the result is the connected component of each document.
 2. Candidates. If two sets are similar, few shingles are in only one of them.
    Shingles are dealt by hash into one more part than that number, so at least
    one part is the same in both. The hash of a part is its signature, and
-   classes that share a signature are candidates. Small sets are dealt several
-   times, since a part without shingles is no signature: a similar pair is
-   missed only if all its equal parts are empty each time, which has a
-   probability below one in a billion.
+   classes that share a signature are candidates. A part needs two shingles,
+   or one line that many documents share would make candidates of them all.
+   Sets dealt into few parts are dealt several times: a similar pair is missed
+   only if all its equal parts have less than two shingles each time, which has
+   a probability below one in a billion.
 3. Search. Candidates that hang together form a group. Within a group, every
    set is looked up in an index of the others: it needs T shingles in common,
    so the short lists of the index are merged, and the long ones, T - 1 at most,
@@ -39,7 +40,7 @@ from kestrel.llm.shingles import PRIME, mix, shingle_sets
 from kestrel.operators.graph import connected_components
 from kestrel.session import materialize
 
-LEAST_PARTS = 24  # sets dealt into fewer parts are dealt again, until they have so many
+LEAST_PARTS = 48  # sets dealt into fewer parts are dealt again, until they have so many
 
 
 @dataclass(frozen=True)
@@ -69,7 +70,7 @@ def band_start(n: int) -> tuple[int, int]:
 
 
 def signatures(shingles: np.ndarray, rule: Similarity) -> np.ndarray:
-    """One hash for each non-empty part; linked sets have one in common."""
+    """One hash for each part with two shingles, or for the whole; linked sets have one in common."""
     found, n = [], len(shingles)
     low, high = band_start(n)
     # Two sets meet in the range of the larger one.
@@ -81,7 +82,8 @@ def signatures(shingles: np.ndarray, rule: Similarity) -> np.ndarray:
             first = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
             content = np.add.reduceat(mix(dealt), first)
             place = (part[first] * np.uint64(64) + np.uint64(turn)) * np.uint64(1 << 32) + np.uint64(low)
-            found.append(mix(content * np.uint64(PRIME) + mix(place)))
+            enough = np.diff(first, append=n) > (parts > 1)
+            found.append(mix(content * np.uint64(PRIME) + mix(place))[enough])
         low, high = high, band_start(high)[1]
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
