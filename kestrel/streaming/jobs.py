@@ -270,7 +270,8 @@ def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
 
 
 def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
-                       trigger: dict | None = None, skip_unchanged: bool = False) -> DataFrame:
+                       trigger: dict | None = None, skip_unchanged: bool = False,
+                       bucket_width: int | None = None) -> DataFrame:
     """Over-capacity alerts from the two topics as one restartable streaming query.
 
     Step 1, keyed by student in Spark's state store: a move becomes a leave
@@ -304,7 +305,7 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
                 "room", F.lit(LONG_MIN).alias("seq"), F.lit(0).alias("phase"),
                 F.col("occupancy").cast("int").alias("delta"), F.lit(True).alias("is_cap"),
                 F.col("capacity").alias("cap"), F.lit(True).alias("pseudo")))
-        states = rooms.room_states(updates, order_width(batch, "seq")).persist()
+        states = rooms.room_states(updates, bucket_width or order_width(batch, "seq")).persist()
         rooms.threshold_alerts(states.where(~F.col("pseudo"))).write.mode("overwrite").parquet(
             f"{out_dir}/alerts/v={batch_id}")
         last = states.groupBy("room").agg(F.max(F.struct("seq", "phase", "occupancy", "capacity")).alias("l"))
