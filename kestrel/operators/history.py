@@ -12,9 +12,8 @@ Computing, 1997) and Golab, Li and Shah, "Analyzing Consistency Properties
 for Fun and Profit" (PODC 2011): a read of a value nobody wrote is junk;
 each write forms a group with the reads of its value, and two groups on a
 key conflict when each one's earliest response precedes the other's latest
-invocation. Conflicting pairs are found with an interval join keyed by
-(key, time bucket): a pair can only conflict when the two groups' spans
-overlap, so no key ever enumerates all of its pairs.
+invocation. Conflicts are counted by running sums over time, so no key ever
+enumerates its pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import Prefix, keyed_prefix, time_bucket
+from kestrel.operators.scan import Prefix, keyed_prefix, seq_bucket, time_bucket
 
 OP_COLUMNS = ["op_id", "client", "thread_id", "op", "key", "value", "invoked_at", "responded_at"]
 
@@ -166,7 +165,7 @@ def _answered_gets(ops: DataFrame) -> DataFrame:
 def junk_reads(ops: DataFrame) -> DataFrame:
     """Answered gets returning a value never written to their key: ``op_id, key, value``."""
     written = _puts(ops).select("key", "value").distinct()
-    gets = _answered_gets(ops).where(F.col("value") != "")
+    gets = _answered_gets(ops).where(~F.col("value").eqNullSafe(""))  # null was never written
     return gets.join(written, ["key", "value"], "left_anti").select("op_id", "key", "value")
 
 
@@ -203,61 +202,88 @@ def stale_reads(ops: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     return by_value.unionByName(initial).distinct()
 
 
-def audit_history(ops: DataFrame, bucket_seconds: int = 5) -> DataFrame:
+def audit_history(ops: DataFrame, bucket_seconds: int = 60, short_ms: int = 50) -> DataFrame:
     """Per key: ``key, n_ops, n_junk_reads, n_violations``.
 
     Unanswered gets are dropped; an unanswered put responds at +infinity;
-    every key starts with '' written at -infinity. A violation is a read
-    that responds before its write is invoked, or an unordered pair of
-    groups with ``a.f < b.s`` and ``b.f < a.s``.
+    every key starts with '' written at -infinity. Each put forms a group with
+    the reads of its value. A violation is a read that responds before its
+    write is invoked, or an unordered pair of groups with ``a.f < b.s`` and
+    ``b.f < a.s``. ``bucket_seconds`` and ``short_ms`` only affect speed.
     """
-    inv_us = F.unix_micros("invoked_at")
-    resp_us = F.unix_micros("responded_at")
     n_ops = ops.groupBy("key").agg(F.count(F.lit(1)).alias("n_ops"))
-    # A put without a value forms a group of its own.
-    puts = _puts(ops).select("key", "value", F.when(F.col("value").isNull(), F.col("op_id")).alias("gid"),
-                             inv_us.alias("inv"), resp_us.alias("resp"))
-    gets = _answered_gets(ops).select("key", "value", inv_us.alias("inv"), resp_us.alias("resp"))
+    puts = _puts(ops).select("key", "value", "op_id", F.unix_micros("invoked_at").alias("inv"),
+                             F.unix_micros("responded_at").alias("resp"))
+    gets = _answered_gets(ops).select("key", "value", F.unix_micros("invoked_at").alias("inv"),
+                                      F.unix_micros("responded_at").alias("resp"))
     written = puts.select("key", "value").distinct()
-    junk = (gets.where(F.col("value") != "").join(written, ["key", "value"], "left_anti")
+    junk = (gets.where(~F.col("value").eqNullSafe(""))
+            .join(written, ["key", "value"], "left_anti")
             .groupBy("key").agg(F.count(F.lit(1)).alias("n_junk_reads")))
-    # Write groups keyed by (key, value); a null response is +infinity.
-    wput = puts.groupBy("key", "value", "gid").agg(
-        F.min("inv").alias("w_inv"),
-        F.min("resp").alias("w_resp"),  # null when unanswered: +infinity
-        F.max("inv").alias("w_s"))
-    wget = gets.join(wput.select("key", "value", "w_inv"), ["key", "value"]).groupBy("key", "value").agg(
-        F.min("resp").alias("g_f"), F.max("inv").alias("g_s"),
-        F.count(F.when(F.col("resp") < F.col("w_inv"), 1)).alias("early"))
-    groups = (wput.join(wget, ["key", "value"], "left").select(
-        "key", "value", "gid",
-        F.least("w_resp", "g_f").alias("f"),  # null only when unanswered with no reads
-        F.greatest("w_s", "g_s").alias("s"),
-        F.coalesce("early", F.lit(0)).alias("early")))
-    early = groups.groupBy("key").agg(F.sum("early").alias("n_early"))
-    # The initial '' group: f = -infinity, s = latest invocation of its reads.
-    init = (gets.where(F.col("value") == "").groupBy("key").agg(F.max("inv").alias("s0")))
-    # A pair with the initial group needs b.f < s0.
-    with_init = (groups.where(F.col("f").isNotNull()).join(init, "key")
-                 .where(F.col("f") < F.col("s0"))
-                 .groupBy("key").agg(F.count(F.lit(1)).alias("n_init_pairs")))
-    # Pairs of finite groups can only conflict when [min(f,s), max(f,s)] overlap.
-    fin = groups.where(F.col("f").isNotNull()).select(
-        "key", F.struct("value", "gid").alias("g"), "f", "s",
-        F.least("f", "s").alias("lo"), F.greatest("f", "s").alias("hi"))
-    width = F.lit(bucket_seconds * 1_000_000)
-    spread = fin.withColumn("bkt", F.explode(F.sequence(F.floor(F.col("lo") / width),
-                                                        F.floor(F.col("hi") / width))))
-    a, b = spread.alias("a"), spread.alias("b")
-    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.bkt") == F.col("b.bkt"))
-                    & (F.col("a.g") < F.col("b.g")))
-             .where(F.col("a.bkt") == F.floor(F.greatest(F.col("a.lo"), F.col("b.lo")) / width))
-             .where((F.col("a.f") < F.col("b.s")) & (F.col("b.f") < F.col("a.s")))
-             .groupBy(F.col("a.key").alias("key")).agg(F.count(F.lit(1)).alias("n_pairs")))
-    out = (n_ops.join(junk, "key", "left").join(early, "key", "left")
-           .join(with_init, "key", "left").join(pairs, "key", "left"))
-    z = F.lit(0)
-    return out.select(
-        "key", "n_ops", F.coalesce("n_junk_reads", z).cast("bigint").alias("n_junk_reads"),
-        (F.coalesce("n_early", z) + F.coalesce("n_init_pairs", z) + F.coalesce("n_pairs", z))
-        .cast("bigint").alias("n_violations"))
+    reads = gets.groupBy("key", "value").agg(F.min("resp").alias("first_resp"), F.max("inv").alias("last_inv"))
+    groups = puts.join(reads, ["key", "value"], "left").select(
+        "key", "value", "op_id", "inv", "first_resp",
+        F.least("resp", "first_resp").alias("f"),  # null only when unanswered with no reads
+        F.greatest("inv", "last_inv").alias("s"))
+    # Few puts have any read that ends before they begin, and only those meet the reads again.
+    early = (groups.where(F.col("first_resp") < F.col("inv")).select("key", "value", F.col("inv").alias("put_inv"))
+             .join(gets, ["key", "value"]).where(F.col("resp") < F.col("put_inv"))
+             .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+    # The initial '' group has f = -infinity, so it conflicts with every group whose f is below its s.
+    init = gets.where(F.col("value") == "").groupBy("key").agg(F.max("inv").alias("s0"))
+    with_init = (groups.join(init, "key").where(F.col("f") < F.col("s0"))
+                 .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+    found = early.unionByName(with_init).unionByName(
+        conflicts(groups.where(F.col("f").isNotNull()), bucket_seconds, short_ms))
+    violations = found.groupBy("key").agg(F.sum("n").alias("n_violations"))
+    out = n_ops.join(junk, "key", "left").join(violations, "key", "left")
+    return out.select("key", "n_ops", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                                        for c in ("n_junk_reads", "n_violations")))
+
+
+def audit_windows(ops: DataFrame, length: str = "10 minutes", every: str = "5 minutes") -> DataFrame:
+    """The audit of each time window by itself, so that a long audit can forget old operations.
+
+    ``window_start, key, n_ops, n_unmatched_reads, n_violations``. A window holds
+    the operations invoked in it. An unmatched read returns a value that no put
+    of the window wrote: it is junk, or was written earlier.
+    """
+    placed = ops.withColumn("window", F.window("invoked_at", length, every)).withColumn(
+        "key", F.struct(F.col("window.start").alias("window_start"), "key")).drop("window")
+    return audit_history(placed).select("key.window_start", "key.key", "n_ops",
+                                        F.col("n_junk_reads").alias("n_unmatched_reads"), "n_violations")
+
+
+def conflicts(groups: DataFrame, bucket_seconds: int, short_ms: int) -> DataFrame:
+    """``key, n``: parts whose sum is the number of pairs with ``a.f < b.s`` and ``b.f < a.s``.
+
+    A group with ``f < s`` is long: it was still read after its first response.
+    Two long groups conflict if their times overlap; a long and a short one if
+    the long one encloses the short one, and two short ones never do. One scan in
+    order of time counts, at each group, the long ones that began or ended before
+    it. That subtracts the long groups that lie within a short one as if they had
+    ended before it, so these are counted again, by a join over slices of time
+    about as wide as a short group.
+    """
+    is_long = F.col("f") < F.col("s")
+    asks_began, ended, began, asks_ended = range(4)  # the order at equal times
+    mark = lambda t, kind: F.struct(F.col(t).alias("t"), F.lit(kind).alias("kind"))
+    marks = groups.select("key", "op_id", F.explode(
+        F.when(is_long, F.array(mark("f", began), mark("s", ended)))
+        .otherwise(F.array(mark("s", asks_began), mark("f", asks_ended)))).alias("m")).select("key", "op_id", "m.*")
+    count = lambda kind: (F.col("kind") == kind).cast("bigint")
+    scanned = keyed_prefix(
+        marks, ["key"], [F.col("t"), F.col("kind"), F.col("op_id")], seq_bucket("t", bucket_seconds * 1_000_000),
+        [Prefix("n_began", "sum", count(began), include_current=False),
+         Prefix("n_ended", "sum", count(ended), include_current=False)])
+    n_began, n_ended = F.coalesce("n_began", F.lit(0)), F.coalesce("n_ended", F.lit(0))
+    counted = scanned.groupBy("key").agg(F.sum(
+        F.when(F.col("kind") == began, n_began - n_ended).when(F.col("kind") == asks_began, n_began)
+        .when(F.col("kind") == asks_ended, -n_ended).otherwise(0)).alias("n"))
+    piece = lambda t: seq_bucket(t, short_ms * 1000)
+    within = (groups.where(~is_long).select("key", F.col("s").alias("low"), F.col("f").alias("high"),
+                                            F.explode(F.sequence(piece("s"), piece("f"))).alias("piece"))
+              .join(groups.where(is_long).select("key", "f", "s", piece("f").alias("piece")), ["key", "piece"])
+              .where((F.col("low") <= F.col("f")) & (F.col("s") <= F.col("high")))
+              .groupBy("key").agg(F.count(F.lit(1)).alias("n")))
+    return counted.unionByName(within)

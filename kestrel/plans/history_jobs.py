@@ -49,6 +49,11 @@ def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.audit_history(_saved_ops(spark, data_dir))
 
 
+def history_audit_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit of each ten-minute window, one every five minutes."""
+    return history.audit_windows(_saved_ops(spark, data_dir))
+
+
 def history_junk_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered reads of values never written to their key."""
     return history.junk_reads(_ops(spark, data_dir))
@@ -127,7 +132,7 @@ FROM ops GROUP BY client, thread_id
 
 HISTORY_JUNK_READS_SQL = "WITH " + _OPS_SQL + """
 SELECT g.op_id, g.key, g.value FROM ops g
-WHERE g.op = 'get' AND g.responded_at IS NOT NULL AND g.value <> ''
+WHERE g.op = 'get' AND g.responded_at IS NOT NULL AND g.value IS DISTINCT FROM ''
   AND NOT EXISTS (SELECT 1 FROM ops p WHERE p.op = 'put' AND p.key = g.key AND p.value = g.value)
 """
 
@@ -143,20 +148,20 @@ WHERE (g.value <> '' AND EXISTS (
 """
 
 HISTORY_AUDIT_SQL = "WITH " + _OPS_SQL + """,
-puts AS (SELECT key, value, CASE WHEN value IS NULL THEN op_id END AS gid, epoch_us(invoked_at) AS inv, epoch_us(responded_at) AS resp FROM ops WHERE op = 'put'),
+puts AS (SELECT key, value, op_id AS gid, epoch_us(invoked_at) AS inv, epoch_us(responded_at) AS resp FROM ops WHERE op = 'put'),
 gets AS (SELECT key, value, epoch_us(invoked_at) AS inv, epoch_us(responded_at) AS resp
          FROM ops WHERE op = 'get' AND responded_at IS NOT NULL),
 nops AS (SELECT key, count(*) AS n FROM ops GROUP BY key),
-junk AS (SELECT key, count(*) AS n FROM gets g WHERE value <> ''
+junk AS (SELECT key, count(*) AS n FROM gets g WHERE value IS DISTINCT FROM ''
          AND NOT EXISTS (SELECT 1 FROM puts p WHERE p.key = g.key AND p.value = g.value) GROUP BY key),
 wput AS (SELECT key, value, gid, min(inv) AS w_inv, coalesce(min(resp), 9000000000000000000) AS w_resp, max(inv) AS w_s
          FROM puts GROUP BY key, value, gid),
-wget AS (SELECT g.key, g.value, min(g.resp) AS g_f, max(g.inv) AS g_s,
+wget AS (SELECT w.gid, min(g.resp) AS g_f, max(g.inv) AS g_s,
                 count(*) FILTER (WHERE g.resp < w.w_inv) AS early
-         FROM gets g JOIN wput w ON g.key = w.key AND g.value = w.value GROUP BY g.key, g.value),
+         FROM gets g JOIN wput w ON g.key = w.key AND g.value = w.value GROUP BY w.gid),
 grp AS (SELECT w.key, w.value, w.gid, least(w.w_resp, coalesce(g.g_f, w.w_resp)) AS f,
                greatest(w.w_s, coalesce(g.g_s, w.w_s)) AS s, coalesce(g.early, 0) AS early
-        FROM wput w LEFT JOIN wget g ON g.key = w.key AND g.value = w.value),
+        FROM wput w LEFT JOIN wget g ON g.gid = w.gid),
 init AS (SELECT key, CAST(NULL AS VARCHAR) AS value, CAST(NULL AS BIGINT) AS gid, -9000000000000000000 AS f, max(inv) AS s, 0 AS early
          FROM gets WHERE value = '' GROUP BY key),
 allg AS (SELECT *, row_number() OVER () AS rid FROM (SELECT * FROM grp UNION ALL SELECT * FROM init)),

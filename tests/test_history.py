@@ -95,20 +95,29 @@ def brute_audit(rows):
 def test_audit_matches_definition_on_random_histories(spark):
     import random
     rnd = random.Random(9)
-    for trial in range(12):
+    for trial in range(16):
         rows, t = [], 0.0
         for i in range(rnd.randint(1, 12)):
             t += rnd.choice([0.5, 1, 2, 7])
             dur = rnd.choice([0.5, 1, 3, 9])
             if rnd.random() < 0.5:
-                rows.append(("put", f"v{i}", t, None if rnd.random() < 0.1 else t + dur))
+                rows.append(("put", f"v{rnd.choice([i, 0])}", t, None if rnd.random() < 0.1 else t + dur))
             else:
                 val = rnd.choice([""] + [r[1] for r in rows if r[0] == "put"] + ["junk"])
                 rows.append(("get", val, t, None if rnd.random() < 0.1 else t + dur))
-        got = history.audit_history(ops(spark, rows), bucket_seconds=rnd.choice([1, 5, 60])).collect()
+        got = history.audit_history(ops(spark, rows), bucket_seconds=rnd.choice([1, 5, 60]),
+                                    short_ms=rnd.choice([50, 4000])).collect()
         assert [(r.n_junk_reads, r.n_violations) for r in got] == [brute_audit(rows)], rows
 
 
+def test_windows_are_audited_alone(spark):
+    minutes = [("put", "x", 60, 61), ("put", "y", 120, 121), ("get", "x", 400, 401), ("get", None, 620, 621)]
+    got = {(r.window_start.minute, r.n_ops, r.n_unmatched_reads, r.n_violations)
+           for r in history.audit_windows(ops(spark, minutes)).collect()}
+    # The window from 5 minutes on no longer knows the puts.
+    assert got == {(55, 2, 0, 0), (0, 3, 0, 1), (5, 2, 2, 0), (10, 1, 1, 0)}
+
+
 def test_key_concurrency(spark):
     o = ops(spark, [("put", "a", 1, 5), ("get", "a", 2, 3), ("get", "a", 3, 4), ("put", "b", 4, None),
                     ("get", "x", 6, 7)])
