@@ -57,6 +57,14 @@ def room_occupancy_stream(spark: SparkSession, data_dir: str, out_dir: str | Non
     return jobs.room_occupancy_stream(moves, out)
 
 
+def student_current_rooms_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each student's current room, kept current as moves stream in, deletes honoured."""
+    out = out_dir or work_dir(spark, "student_current_rooms_stream")
+    moves = table_stream(spark, data_dir, "room_moves", max_files_per_trigger=max_files_per_trigger)
+    return jobs.current_rooms_stream(moves, out)
+
+
 def room_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Over-capacity alerts from both topics as one restartable streaming query."""

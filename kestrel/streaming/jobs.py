@@ -246,6 +246,28 @@ def _updates_stream(moves: DataFrame, capacities: DataFrame | None, skip_unchang
         _member_updates(skip_unchanged, late_rooms), UPDATE_SCHEMA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
 
 
+CURRENT_SCHEMA = T.StructType([T.StructField("student", T.StringType()), T.StructField("room", T.StringType()),
+                               T.StructField("seq", T.LongType())])
+
+
+def current_rooms_stream(moves: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
+    """Each student's current room, kept current over a stream of moves in any order.
+
+    The latest move of each student lives in Spark's checkpointed state store,
+    deletes too, so that an older move that arrives after a delete changes
+    nothing. Each batch writes the students it changed to the result log.
+    """
+    latest = (moves.where(F.col("student").isNotNull()).groupBy("student")
+              .agg(F.max(F.struct("seq", "room")).alias("last")).select("student", "last.room", "last.seq"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        write_log(batch, f"{out_dir}/result", batch_id)
+
+    _run(latest.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint", trigger)
+    rows = _log_or_empty(moves.sparkSession, f"{out_dir}/result", ["student"], CURRENT_SCHEMA)
+    return rows.where(F.col("room").isNotNull()).select("student", "room", "seq")
+
+
 def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Room occupancy kept current, with retractions, over a stream of student moves.
 
@@ -269,6 +291,27 @@ def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
     return read_version(spark, f"{out_dir}/occupancy") or spark.createDataFrame([], OCC_SCHEMA)
 
 
+def _replayed(updates: DataFrame, known: DataFrame | None, bucket_width: int | None) -> DataFrame:
+    """The state of the rooms after each update, on top of what is ``known`` of them.
+
+    The known state of a room enters the replay as one leading update, marked
+    ``pseudo``. Invalid capacity records are skipped.
+    """
+    deltas = updates.where(F.col("topic") == "m").select(
+        "room", "seq", "phase", "delta", F.lit(False).alias("is_cap"),
+        F.lit(None).cast("bigint").alias("cap"), F.lit(False).alias("pseudo"))
+    caps = rooms.parse_capacities(updates.where(F.col("topic") == "c").select("seq", "room", "capacity"))
+    rows = deltas.unionByName(caps.where("valid").select(
+        "room", "seq", F.lit(rooms.PHASE_CAPACITY).alias("phase"), F.lit(None).cast("int").alias("delta"),
+        F.lit(True).alias("is_cap"), "cap", F.lit(False).alias("pseudo")))
+    if known is not None:
+        rows = rows.unionByName(known.select(
+            "room", F.lit(LONG_MIN).alias("seq"), F.lit(0).alias("phase"),
+            F.col("occupancy").cast("int").alias("delta"), F.lit(True).alias("is_cap"),
+            F.col("capacity").alias("cap"), F.lit(True).alias("pseudo")))
+    return rooms.room_states(rows, bucket_width or order_width(updates, "seq"))
+
+
 def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
                        trigger: dict | None = None, skip_unchanged: bool = False,
                        bucket_width: int | None = None) -> DataFrame:
@@ -276,36 +319,35 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
 
     Step 1, keyed by student in Spark's state store: a move becomes a leave
     of the student's previous room and an entry into the new one; capacity
-    records pass through, keyed by room. Step 2, per micro-batch: the
-    batch's room updates are replayed in ``(seq, phase)`` order on top of
-    each room's state from the previous batch (occupancy and capacity, a
-    small table versioned per batch id), which enters the replay as one
-    leading pseudo-update per room, so the replay is exactly the batch
-    job's. Rows at or below a key's last applied seq are repeats and are
-    dropped; micro-batches must arrive in seq order.
+    records pass through, keyed by room. Step 2, per micro-batch: the room
+    updates that both topics have passed are replayed in ``(seq, phase)`` order
+    on top of each room's state from the previous batch (occupancy and capacity,
+    a small table versioned per batch id). Later updates are held back, so
+    one topic may run ahead of the other.
+
+    The result also has the alerts of the updates still held back when the input
+    ends. They are not appended yet: a resumed run decides them anew with what
+    has arrived since. Each topic by itself must arrive in seq order; rows at or
+    below a key's last applied seq are repeats and are dropped.
     """
     spark = moves.sparkSession
     updates_stream = _updates_stream(moves, capacities, skip_unchanged)
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        earlier = lambda name: read_version(spark, f"{out_dir}/state/{name}", before=batch_id)
         batch = batch.persist()
-        prev_rooms = read_version(spark, f"{out_dir}/state/rooms", before=batch_id)
         caps = rooms.parse_capacities(batch.where(F.col("topic") == "c").select("seq", "room", "capacity"))
         caps.where(~F.col("valid")).select("seq", "room", "capacity").write.mode("overwrite").parquet(
             f"{out_dir}/quarantine/v={batch_id}")
-        deltas = batch.where(F.col("topic") == "m").select(
-            "room", "seq", "phase", "delta", F.lit(False).alias("is_cap"),
-            F.lit(None).cast("bigint").alias("cap"), F.lit(False).alias("pseudo"))
-        cap_rows = caps.where("valid").select(
-            "room", "seq", F.lit(rooms.PHASE_CAPACITY).alias("phase"), F.lit(None).cast("int").alias("delta"),
-            F.lit(True).alias("is_cap"), "cap", F.lit(False).alias("pseudo"))
-        updates = deltas.unionByName(cap_rows)
-        if prev_rooms is not None:
-            updates = updates.unionByName(prev_rooms.select(
-                "room", F.lit(LONG_MIN).alias("seq"), F.lit(0).alias("phase"),
-                F.col("occupancy").cast("int").alias("delta"), F.lit(True).alias("is_cap"),
-                F.col("capacity").alias("cap"), F.lit(True).alias("pseudo")))
-        states = rooms.room_states(updates, bucket_width or order_width(batch, "seq")).persist()
+        reached, held = batch.groupBy("topic").agg(F.max("seq").alias("seq")), earlier("held")
+        if held is not None:
+            reached = reached.unionByName(earlier("reached")).groupBy("topic").agg(F.max("seq").alias("seq"))
+        write_version(reached, f"{out_dir}/state/reached", batch_id)
+        tops = [row.seq for row in reached.collect()]  # one row for each topic
+        passed = F.col("seq") <= (min(tops) if len(tops) == 2 else LONG_MIN)
+        waiting = batch if held is None else held.unionByName(batch)
+        write_version(waiting.where(~passed), f"{out_dir}/state/held", batch_id)
+        states = _replayed(waiting.where(passed), earlier("rooms"), bucket_width).persist()
         rooms.threshold_alerts(states.where(~F.col("pseudo"))).write.mode("overwrite").parquet(
             f"{out_dir}/alerts/v={batch_id}")
         last = states.groupBy("room").agg(F.max(F.struct("seq", "phase", "occupancy", "capacity")).alias("l"))
@@ -316,9 +358,12 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
         batch.unpersist()
 
     _run(updates_stream.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint", trigger)
-    if not committed_versions(spark, f"{out_dir}/alerts"):
+    known = read_version(spark, f"{out_dir}/state/rooms")
+    if known is None:
         return spark.createDataFrame([], ALERT_SCHEMA)
-    return spark.read.parquet(f"{out_dir}/alerts").select("room", "seq", "phase", "alert")
+    rest = _replayed(read_version(spark, f"{out_dir}/state/held"), known, bucket_width)
+    return (spark.read.parquet(f"{out_dir}/alerts").select("room", "seq", "phase", "alert")
+            .unionByName(rooms.threshold_alerts(rest.where(~F.col("pseudo")))))
 
 
 capacity_monitor = room_alerts_stream

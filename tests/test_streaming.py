@@ -5,7 +5,6 @@ import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
 from kestrel.operators import changelog, graph, ratings, rooms
 from kestrel.sources.streams import folder_stream
@@ -103,7 +102,6 @@ def test_occupancy_stream(spark, data_root):
     got = jobs.room_occupancy_stream(folder_stream(spark, f"{tmp}/moves", ms, 1), f"{tmp}/occ")
     expect = rooms.group_occupancy(spark.read.parquet(os.path.join(src, "room_moves.parquet")))
     assert rows(got) == rows(expect)
-    assert F is not None
 
 
 def test_alert_stream_skip_unchanged(spark, data_root):
@@ -129,6 +127,22 @@ def test_alert_stream_skip_unchanged(spark, data_root):
     assert rows(got) == rows(expect)
 
 
+def test_alert_stream_when_one_topic_lags(spark, data_root):
+    src = os.path.join(data_root, "sf0.001")
+    tables = {name: pq.read_table(os.path.join(src, f"{name}.parquet")) for name in ("room_moves", "room_capacities")}
+    whole = {name: spark.read.parquet(os.path.join(src, f"{name}.parquet")) for name in tables}
+    expect = rows(rooms.capacity_alerts(*whole.values()))
+    # One file of each topic is a batch, so the topic in more files is behind the other.
+    for moves_in, caps_in in ((2, 4), (4, 1)):
+        tmp = tempfile.mkdtemp(prefix="kestrel-stream-")
+        for (name, table), parts in zip(tables.items(), (moves_in, caps_in)):
+            split_to_folder(table, "seq", parts, f"{tmp}/{name}")
+        run = lambda: rows(jobs.room_alerts_stream(
+            *(folder_stream(spark, f"{tmp}/{name}", whole[name].schema, 1) for name in tables), f"{tmp}/out"))
+        assert run() == expect
+        assert run() == expect
+
+
 def test_audit_stream_matches_batch(spark, data_root):
     from kestrel.operators import history
     src = os.path.join(data_root, "sf0.001")
