@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.operators.scan import Prefix, keyed_prefix, time_bucket
+from kestrel.operators.scan import Prefix, keyed_prefix, order_width, seq_bucket, time_bucket
 
 VERSION = ["epoch", "seq", "received_at", "value"]
 
@@ -74,9 +74,9 @@ def backfill_missing(current: DataFrame, bulk: DataFrame, pos_col: str = "pos")
     return current.select("key", "value", "epoch", "seq").unionByName(new)
 
 
-def dedupe_changes(changes: DataFrame) -> DataFrame:
-    """Drop repeated deliveries: rows with equal ``change_id`` are identical copies."""
-    return changes.distinct()
+def dedupe_changes(changes: DataFrame, *columns: str) -> DataFrame:
+    """These columns of each change; rows with equal ``change_id`` are copies of one change."""
+    return changes.select("change_id", *columns).distinct()
 
 
 def ignored_changes(snapshot: DataFrame, changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -87,7 +87,7 @@ def ignored_changes(snapshot: DataFrame, changes: DataFrame, bucket_seconds: int
     running maximum over earlier arrivals is a bucketed prefix scan, so a hot
     key is scanned in parallel slices of arrival time.
     """
-    ch = dedupe_changes(changes).select("change_id", "key", "epoch", "seq", "received_at")
+    ch = dedupe_changes(changes, "key", "epoch", "seq", "received_at")
     # Changes received at the same instant do not see each other, so each
     # instant is folded to one row before the strictly-earlier scan.
     per_instant = ch.groupBy("key", "received_at").agg(
@@ -114,7 +114,7 @@ def delivery_report(changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     the epoch received strictly earlier. An epoch holds a large share of all
     rows, so the running maximum is a bucketed scan by arrival time.
     """
-    ch = dedupe_changes(changes).select("change_id", "key", "epoch", "seq", "received_at")
+    ch = dedupe_changes(changes, "key", "epoch", "seq", "received_at")
     per_instant = ch.groupBy("epoch", "received_at").agg(F.max("seq").alias("top"))
     scanned = keyed_prefix(
         per_instant, ["epoch"], [F.col("received_at")], time_bucket("received_at", bucket_seconds),
@@ -131,10 +131,25 @@ def delivery_report(changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
         F.coalesce("n_out_of_order", F.lit(0)).alias("n_out_of_order"), "first_received", "last_received"))
 
 
+def sequence_gaps(changes: DataFrame) -> DataFrame:
+    """Writes that never arrived: ``epoch, first_seq, last_seq, n_missing``.
+
+    Each epoch numbers its writes from 1 on; a row is a run of missing numbers
+    below the highest one received. The number received before each is found by
+    a bucketed scan, as an epoch holds a large share of all rows.
+    """
+    seen = changes.where((F.col("seq") > 0) & F.col("epoch").isNotNull()).select("epoch", "seq").distinct()
+    scanned = keyed_prefix(seen, ["epoch"], [F.col("seq")], seq_bucket("seq", order_width(seen, "seq")),
+                           [Prefix("before", "max", F.col("seq"), include_current=False)])
+    first, last = F.coalesce("before", F.lit(0)) + 1, F.col("seq") - 1
+    return scanned.where(last >= first).select(
+        "epoch", first.alias("first_seq"), last.alias("last_seq"), (last - first + 1).alias("n_missing"))
+
+
 def hot_keys(changes: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` keys with the most changes: ``rank, key, n_changes``."""
     from pyspark.sql import Window
-    counts = dedupe_changes(changes).groupBy("key").agg(F.count(F.lit(1)).alias("n_changes"))
+    counts = dedupe_changes(changes, "key").groupBy("key").agg(F.count(F.lit(1)).alias("n_changes"))
     order = [F.col("n_changes").desc(), F.col("key").asc()]
     top = counts.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from kestrel.functions.text import is_integer_text, parse_int, split_all, split_tokens
 
 
-def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Lines ``line_id, line`` to the wide form ``line_id, title, cells``.
+def parse_rating_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Lines ``line_id, line`` to the wide form ``line_id, title, cells``, with the columns to keep.
 
     An empty line is the title '' with no cells. Trailing empty cells are
     kept, because they still hold user positions.
@@ -30,7 +30,7 @@ def parse_rating_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select(
         "line_id",
         F.get(fields, 0).alias("title"),
-        F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("cells"))
+        F.slice(fields, 2, F.greatest(F.size(fields) - 1, F.lit(0))).alias("cells"), *keep)
 
 
 def _valid_ratings(cells) -> "F.Column":
@@ -216,3 +216,26 @@ def duplicate_titles(wide_with_line: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_lines"),
                  F.count_distinct("line").alias("n_distinct"))
             .where(F.col("n_lines") > 1))
+
+
+def merged_lines(wide: DataFrame) -> DataFrame:
+    """One clean line per title: ``title, line``.
+
+    A user's rating of a title is the one on the title's last line (by
+    ``line_id``) that rates it for that user. Every line has as many cells as the
+    longest input line; ratings are plain integers, and all other cells are empty.
+    """
+    width = wide.agg(F.coalesce(F.max(F.size("cells")), F.lit(0)).alias("n")).head().n
+    cells = wide.select("line_id", "title", F.posexplode("cells").alias("pos", "cell"))
+    digits = F.regexp_replace(F.trim("cell"), r"\A[+-]?0*(?=[0-9])", "")
+    number = F.when(F.trim("cell").startswith("-") & (digits != "0"), F.concat(F.lit("-"), digits)).otherwise(digits)
+    rated = (cells.where(is_integer_text("cell")).groupBy("title", "pos")
+             .agg(F.max_by(number, "line_id").alias("rating")))
+    by_title = rated.groupBy("title").agg(F.array_sort(F.collect_list(F.struct("pos", "rating"))).alias("r"))
+    commas = lambda n: F.repeat(F.lit(","), n)
+    # Each rating stands after as many commas as there are users since the rating before it.
+    text = F.array_join(F.transform("r", lambda r, i: F.concat(
+        commas(r["pos"] - F.coalesce(F.get("r", i - 1)["pos"], F.lit(-1))), r["rating"])), "")
+    rest = commas(F.lit(width - 1) - F.coalesce(F.element_at("r", -1)["pos"], F.lit(-1)))
+    return (wide.select("title").distinct().join(by_title, "title", "left")
+            .select("title", F.concat("title", F.coalesce(text, F.lit("")), rest).alias("line")))

@@ -197,3 +197,16 @@ SELECT b.epoch, CAST(dl.n AS BIGINT) AS n_deliveries, CAST(b.n AS BIGINT) AS n_c
        CAST(coalesce(late.n, 0) AS BIGINT) AS n_out_of_order, b.f AS first_received, b.l AS last_received
 FROM base b JOIN dl USING (epoch) LEFT JOIN late USING (epoch)
 """
+
+
+def kv_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of sequence numbers that are missing from each primary's change log."""
+    return changelog.sequence_gaps(_changes(spark, data_dir))
+
+
+KV_SEQUENCE_GAPS_SQL = """
+WITH seen AS (SELECT DISTINCT epoch, seq FROM kv_changes WHERE seq > 0 AND epoch IS NOT NULL),
+     pairs AS (SELECT epoch, seq, coalesce(lag(seq) OVER (PARTITION BY epoch ORDER BY seq), 0) AS before FROM seen)
+SELECT epoch, before + 1 AS first_seq, seq - 1 AS last_seq, seq - before - 1 AS n_missing
+FROM pairs WHERE seq > before + 1
+"""

@@ -267,9 +267,7 @@ SELECT line_id, user_idx, cell FROM rated WHERE cell <> '' AND rating IS NULL
 
 def duplicate_title_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles on more than one line, with line and distinct-text counts."""
-    lines = _lines(spark, data_dir)
-    wide = ratings.parse_rating_lines(lines).join(lines.select("line_id", "line"), "line_id")
-    return ratings.duplicate_titles(wide)
+    return ratings.duplicate_titles(ratings.parse_rating_lines(_lines(spark, data_dir), keep=("line",)))
 
 
 DUPLICATE_TITLE_LINES_SQL = _CELLS_SQL + """
@@ -278,6 +276,19 @@ FROM wide GROUP BY title HAVING count(*) > 1
 """
 
 
+def merge_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All rating files merged into one matrix with a single line per title.
+
+    The matrix is written as text lines, and invalid cells to a quarantine folder.
+    """
+    out = out_dir or work_dir(spark, "merge_rating_files")
+    wide = _wide(spark, data_dir)
+    save_table(ratings.malformed_cells(wide), f"{out}/quarantine")
+    merged = save_table(ratings.merged_lines(wide), f"{out}/merged")
+    write_delimited(merged.select("line"), f"{out}/matrix")
+    return merged
+
+
 def approx_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter tokens with their counts."""
     return ratings.heavy_tokens(_lines(spark, data_dir))

@@ -1,6 +1,5 @@
 import random
 
-from pyspark.sql import functions as F
 
 from kestrel.operators import graph
 from tests.conftest import lines_df
@@ -93,4 +92,3 @@ def test_canonical_labels(spark):
     df = spark.createDataFrame([(5, "x"), (3, "x"), (9, "y")], "vertex bigint, label string")
     got = {r.vertex: r.component for r in graph.canonical_labels(df, label="label").collect()}
     assert got == {5: 3, 3: 3, 9: 9}
-    assert F is not None

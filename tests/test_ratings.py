@@ -1,7 +1,6 @@
 import itertools
 import random
 
-from pyspark.sql import functions as F
 
 from kestrel.operators import pairs, ratings
 from kestrel.sources.sinks import delimited_lines
@@ -139,7 +138,6 @@ def test_top_pairs_rank(spark):
                                "title_a string, title_b string, n_agree bigint")
     got = [tuple(r) for r in pairs.top_pairs(df, 2).collect()]
     assert got == [(1, "b", "c", 5), (2, "a", "b", 3)]
-    assert F is not None
 
 
 def test_baseline_prediction_beats_global_mean_on_held_out(spark):
@@ -198,3 +196,12 @@ def test_laws_on_random_matrices(spark):
     merged = sorted((r.title, r.max_rating, list(r.users)) for r in ratings.top_raters(w).collect())
     per_line = sorted((r.title, r.max_rating, list(r.users)) for r in ratings.top_raters_per_row(w).collect())
     assert merged == per_line
+
+
+def test_merged_lines(spark):
+    lines = lines_df(spark, ["a,1,,05,x", "b", "a,,-0,+7", "", "a,2", "b,,,,-03, 4 "])
+    merged = ratings.merged_lines(ratings.parse_rating_lines(lines))
+    want = {"a": "a,2,0,7,,", "b": "b,,,,-3,4", "": ",,,,,"}
+    assert {r.title: r.line for r in merged.collect()} == want
+    again = ratings.merged_lines(ratings.parse_rating_lines(lines_df(spark, sorted(want.values()))))
+    assert {r.title: r.line for r in again.collect()} == want
