@@ -1,6 +1,5 @@
 import random
 
-
 from kestrel.operators import graph
 from tests.conftest import lines_df
 

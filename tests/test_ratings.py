@@ -1,7 +1,6 @@
 import itertools
 import random
 
-
 from kestrel.operators import pairs, ratings
 from kestrel.sources.sinks import delimited_lines
 from tests.conftest import lines_df
