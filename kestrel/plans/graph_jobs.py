@@ -1,4 +1,4 @@
-"""Graph jobs over the ``edge_lines`` table (line_id, line)."""
+"""Graph jobs over ``edge_lines``: a table (line_id, line) or a folder of text files."""
 
 from __future__ import annotations
 
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from kestrel.operators import graph
 from kestrel.session import work_dir
 from kestrel.sources.sinks import save_table, write_delimited
-from kestrel.sources.tables import read_table
+from kestrel.sources.text import read_line_table
 
 
 def _parsed(spark, data_dir):
-    return graph.parse_edge_lines(read_table(spark, data_dir, "edge_lines", ["line_id", "line"]))
+    return graph.parse_edge_lines(read_line_table(spark, data_dir, "edge_lines"))
 
 
 def _components(spark, data_dir):

@@ -1,4 +1,4 @@
-"""Rating-matrix jobs over the ``rating_lines`` table (line_id, file_name, line)."""
+"""Rating-matrix jobs over ``rating_lines``: a table (line_id, line) or a folder of text files."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from kestrel.operators import pairs, predict, ratings
 from kestrel.operators.compare import diff_results
 from kestrel.session import work_dir
 from kestrel.sources.sinks import save_table, write_delimited
-from kestrel.sources.tables import read_table
+from kestrel.sources.text import read_line_table
 
 # DuckDB views of the wide and long forms, shared by the SQL statements below.
 _CELLS_SQL = """
@@ -30,7 +30,7 @@ rated AS (
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_lines", ["line_id", "line"])
+    return read_line_table(spark, data_dir, "rating_lines")
 
 
 def _wide(spark: SparkSession, data_dir: str) -> DataFrame:

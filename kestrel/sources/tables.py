@@ -17,3 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str,
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(path)

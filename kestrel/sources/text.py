@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kestrel.sources.tables import has_table, read_table
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file or folder as ``line_id, file_name, line``.
@@ -23,6 +25,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("line")))
 
 
+def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``line_id, line`` of a table of lines.
+
+    This is ``<name>.parquet`` or, where there is none, the text files in the
+    folder ``<name>``.
+    """
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name, ["line_id", "line"])
+    return read_lines(spark, f"{data_dir.rstrip('/')}/{name}").select("line_id", "line")
+
+
 def read_rating_matrix(spark: SparkSession, path: str) -> DataFrame:
     """Rating-matrix text files as ``line_id, title, cells``."""
     from kestrel.operators.ratings import parse_rating_lines

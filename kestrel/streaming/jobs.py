@@ -13,6 +13,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from kestrel.functions.text import split_tokens
 from kestrel.operators import changelog, graph, history, ratings, rooms
 from kestrel.operators.scan import order_width
+from kestrel.sources.streams import changelog_records
 from kestrel.streaming.versions import (committed_versions, latest_rows, read_version, write_log,
                                         write_version)
 
@@ -366,7 +367,18 @@ def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
             .unionByName(rooms.threshold_alerts(rest.where(~F.col("pseudo")))))
 
 
-capacity_monitor = room_alerts_stream
+def capacity_monitor(moves: DataFrame, capacities: DataFrame, out_dir: str,
+                     trigger: dict | None = None, skip_unchanged: bool = False) -> DataFrame:
+    """``room_alerts_stream`` on two topics of Kafka records.
+
+    A move has the student as its key and the room as its value; a capacity
+    record has the room and its capacity. A null value is a delete.
+    """
+    m, c = changelog_records(moves), changelog_records(capacities)
+    return room_alerts_stream(
+        m.select(F.col("key").alias("student"), F.col("value").alias("room"), "seq"),
+        c.select(F.col("key").alias("room"), F.col("value").alias("capacity"), "seq"),
+        out_dir, trigger, skip_unchanged)
 
 
 ENTRY_SCHEMA = T.StructType([T.StructField("room", T.StringType()),

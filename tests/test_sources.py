@@ -55,3 +55,15 @@ def test_count_report_writes_one_line(spark, data_root, out_dir):
     assert lines == [str(n)]
     parts = [f for f in os.listdir(os.path.join(out_dir, "lines")) if f.startswith("part-")]
     assert len(parts) == 1
+
+
+def test_jobs_read_text_folders(spark, data_root, tmp_path):
+    from kestrel.plans import graph_jobs, ratings_jobs
+    tables = os.path.join(data_root, "sf0.001")
+    for name in ("rating_lines", "edge_lines"):
+        table = spark.read.parquet(os.path.join(tables, f"{name}.parquet"))
+        table.select("line").repartition(3).write.text(f"{tmp_path}/{name}")
+    for job in (ratings_jobs.top_raters_report, ratings_jobs.ratings_per_user_report, graph_jobs.edge_list_components):
+        expected, got = job(spark, tables), job(spark, str(tmp_path))
+        assert expected.count() > 0
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty(), job.__name__

@@ -1,13 +1,15 @@
 """Streams equal their batch form across micro-batch splits and restarts."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from kestrel.operators import changelog, graph, ratings, rooms
-from kestrel.sources.streams import folder_stream
+from kestrel.sources.streams import changelog_records, folder_stream
 from kestrel.streaming import jobs
 
 
@@ -143,6 +145,28 @@ def test_alert_stream_when_one_topic_lags(spark, data_root):
         assert run() == expect
 
 
+def test_alerts_from_topic_records(spark, tmp_path):
+    """Made-up records with the columns of a Kafka source, read from files."""
+    schema = "key binary, value binary, timestamp timestamp, offset bigint"
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    record = lambda second, key, value: (
+        key.encode(), value if value is None else value.encode(), start + dt.timedelta(seconds=second), second)
+    topics = {
+        "moves": [record(1, "ann", "A"), record(3, "bob", "A"), record(5, "cy", "A"), record(7, "bob", None)],
+        "capacities": [record(0, "A", "1"), record(4, "A", "5O"), record(6, "A", "2"), record(8, "B", "1")]}
+    tables = {name: spark.createDataFrame(rows_, schema) for name, rows_ in topics.items()}
+    for name, table in tables.items():
+        table.write.parquet(f"{tmp_path}/{name}")
+    moves, caps = (changelog_records(table) for table in tables.values())
+    expect = rooms.capacity_alerts(
+        moves.select(F.col("key").alias("student"), F.col("value").alias("room"), "seq"),
+        caps.select(F.col("key").alias("room"), F.col("value").alias("capacity"), "seq"))
+    got = jobs.capacity_monitor(*(folder_stream(spark, f"{tmp_path}/{name}", table.schema)
+                                  for name, table in tables.items()), f"{tmp_path}/out")
+    assert [r.alert for r in got.orderBy("seq", "phase").collect()] == ["2", "3", "3", "OK"]
+    assert rows(got) == rows(expect.select(*got.columns))
+
+
 def test_audit_stream_matches_batch(spark, data_root):
     from kestrel.operators import history
     src = os.path.join(data_root, "sf0.001")
