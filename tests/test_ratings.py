@@ -98,12 +98,13 @@ def test_pair_agreement_blocks_match_brute_force(spark):
         cells = [rnd.choice(["", "", "1", "2", "05", "5", " 4"]) for _ in range(rnd.randint(0, 9))]
         lines.append(",".join([t] + cells))
     expect = brute_pairs(lines)
-    for block, chunk in ((4, 3), (7, 4096), (1000, 5)):
-        got = {(r.title_a, r.title_b): r.n_agree
-               for r in pairs.pair_agreement(wide(spark, lines), block_titles=block, key_chunk=chunk).collect()}
-        assert got == expect
+    for block, chunk, users in ((4, 3, 4), (7, 4096, 20_000), (1000, 5, 2)):
+        found = pairs.pair_agreement(wide(spark, lines), block_titles=block, key_chunk=chunk,
+                                     range_users=users).collect()
+        assert len(found) == len(expect)
+        assert {(r.title_a, r.title_b): r.n_agree for r in found} == expect
     nz = {(r.title_a, r.title_b): r.n_agree
-          for r in pairs.pair_agreement(wide(spark, lines), False, block_titles=5).collect()}
+          for r in pairs.pair_agreement(wide(spark, lines), False, block_titles=5, range_users=3).collect()}
     assert nz == {k: v for k, v in expect.items() if v > 0}
 
 
