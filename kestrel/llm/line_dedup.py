@@ -4,14 +4,13 @@ A run is deleted if it has at least ``least_words`` words and the same lines
 stand, in the same order, in an earlier document or earlier in the same one.
 Short lines that many documents share, such as a closing formula, stay.
 
-Winnowing finds the runs without comparing documents. A seed is a line, or as
-few lines in a row as have ``seed_words`` words. Of the seeds within each
-stretch of ``least_words`` words, the one with the smallest hash is kept; it
-depends on that stretch alone, so every run long enough has a kept seed in
-all its places. A seed leads to the place where it first occurs, and the lines
-that agree on either side of the two places form the run.
-
-Only hashes of lines are shuffled until the end. A seed that a third of all
+Windows find the runs without comparing documents. For each line, one window is
+the fewest lines from it on that have ``least_words`` words, and one the fewest
+that end with it. Every line of a run long enough lies in such a window within
+the run, and which lines form a window depends on them alone. So the lines to
+delete are exactly those of the windows that also stand at an earlier place.
+
+Only hashes of windows are shuffled until the end. A window that a third of all
 documents hold is one key, but its first place is a minimum that Spark
 aggregates before the shuffle, and the join that follows splits such keys.
 
@@ -23,7 +22,7 @@ are never deleted and never end a run. Other columns pass unchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.session import materialize
 
@@ -40,77 +39,62 @@ def outline(text: Column) -> Column:
     return F.filter(F.coalesce(lines, F.array()), lambda line: line["words"] > 0)
 
 
-def run_from(lines: Column, start: Column, words: int) -> Column:
-    """``words, size, hash`` of the shortest run from a line on that has so many words, or of the rest."""
-    begin = F.struct(F.lit(0).alias("words"), F.lit(0).alias("size"), F.lit(0).cast("long").alias("hash"))
+def shortest_run(words: Column, start: Column, least_words: int) -> Column:
+    """``size, words`` of the fewest elements from ``start`` on that have so many words, or of the rest."""
+    begin = F.struct(F.lit(0).alias("size"), F.lit(0).alias("words"))
     return F.aggregate(
-        F.slice(lines, start + 1, F.lit(words)), begin,
-        lambda run, line: F.when(run["words"] >= words, run).otherwise(F.struct(
-            (run["words"] + line["words"]).alias("words"), (run["size"] + 1).alias("size"),
-            F.xxhash64(run["hash"], line["hash"]).alias("hash"))))
+        F.slice(words, start + 1, F.lit(least_words)), begin,
+        lambda run, n: F.when(run["words"] >= least_words, run).otherwise(F.struct(
+            (run["size"] + 1).alias("size"), (run["words"] + n).alias("words"))))
 
 
-def kept_seeds(least_words: int) -> Column:
-    """Places in ``lines`` of the smallest seed of each stretch; reads ``lines`` and ``seeds``."""
+def windows(least_words: int) -> Column:
+    """``hash`` and ``lines`` (places among all lines) of each window; reads ``lines``, ``words`` and ``reversed``."""
 
-    def smallest(start: Column) -> Column:
-        end = start + run_from(F.col("lines"), start, least_words)["size"]
-        within = F.transform(F.slice("seeds", start + 1, end - start), lambda s, i: F.when(
-            start + i + s["size"] <= end, F.struct(s["hash"].alias("hash"), (start + i).alias("n"))))
-        return F.array_min(F.array_compact(within))["n"]
+    def window(start: Column, size: Column) -> Column:
+        part = F.slice("lines", start + 1, size)
+        return F.struct(F.xxhash64(part["hash"]).alias("hash"), part["at"].alias("lines"))
 
-    complete = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda start: run_from(
-        F.col("lines"), start, least_words)["words"] >= least_words)
-    return F.when(F.size("lines") == 0, F.array().cast("array<int>")).otherwise(
-        F.array_distinct(F.transform(complete, smallest)))
+    onward = F.transform(
+        F.filter(F.transform("words", lambda n, i: F.struct(
+            i.alias("start"), shortest_run(F.col("words"), i, least_words).alias("run"))),
+            lambda w: w["run"]["words"] >= least_words),
+        lambda w: window(w["start"], w["run"]["size"]))
+    # A window that is too short without its last line is among those above.
+    back = F.transform(
+        F.filter(F.transform("reversed", lambda n, i: F.struct(
+            i.alias("end"), n.alias("last"), shortest_run(F.col("reversed"), i, least_words).alias("run"))),
+            lambda w: w["run"]["words"] - w["last"] >= least_words),
+        lambda w: window(F.size("lines") - w["end"] - w["run"]["size"], w["run"]["size"]))
+    return F.concat(onward, back)
 
 
-def repeated_lines(docs: DataFrame, least_words: int = 50, seed_words: int = 25) -> DataFrame:
+def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     """``doc, gone``: for documents with repeated runs, the places of those lines.
 
     ``docs`` has ``doc``, which identifies and orders the documents, and ``text``.
     """
-    seeds = F.transform("lines", lambda line, n: run_from(F.col("lines"), n, seed_words))
-    outlines, _ = materialize(
-        docs.select("doc", outline(F.col("text")).alias("lines")).withColumn("seeds", seeds)
-        .select("doc", "lines", F.transform(kept_seeds(least_words), lambda n: F.struct(
-            n.alias("n"), F.col("seeds")[n]["hash"].alias("hash"),
-            # A seed may stand in several earlier places; with the line before or after it,
-            # it also finds the first of those that agree there.
-            F.when(n > 0, F.col("lines")[n - 1]["hash"]).alias("before"),
-            F.get("lines", n + F.col("seeds")[n]["size"])["hash"].alias("after"))).alias("seeds")),
-        "line-outlines")
-    seeds = (outlines.select("doc", F.explode("seeds").alias("s")).select(
-        "doc", "s.n", F.explode(F.array(
-            F.col("s.hash"), F.xxhash64("s.hash", "s.before", F.lit("before")),
-            F.xxhash64("s.hash", "s.after", F.lit("after")))).alias("seed")))
-    first = (seeds.groupBy("seed").agg(F.min(F.struct("doc", "n")).alias("first"), F.count("*").alias("places"))
+    outlines = (docs.select("doc", outline(F.col("text")).alias("lines"))
+                .withColumn("words", F.col("lines")["words"]).withColumn("reversed", F.reverse("words")))
+    found, _ = materialize(outlines.select("doc", windows(least_words).alias("windows")), "line-windows")
+    places = (found.select("doc", F.explode("windows").alias("w")).select("doc", "w.*")
+              .withColumn("place", F.struct("doc", F.col("lines")[0].alias("at"))))
+    first = (places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("places"))
              .where("places > 1").drop("places"))
-    pairs = (seeds.join(first, "seed").where(F.struct("doc", "n") != F.col("first"))
-             .select("doc", F.col("first.doc").alias("other"), (F.col("n") - F.col("first.n")).alias("shift"))
-             .distinct())
-
-    lines = outlines.select("doc", F.posexplode("lines").alias("n", "line")).select("doc", "n", "line.*")
-    earlier = lines.select(F.col("doc").alias("other"), F.col("n").alias("other_n"), "hash")
-    same = (pairs.join(lines, "doc").withColumn("other_n", F.col("n") - F.col("shift"))
-            .join(earlier, ["other", "other_n", "hash"], "left_semi").distinct())
-    pair = Window.partitionBy("doc", "other", "shift")
-    run = Window.partitionBy("doc", "other", "shift", "run")
-    return (same.withColumn("run", F.col("n") - F.row_number().over(pair.orderBy("n")))
-            .withColumn("run_words", F.sum("words").over(run)).where(F.col("run_words") >= least_words)
+    return (places.join(first, "hash").where(F.col("place") != F.col("first"))
+            .select("doc", F.explode("lines").alias("at"))
             .groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("gone")))
 
 
 def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
-                          removed: str | None = None, least_words: int = 50,
-                          seed_words: int = 25) -> DataFrame:
+                          removed: str | None = None, least_words: int = 50) -> DataFrame:
     """The documents without the lines of repeated runs.
 
     ``removed`` names a column to add with the number of deleted lines; an
     input column of that name is replaced.
     """
     doc = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("digest"))
-    gone = repeated_lines(docs.select(doc.alias("doc"), F.col(text).alias("text")), least_words, seed_words)
+    gone = repeated_lines(docs.select(doc.alias("doc"), F.col(text).alias("text")), least_words)
     joined = docs.withColumn("_doc", doc).join(gone.select(F.col("doc").alias("_doc"), F.col("gone").alias("_gone")), "_doc", "left")
     # Keep what lies between one deleted line and the next.
     lines = split_lines(F.col(text))
