@@ -33,7 +33,10 @@ KNOWN = (
     ("hex", r"[0-9a-f]{16,}+", 0, 16),
 )
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}+"
+#: At least 20 characters. ``=`` is part of a string only as padding at its end, so the value in
+#: ``name=value`` is a candidate of its own.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{20,}+(?:=++(?![A-Za-z0-9+/_-]))?+"
+             r"|[A-Za-z0-9+/_-]{18}(?:[A-Za-z0-9+/_-]=|==)=*+(?![A-Za-z0-9+/_-]))")
 
 #: Encodings by the characters of a string; the first that fits is inferred.
 ENCODINGS = (
