@@ -3,8 +3,8 @@
 Repetitive text compresses far better than prose and random data far worse,
 so a document is kept only if its zstandard ratio (bytes before by bytes
 after) lies within a band. Short texts hardly compress at all; therefore each
-range of lengths has a band of its own. Long texts are also judged by chunks
-of a fixed size, which finds a repetitive half that the rest would hide.
+range of lengths has a band of its own. Texts longer than a chunk of a fixed
+size are also judged by chunks, which finds a bad half that the rest would hide.
 
 Defined results for odd rows: a null text counts as empty, and an empty text
 has no words and is not kept. Repeated rows are judged one by one. An input
@@ -34,9 +34,10 @@ class CompressionBands:
     """Limits of the compression ratio by length.
 
     ``bands`` lists (bytes from which the band holds, lowest ratio, highest
-    ratio), in ascending order. Each whole chunk of ``chunk_bytes`` must lie
-    within the band of that length; a text fails if more than
-    ``max_bad_chunks`` of its chunks do not.
+    ratio), in ascending order. Each chunk of ``chunk_bytes`` must lie within
+    the band of that length; a text fails if more than ``max_bad_chunks`` of
+    its chunks do not. The last chunk ends with the text and may overlap the
+    one before.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -93,7 +94,7 @@ def judge(text: bytes | None, rules: CompressionBands, compressor) -> tuple:
 
     ratio = len(text) / len(compressor.compress(text)) if text else 0.0
     size = rules.chunk_bytes
-    starts = range(0, len(text) - size + 1, size) if len(text) >= 2 * size else ()
+    starts = [*range(0, len(text) - size, size), len(text) - size] if len(text) > size else ()
     bad = sum(not rules.allows(size, size / len(compressor.compress(text[i:i + size])))
               for i in starts) / max(len(starts), 1)
     kept = not failed and rules.allows(len(text), ratio) and bad <= rules.max_bad_chunks
