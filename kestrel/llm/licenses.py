@@ -4,7 +4,8 @@ A template is the wording of a license notice. Plain words are mandatory and
 must match exactly; ``<<beginOptional>> ... <<endOptional>>`` encloses wording
 that may be absent; ``<<var;words=A-B>>`` stands for A to B words of any kind,
 such as a holder's name. All templates run as one automaton from every word
-that can begin one, so a text is read once whatever their number.
+that can begin one, so a text is read once whatever their number. Of the notices
+that begin at the same word, only the longest counts.
 
 Words are runs of ASCII letters and digits and of all characters beyond
 ASCII; A-Z count as lower case. A null text counts as empty: it has no words,
@@ -30,7 +31,69 @@ MENTIONS = (
     ("gpl", "general public license"),
 )
 
-#: Notices: (label, template).
+#: With straight quotes, which are no part of a word, or with curly ones, which are.
+AS_IS = "<<beginOptional>>as is<<endOptional>><<beginOptional>>“as is”<<endOptional>>"
+
+MIT_OPENING = (
+    "permission is hereby granted free of charge to any person obtaining a copy of"
+    " this <<var;words=1-4>> and associated documentation files the <<var;words=1-4>> to deal in"
+    " the <<var;words=1-4>> without restriction")
+MIT_TEXT = MIT_OPENING + (
+    " including without limitation the rights to use copy modify merge publish distribute"
+    " sublicense and or sell copies of the software and to permit persons to whom the software is"
+    " furnished to do so subject to the following conditions"
+    " the above copyright notice and this permission notice"
+    " <<beginOptional>>including the next paragraph<<endOptional>> shall be included in all copies"
+    " or substantial portions of the software"
+    f" the software is provided {AS_IS} without warranty of any kind express or implied including but"
+    " not limited to the warranties of merchantability fitness for a particular purpose and"
+    " noninfringement in no event shall <<var;words=1-20>> be liable for any claim damages or other"
+    " liability whether in an action of contract tort or otherwise arising from out of or in"
+    " connection with the software or the use or other dealings in the software")
+
+BSD_OPENING = (
+    "redistribution and use in source and binary forms with or without modification"
+    " are permitted provided that the following conditions are met")
+
+
+def bsd_text(*clauses: str) -> str:
+    """The BSD license with these clauses after the two on redistribution."""
+    conditions = (
+        "redistributions of source code must retain the above copyright notice this list of"
+        " conditions and the following disclaimer",
+        "redistributions in binary form must reproduce the above copyright notice this list of"
+        " conditions and the following disclaimer in the documentation and or other materials"
+        " provided with the distribution", *clauses)
+    # Clauses are numbered, lettered or only set apart by signs.
+    listed = "".join(
+        f" <<beginOptional>>{number}<<endOptional>><<beginOptional>>{letter}<<endOptional>> {clause}"
+        for number, letter, clause in zip("1234", "abcd", conditions))
+    return BSD_OPENING + listed + (
+        f" this software is provided by <<var;words=1-20>> {AS_IS} and any express or implied"
+        " warranties including but not limited to the implied warranties of merchantability and"
+        " fitness for a particular purpose are disclaimed in no event shall <<var;words=1-20>> be"
+        " liable for any direct indirect incidental special exemplary or consequential damages"
+        " including but not limited to procurement of substitute goods or services loss of use data"
+        " or profits or business interruption however caused and on any theory of liability whether"
+        " in contract strict liability or tort including negligence or otherwise arising in any way"
+        " out of the use of this software even if advised of the possibility of such damage")
+
+
+ADVERTISING = (
+    "all advertising materials mentioning features or use of this software must display the"
+    " following <<beginOptional>>acknowledgement<<endOptional>>"
+    "<<beginOptional>>acknowledgment<<endOptional>> this product includes software developed by"
+    " <<var;words=1-30>>")
+ENDORSEMENT = (
+    "neither the <<beginOptional>>name<<endOptional>><<beginOptional>>names<<endOptional>>"
+    " <<beginOptional>>of<<endOptional>> <<var;words=1-20>> nor the names of <<var;words=1-6>> may be"
+    " used to endorse or promote products derived from this software without specific prior written"
+    " permission")
+AUTHOR_ENDORSEMENT = (
+    "the name of <<var;words=1-20>> may not be used to endorse or promote products derived from"
+    " this software without specific prior written permission")
+
+#: Notices: (label, template). An opening is reported where the whole text does not follow.
 NOTICES = (
     ("apache-2.0", "licensed under the apache license <<beginOptional>>version<<endOptional>> 2 0"
      "<<beginOptional>> the license <<beginOptional>>you may not use this file except in"
@@ -38,9 +101,8 @@ NOTICES = (
     ("mit-notice", "<<beginOptional>>this <<var;words=1-3>> is<<endOptional>>"
      " <<beginOptional>>released<<endOptional>> <<beginOptional>>licensed<<endOptional>>"
      " under the <<beginOptional>>terms of the<<endOptional>> mit license"),
-    ("mit-text", "permission is hereby granted free of charge to any person obtaining a copy of"
-     " this <<var;words=1-4>> and associated documentation files the <<var;words=1-4>> to deal in"
-     " the <<var;words=1-4>> without restriction"),
+    ("mit-opening", MIT_OPENING),
+    ("mit-text", MIT_TEXT),
     ("gpl-notice", "licensed under the <<beginOptional>>terms of the<<endOptional>> gnu"
      " <<beginOptional>>lesser<<endOptional>> <<beginOptional>>affero<<endOptional>>"
      " general public license <<beginOptional>>version <<var;words=1-1>><<endOptional>>"),
@@ -50,8 +112,11 @@ NOTICES = (
      " creative commons attribution"),
     ("cc-by-nc", "licensed under cc by nc <<beginOptional>><<var;words=2-2>><<endOptional>>"),
     ("cc-by", "licensed under cc by <<beginOptional>>sa<<endOptional>> 4 0"),
-    ("bsd-text", "redistribution and use in source and binary forms with or without modification"
-     " are permitted provided that the following conditions are met"),
+    ("bsd-opening", BSD_OPENING),
+    ("bsd-2-clause", bsd_text()),
+    ("bsd-3-clause", bsd_text(ENDORSEMENT)),
+    ("bsd-3-clause", bsd_text(AUTHOR_ENDORSEMENT)),
+    ("bsd-4-clause", bsd_text(ADVERTISING, ENDORSEMENT)),
     ("reserved", "<<beginOptional>>copyright <<var;words=1-8>><<endOptional>> all rights reserved"),
 )
 
@@ -141,7 +206,10 @@ def scan(text: bytes | None, mentions: tuple, notices: tuple) -> tuple:
     both = automaton((*mentions, *notices))
     spans = []
     for at in (i for i, word in enumerate(words) if word in both.first_words):
-        spans += [(number, at, end) for number, end in both.matches(words, at).items()]
+        found = both.matches(words, at)
+        longest = max((end for number, end in found.items() if number >= len(mentions)), default=0)
+        spans += [(number, at, end) for number, end in found.items()
+                  if number < len(mentions) or end == longest]
     labels = [label for label, _ in (*mentions, *notices)]
     base = [(labels[n], start) for n, start, _ in spans if n < len(mentions)]
     covered = reached = 0
