@@ -75,32 +75,35 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 
 
 def personalised_rank(edges: DataFrame, seeds: DataFrame, damping: float = 0.85,
-                      rounds: int = 12) -> DataFrame:
+                      tolerance: float = 1e-6) -> DataFrame:
     """``host, score``: what a walk from the seeds leaves at each host.
 
-    ``edges`` has ``src, dst, n`` and ``seeds`` has ``host, weight``. After
-    ``rounds`` steps the part still under way is below ``damping ** rounds``.
-    Each step is written to the shared folder, so a lost executor costs one
+    ``edges`` has ``src, dst, n`` and ``seeds`` has ``host, weight``. The walk
+    goes on until no score grows by more than ``tolerance`` of itself in a step.
+    Thus it reaches every host that links lead to, and small scores far from the
+    seeds are as exact as large ones. Each step is written to the shared folder, so a lost executor costs one
     step at most. Without edges the walk ends where it starts.
     """
     total = edges.groupBy("src").agg(F.sum("n").alias("total"))
     shares, shares_path = materialize(
         edges.join(total, "src").select("src", "dst", (F.col("n") / F.col("total")).alias("share")),
         "link-shares")
-    restart = seeds.select("host", (F.col("weight") * (1 - damping)).alias("score"))
-    ranks, path = materialize(restart, "ranks")
+    start = F.col("weight") * (1 - damping)
+    ranks, path = materialize(seeds.select("host", start.alias("score"), start.alias("gain")), "ranks")
     if shares.isEmpty():
         remove_own_folder(seeds.sparkSession, shares_path)
-        return ranks
-    for _ in range(rounds):
-        moved = (ranks.join(shares, ranks.host == shares.src)
-                 .select(F.col("dst").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
+        return ranks.drop("gain")
+    while not ranks.where(F.col("gain") > tolerance * F.col("score")).isEmpty():
+        gain = F.col("gain") * F.col("share") * damping
+        moved = (ranks.where("gain > 0").join(shares, ranks.host == shares.src)
+                 .select(F.col("dst").alias("host"), gain.alias("score"), gain.alias("gain")))
         after, after_path = materialize(
-            moved.unionByName(restart).groupBy("host").agg(F.sum("score").alias("score")), "ranks")
+            moved.unionByName(ranks.withColumn("gain", F.lit(0.0))).groupBy("host")
+            .agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")), "ranks")
         remove_own_folder(seeds.sparkSession, path)
         ranks, path = after, after_path
     remove_own_folder(seeds.sparkSession, shares_path)
-    return ranks
+    return ranks.drop("gain")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "url",

@@ -25,17 +25,27 @@ def test_rank_equals_power_iteration(spark):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 2), ("c", "b", 1)]
     df = spark.createDataFrame(edges, "src string, dst string, n long")
     seeds = spark.createDataFrame([("a", 1.0)], "host string, weight double")
-    want = {"a": 0.15}
-    for _ in range(12):
+    want, before = {"a": 0.15}, {}
+    while any(score - before.get(host, 0) > 1e-3 * score for host, score in want.items()):
+        before = want
         step = {"a": 0.15}
         for src, dst, n in edges:
             share = n / sum(m for s, _, m in edges if s == src)
             step[dst] = step.get(dst, 0) + 0.85 * share * want.get(src, 0)
         want = step
-    got = {r.host: r.score for r in url_filter.personalised_rank(df, seeds).collect()}
+    got = {r.host: r.score for r in url_filter.personalised_rank(df, seeds, tolerance=1e-3).collect()}
     assert got.keys() == want.keys() and all(abs(got[h] - want[h]) < 1e-12 for h in want)
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = [(i, f"http://h{i}.net/", f'<a href="http://h{i + 1}.net/">x</a>') for i in range(15)]
+    pages += [(15, "http://h15.net/", '<a href="http://x.com/de/1">x</a>'), (16, "http://x.com/de/1", ""),
+              (17, "http://apart.net/", "")]
+    df = spark.createDataFrame(pages, "page_id int, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(df).collect()}
+    assert got == {i: "block" for i in range(17)} | {17: "allow"}
+
+
 def response(body: bytes, kind: bytes = b"text/html") -> bytes:
     """A made-up response record."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: " + kind + b"\r\nX-Folded: a\r\n b\r\n\r\n" + body
