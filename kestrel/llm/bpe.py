@@ -28,7 +28,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
 
 END = "\0"  # stands for the end of a word; no symbol of a byte-level vocabulary
-MAX_CACHED = 400_000  # words, and pairs of tokens, that a Python worker remembers
+MAX_CACHED = 100_000  # words, and pairs of tokens, that a Python worker remembers: some 60 MB
+LONGEST_CACHED = 64  # letters of a remembered word
 
 
 class PairTests(dict):
@@ -100,10 +101,12 @@ class WordCodec(dict):
                 raise ValueError(f"the vocabulary can't spell {word!r}")
             ids.append(tokens[at])
             at -= lengths[at]
-        if len(self) >= MAX_CACHED:
-            self.clear()
         ids.reverse()
-        self[word] = packed = pack(f"<{len(ids)}I", *ids)
+        packed = pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST_CACHED:
+            if len(self) >= MAX_CACHED:
+                self.clear()
+            self[word] = packed
         return packed
 
 
@@ -119,7 +122,22 @@ def lower(text: str) -> str:
     return text.replace("\u03a3", "\u03c3").lower()
 
 
-class Codec:
+class Decoder:
+    """The text of token ids; needs only the names of a definition's tokens."""
+
+    def __init__(self, definition: str):
+        parts = json.loads(definition)
+        names = {i: token for token, i in parts["model"]["vocab"].items()}
+        names |= {token["id"]: token["content"] for token in parts["added_tokens"]}
+        self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.decoder = Tokenizer.from_str(definition).decoder
+
+    def decode(self, ids: bytes | None) -> str:
+        tokens = [self.names[i] for i in np.frombuffer(ids or b"", "<u4").tolist()]
+        return self.decoder.decode(tokens) if self.decoder else " ".join(tokens)
+
+
+class Encoder:
     """A tokenizer definition with NFC, lower case and white space as text rules.
 
     Raises ValueError for a definition with other rules, which this codec
@@ -145,14 +163,11 @@ class Codec:
         for general, ascii_only in (("\\s", " \\t-\\r"), ("\\p{L}", "A-Za-z"), ("\\p{N}", "0-9")):
             pattern = re.sub(r"\[[^]]*\]", lambda m: m[0].replace(general, ascii_only), pattern)
         self.split_ascii = re.compile(pattern)
-        self.decoder = Tokenizer.from_str(definition).decoder
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.added = {text: pack("<I", i) for text, i in added.items()}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, added)) + ")")
         model = parts["model"]
         self.words = WordCodec(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        names = {i: token for token, i in [*model["vocab"].items(), *added.items()]}
-        self.names = [names.get(i, "") for i in range(max(names) + 1)]
 
     def encode(self, text: str | None) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
@@ -170,15 +185,9 @@ class Codec:
             out += map(self.words.__getitem__, found)
         return b"".join(out)
 
-    def decode(self, ids: bytes | None) -> str:
-        tokens = [self.names[i] for i in np.frombuffer(ids or b"", "<u4").tolist()]
-        return self.decoder.decode(tokens) if self.decoder else " ".join(tokens)
-
 
-@lru_cache(maxsize=2)
-def codec(definition: str) -> Codec:
-    """Built once in each Python worker."""
-    return Codec(definition)
+# Built once in each Python worker.
+encoder, decoder = lru_cache(maxsize=1)(Encoder), lru_cache(maxsize=1)(Decoder)
 
 
 def read_definition(path: str) -> str:
@@ -192,7 +201,7 @@ def encoded(docs: DataFrame, definition: str, text: str = "text") -> Column:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        return texts.map(codec(shared.value).encode)
+        return texts.map(encoder(shared.value).encode)
 
     return encode(F.coalesce(F.col(text), F.lit("")))
 
@@ -203,7 +212,7 @@ def decoded(docs: DataFrame, definition: str, ids: str = "token_ids") -> Column:
 
     @F.pandas_udf("string")
     def decode(packed: pd.Series) -> pd.Series:
-        return packed.map(codec(shared.value).decode)
+        return packed.map(decoder(shared.value).decode)
 
     return decode(F.coalesce(F.col(ids), F.lit(b"")))
 
@@ -218,3 +227,17 @@ def decode_documents(docs: DataFrame, definition: str, ids: str = "token_ids",
                      into: str = "decoded") -> DataFrame:
     """Add the text that each document's ids stand for."""
     return docs.withColumn(into, decoded(docs, definition, ids))
+
+
+def encode_and_decode_documents(docs: DataFrame, definition: str, text: str = "text", ids: str = "token_ids",
+                                into: str = "decoded") -> DataFrame:
+    """Add both the packed ids and the text that they stand for, with one Python worker in each task."""
+    shared = docs.sparkSession.sparkContext.broadcast(definition)
+
+    @F.pandas_udf("ids binary, decoded string")
+    def both(texts: pd.Series) -> pd.DataFrame:
+        found = texts.map(encoder(shared.value).encode)
+        return pd.DataFrame({"ids": found, "decoded": found.map(decoder(shared.value).decode)})
+
+    coded = docs.withColumn(ids, both(F.coalesce(F.col(text), F.lit(""))))
+    return coded.withColumns({into: F.col(ids)["decoded"], ids: F.col(ids)["ids"]})

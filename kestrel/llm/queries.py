@@ -7,8 +7,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from kestrel.llm import (bpe, decontamination, jaccard_join, licenses, line_dedup,
-                         quality_rules, secret_scan, toxicity, url_filter)
+from kestrel.llm import (bpe, decontamination, hard_negatives, jaccard_join, katz, licenses, line_dedup,
+                         quality_rules, secret_scan, toxicity, url_filter, whitening)
 from kestrel.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
@@ -41,7 +41,7 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     definition = bpe.read_definition(tokenizer_path())
-    coded = bpe.decode_documents(bpe.encode_documents(docs, definition), definition)
+    coded = bpe.encode_and_decode_documents(docs, definition)
     return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -88,3 +88,30 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.add_toxicity(docs, toxicity.learn(docs, labels), into="score")
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the 32 leading principal components, each scaled to a deviation of one."""
+    vectors = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", whitening.fixed_point("embedding", 64, 1_000_000).alias("embedding"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log10 probability of every document under a model that a tenth of the ids is held out from."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(False))
+    return katz.score_texts(docs, ~held_out).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens",
+        F.col("unigram_score").alias("base_score"), "score")
+
+
+def embedding_hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near rows of another label for each hundredth embedding and its positives.
+
+    A seventh of the labels is moved on by one, so that there are near rows of another label.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, data_dir, "embeddings").select(
+        "vec_id", moved.alias("label"), whitening.fixed_point("embedding", 256).alias("vector"))
+    return hard_negatives.mine_hard_negatives(rows, F.col("vec_id") % 100 == 0)
