@@ -186,8 +186,15 @@ class Encoder:
         return b"".join(out)
 
 
-# Built once in each Python worker.
-encoder, decoder = lru_cache(maxsize=1)(Encoder), lru_cache(maxsize=1)(Decoder)
+@lru_cache(maxsize=1)
+def encoder(definition: str) -> Encoder:
+    """Built once in each Python worker, like the decoder."""
+    return Encoder(definition)
+
+
+@lru_cache(maxsize=1)
+def decoder(definition: str) -> Decoder:
+    return Decoder(definition)
 
 
 def read_definition(path: str) -> str:
