@@ -135,17 +135,17 @@ class Block:
 
     def learned_counts(self, n: int) -> np.ndarray:
         weights = self.learned[self.last[n - 1]]
-        return np.bincount(self.numbers[n - 1], weights, len(self.distinct[n - 1])).astype(np.uint32)
+        return np.bincount(self.numbers[n - 1], weights, len(self.distinct[n - 1]))
 
 
-def packed(keys: np.ndarray) -> bytes:
-    """Ascending numbers as their differences, byte by byte, which compresses well."""
-    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
+def packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, then all second ones and so on: small numbers compress well like this."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
     planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64).ravel(), dtype=np.uint64)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
 
 
 def count_requests(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
@@ -159,7 +159,7 @@ def count_requests(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
                 for n in range(1, order + 1):
                     keys, counts = block.distinct[n - 1], block.learned_counts(n)
                     cuts = np.searchsorted(keys, bounds)
-                    found = [(i, packed(k), c.tobytes()) for i, (k, c) in
+                    found = [(i, packed(np.diff(k, prepend=np.uint64(0))), packed(c)) for i, (k, c) in
                              enumerate(zip(np.split(keys, cuts), np.split(counts, cuts))) if len(k)]
                     yield pd.DataFrame(found, columns=["range", "keys", "counts"]).assign(n=n, block=row.block)
 
@@ -173,9 +173,9 @@ def add_up(group: pd.DataFrame) -> pd.DataFrame:
     first row also has the counts of counts.
     """
     group = group.sort_values("block")
-    keys = [unpacked(k) for k in group["keys"]]
+    keys = [np.cumsum(unpacked(k), dtype=np.uint64) for k in group["keys"]]
     distinct, first, numbers = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
-    totals = np.bincount(numbers, np.concatenate([np.frombuffer(c, np.uint32) for c in group["counts"]]))
+    totals = np.bincount(numbers, np.concatenate([*map(unpacked, group["counts"])]))
     totals = totals.astype(np.int64)
     answers = 2 * totals[numbers]
     answers[first] += 1
@@ -183,7 +183,7 @@ def add_up(group: pd.DataFrame) -> pd.DataFrame:
     summary = [int(of_counts[1:].sum()), int(totals.sum()), *of_counts[1:-1].tolist()]
     return pd.DataFrame({
         "block": group["block"], "n": group["n"], "range": group["range"],
-        "answers": [a.tobytes() for a in np.split(answers, np.cumsum([len(k) for k in keys])[:-1])],
+        "answers": [packed(a) for a in np.split(answers, np.cumsum([len(k) for k in keys])[:-1])],
         "summary": [summary, *[None] * (len(group) - 1)]})
 
 
@@ -207,7 +207,7 @@ def score_block(row, answers: pd.DataFrame, learned: list[Counts], add: float) -
     totals, owned = [], []
     for n in range(1, order + 1):
         parts = answers[answers["n"] == n].sort_values("range")["answers"]
-        numbers = np.frombuffer(b"".join(parts), np.int64)
+        numbers = np.concatenate([*map(unpacked, parts)]).view(np.int64)
         totals.append(numbers >> 1)
         owned.append((numbers & 1).astype(bool))
     size, texts = len(block.text), len(block.ends)
