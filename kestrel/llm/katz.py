@@ -10,7 +10,7 @@ share the probability that the discounts leave over among single words.
 Discounts follow Good and Turing up to a count of five. Higher counts give up half
 an occurrence, so that every history keeps something for words it never saw.
 
-1. Texts are packed into blocks of about a million words, each written once.
+1. Texts are packed into blocks of about half a million words, each written once.
 2. A block counts its n-grams and asks for their totals by ranges of their hashes.
    The totals come back in the order asked for. One block, the first, owns
    an n-gram and answers for it below.
@@ -207,7 +207,7 @@ def score_block(row, answers: pd.DataFrame, learned: list[Counts], add: float) -
     totals, owned = [], []
     for n in range(1, order + 1):
         parts = answers[answers["n"] == n].sort_values("range")["answers"]
-        numbers = np.concatenate([*map(unpacked, parts)]).view(np.int64)
+        numbers = np.concatenate([np.zeros(0, np.uint64), *map(unpacked, parts)]).view(np.int64)
         totals.append(numbers >> 1)
         owned.append((numbers & 1).astype(bool))
     size, texts = len(block.text), len(block.ends)
@@ -255,7 +255,7 @@ def score_block(row, answers: pd.DataFrame, learned: list[Counts], add: float) -
 
 
 def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str = "text", order: int = 2,
-                add: float = 0.1, block_words: int = 1 << 20, range_words: int = 1 << 20) -> DataFrame:
+                add: float = 0.1, block_words: int = 1 << 19, range_words: int = 1 << 20) -> DataFrame:
     """``key, n_tokens, n_known, train_tokens, unigram_score, score``, one row for each text.
 
     ``score`` is the log10 probability under the model of n-grams up to ``order``
