@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from tokenizers import Tokenizer
 
 END = "\0"  # stands for the end of a word; no symbol of a byte-level vocabulary
-MAX_CACHED = 100_000  # words, and pairs of tokens, that a Python worker remembers: some 60 MB
+MAX_CACHED = 200_000  # words, and pairs of tokens, that a Python worker remembers: some 120 MB
 LONGEST_CACHED = 64  # letters of a remembered word
 
 
