@@ -4,10 +4,11 @@ Writes order by ``(epoch, seq)``: ``seq`` restarts in each epoch, which
 rises at every failover. Among changes with equal ``(epoch, seq)`` the later
 ``received_at`` wins, then the larger value. A stored snapshot row carries
 no arrival time, so a change equal to it in ``(epoch, seq)`` wins, and a row
-with null ``epoch`` and ``seq`` (bulk-loaded) is older than any change.
+without ``epoch`` or ``seq`` (bulk-loaded) is older than any change.
 
-All of this is one total order, ``struct(epoch, seq, received_at, value)``
-with nulls lowest, so the latest row of a key is a plain ``max`` of that
+All of this is one total order, ``struct(write, received_at, value)`` with
+nulls lowest, where ``write`` is ``(epoch, seq)`` or null if either is missing.
+The latest row of a key is a plain ``max`` of that
 struct: an aggregate with map-side partial aggregation, which stays
 parallel for a hot key and does not depend on arrival order or on repeated
 deliveries.
@@ -15,7 +16,7 @@ deliveries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.scan import Prefix, keyed_prefix, order_width, seq_bucket, time_bucket
@@ -23,8 +24,13 @@ from kestrel.operators.scan import Prefix, keyed_prefix, order_width, seq_bucket
 VERSION = ["epoch", "seq", "received_at", "value"]
 
 
+def write_number() -> Column:
+    """``(epoch, seq)`` of a row; null, which is older than any, if one of them is missing."""
+    return F.when(F.col("epoch").isNotNull() & F.col("seq").isNotNull(), F.struct("epoch", "seq"))
+
+
 def _latest(rows: DataFrame, keep_arrival: bool = False) -> DataFrame:
-    best = F.max(F.struct(*VERSION)).alias("w")
+    best = F.max(F.struct(write_number().alias("write"), "received_at", "value", "epoch", "seq")).alias("w")
     extra = [F.col("w.received_at").alias("received_at")] if keep_arrival else []
     return rows.groupBy("key").agg(best).select(
         "key", F.col("w.value").alias("value"), F.col("w.epoch").alias("epoch"),
@@ -96,13 +102,38 @@ def ignored_changes(snapshot: DataFrame, changes: DataFrame, bucket_seconds: int
         per_instant, ["key"], [F.col("received_at")], time_bucket("received_at", bucket_seconds),
         [Prefix("earlier", "max", F.col("v"), include_current=False)])
     marked = ch.join(scanned.select("key", "received_at", "earlier"), ["key", "received_at"])
-    stored = snapshot.select("key", F.struct("epoch", "seq").alias("stored"),
-                             F.col("epoch").alias("_se"))
-    joined = marked.join(stored, "key", "left")
+    stored = snapshot.select("key", write_number().alias("stored"))
+    return marked.join(stored, "key", "left").where(_beaten()).select("change_id", "key", "epoch", "seq")
+
+
+def _beaten() -> Column:
+    """Whether the ``stored`` row or an ``earlier`` arrival is a newer write than this one."""
     mine = F.struct("epoch", "seq")
-    beaten = (F.coalesce(F.col("earlier") > mine, F.lit(False))
-              | (F.col("_se").isNotNull() & F.coalesce(F.col("stored") > mine, F.lit(False))))
-    return joined.where(beaten).select("change_id", "key", "epoch", "seq")
+    return F.coalesce(F.col("earlier") > mine, F.lit(False)) | F.coalesce(F.col("stored") > mine, F.lit(False))
+
+
+def version_history(snapshot: DataFrame, changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Every value that a key ever held: ``key, value, epoch, seq, valid_from, valid_to``.
+
+    The snapshot is what was stored before any change came in, so its rows have no
+    ``valid_from``. A change is stored unless a newer write already is; of the
+    changes of one instant, only the newest can be. The value stored last has no
+    ``valid_to``. Both the newest write before a change and the next change stored
+    after it are bucketed scans by arrival time, so a hot key is no single task.
+    """
+    newest = changes.groupBy("key", "received_at").agg(F.max(F.struct("epoch", "seq", "value")).alias("w"))
+    scanned = keyed_prefix(
+        newest.select("key", "received_at", "w.*"), ["key"], [F.col("received_at")],
+        time_bucket("received_at", bucket_seconds),
+        [Prefix("earlier", "max", F.struct("epoch", "seq"), include_current=False)])
+    before = snapshot.select("key", write_number().alias("stored"))
+    kept = scanned.join(before, "key", "left").where(~_beaten()).select("key", "value", "epoch", "seq", "received_at")
+    held = keyed_prefix(kept, ["key"], [F.col("received_at").desc()], -time_bucket("received_at", bucket_seconds),
+                        [Prefix("valid_to", "min", F.col("received_at"), include_current=False)])
+    first = kept.groupBy("key").agg(F.min("received_at").alias("valid_to"))
+    at_first = snapshot.select("key", "value", "epoch", "seq").join(first, "key", "left")
+    return at_first.select("key", "value", "epoch", "seq", F.lit(None).cast("timestamp").alias("valid_from"),
+                           "valid_to").unionByName(held.withColumnRenamed("received_at", "valid_from"))
 
 
 def delivery_report(changes: DataFrame, bucket_seconds: int = 60) -> DataFrame:

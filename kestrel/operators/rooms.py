@@ -77,25 +77,27 @@ def current_capacities(capacities: DataFrame) -> DataFrame:
             .select("room", F.col("m.cap").alias("capacity"), F.col("m.seq").alias("seq")))
 
 
-def _with_previous_room(moves: DataFrame, bucket_width: int | None) -> DataFrame:
+def _with_previous_room(moves: DataFrame, bucket_width: int | None, ties: tuple[str, ...] = ()) -> DataFrame:
     # Repeated deliveries are identical rows; the scan drops them in its own shuffle.
     bucket_width = bucket_width or order_width(moves, "seq")
-    m = moves.select("seq", "student", "room").where(F.col("student").isNotNull())
+    order = ["seq", *ties]
+    m = moves.select(*order, "student", "room").where(F.col("student").isNotNull())
     scanned = keyed_prefix(
-        m, ["student"], [F.col("seq")], seq_bucket("seq", bucket_width),
-        [Prefix("_prev", "max", F.struct("seq", "room"), include_current=False)], dedupe=True)
+        m, ["student"], [F.col(c) for c in order], seq_bucket("seq", bucket_width),
+        [Prefix("_prev", "max", F.struct(*order, "room"), include_current=False)], dedupe=True)
     return scanned.withColumn("prev_room", F.col("_prev.room")).drop("_prev")
 
 
 def regroup_deltas(moves: DataFrame, skip_unchanged: bool = False,
-                   bucket_width: int | None = None) -> DataFrame:
+                   bucket_width: int | None = None, ties: tuple[str, ...] = ()) -> DataFrame:
     """Re-key moves by room: ``room, seq, phase, delta``.
 
+    ``ties`` are more columns to order by where ``seq`` is equal, and are kept.
     Each move gives a leave (-1) of the student's previous room, if any, and
     an entry (+1) into its new room, if not null. ``skip_unchanged`` drops
     both for a move into the room the student is already in.
     """
-    m = _with_previous_room(moves, bucket_width)
+    m = _with_previous_room(moves, bucket_width, ties)
     if skip_unchanged:
         m = m.where(~F.coalesce(F.col("room") == F.col("prev_room"), F.lit(False)))
     both = F.array(
@@ -104,8 +106,8 @@ def regroup_deltas(moves: DataFrame, skip_unchanged: bool = False,
         F.struct(F.col("room").alias("room"), F.lit(PHASE_ENTER).alias("phase"),
                  F.lit(1).alias("delta")))
     kept = F.filter(both, lambda u: u["room"].isNotNull())
-    return (m.select("seq", F.explode(kept).alias("u"))
-            .select(F.col("u.room").alias("room"), "seq", F.col("u.phase").alias("phase"),
+    return (m.select("seq", *ties, F.explode(kept).alias("u"))
+            .select(F.col("u.room").alias("room"), "seq", *ties, F.col("u.phase").alias("phase"),
                     F.col("u.delta").alias("delta")))
 
 
@@ -145,16 +147,17 @@ def join_latest(moves: DataFrame, capacities: DataFrame, skip_unchanged: bool =
     return room_states(updates, bucket_width)
 
 
-def room_states(updates: DataFrame, bucket_width: int | None = None) -> DataFrame:
+def room_states(updates: DataFrame, bucket_width: int | None = None, ties: tuple[str, ...] = ()) -> DataFrame:
     """Replay room updates (``room, seq, phase, delta, is_cap, cap``) per room.
 
-    One bucketed prefix scan gives the occupancy and capacity after each
+    They are ordered by ``seq``, ``ties`` and ``phase``. One bucketed prefix scan gives the occupancy and capacity after each
     update and just before it.
     """
     bucket_width = bucket_width or order_width(updates, "seq")
-    cap_rec = F.when(F.col("is_cap"), F.struct("seq", "phase", "cap"))
+    order = ["seq", *ties, "phase"]
+    cap_rec = F.when(F.col("is_cap"), F.struct(*order, "cap"))
     state = keyed_prefix(
-        updates, ["room"], [F.col("seq"), F.col("phase")], seq_bucket("seq", bucket_width),
+        updates, ["room"], [F.col(c) for c in order], seq_bucket("seq", bucket_width),
         [Prefix("occupancy", "sum", F.col("delta").cast("bigint")),
          Prefix("_cap", "max", cap_rec),
          Prefix("_prev_occ", "sum", F.col("delta").cast("bigint"), include_current=False),
@@ -170,7 +173,7 @@ def room_states(updates: DataFrame, bucket_width: int | None = None) -> DataFram
         over(F.col("_prev_occ"), F.col("_prev_cap.cap")).alias("was_overloaded"), *extra)
 
 
-def threshold_alerts(states: DataFrame) -> DataFrame:
+def threshold_alerts(states: DataFrame, ties: tuple[str, ...] = ()) -> DataFrame:
     """Alerts from room states: ``room, seq, phase, alert``.
 
     The occupancy as text after every update that leaves the room
@@ -178,7 +181,7 @@ def threshold_alerts(states: DataFrame) -> DataFrame:
     """
     alert = (F.when(F.col("overloaded"), F.col("occupancy").cast("string"))
              .when(F.col("was_overloaded"), F.lit("OK")))
-    return (states.select("room", "seq", "phase", alert.alias("alert"))
+    return (states.select("room", "seq", *ties, "phase", alert.alias("alert"))
             .where(F.col("alert").isNotNull()))
 
 

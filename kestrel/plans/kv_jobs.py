@@ -52,13 +52,13 @@ WITH ch AS (SELECT * FROM kv_changes WHERE {changes_filter}),
 latest AS (SELECT key, max((epoch, seq, received_at, value)) AS w FROM ch GROUP BY key)
 SELECT coalesce(s.key, l.key) AS key,
        CASE WHEN l.key IS NULL THEN s.value
-            WHEN s.key IS NULL OR s.epoch IS NULL OR (l.w[1], l.w[2]) >= (coalesce(s.epoch, -2147483648), coalesce(s.seq, -9223372036854775808)) THEN l.w[4]
+            WHEN s.key IS NULL OR s.epoch IS NULL OR s.seq IS NULL OR (l.w[1], l.w[2]) >= (s.epoch, s.seq) THEN l.w[4]
             ELSE s.value END AS value,
        CASE WHEN l.key IS NULL THEN s.epoch
-            WHEN s.key IS NULL OR s.epoch IS NULL OR (l.w[1], l.w[2]) >= (coalesce(s.epoch, -2147483648), coalesce(s.seq, -9223372036854775808)) THEN l.w[1]
+            WHEN s.key IS NULL OR s.epoch IS NULL OR s.seq IS NULL OR (l.w[1], l.w[2]) >= (s.epoch, s.seq) THEN l.w[1]
             ELSE s.epoch END AS epoch,
        CASE WHEN l.key IS NULL THEN s.seq
-            WHEN s.key IS NULL OR s.epoch IS NULL OR (l.w[1], l.w[2]) >= (coalesce(s.epoch, -2147483648), coalesce(s.seq, -9223372036854775808)) THEN l.w[2]
+            WHEN s.key IS NULL OR s.epoch IS NULL OR s.seq IS NULL OR (l.w[1], l.w[2]) >= (s.epoch, s.seq) THEN l.w[2]
             ELSE s.seq END AS seq
 FROM kv_snapshot s FULL OUTER JOIN latest l ON s.key = l.key
 """
@@ -118,7 +118,7 @@ KV_RESYNC_SQL = "WITH " + _BACKFILL_SQL + """,
 latest AS (SELECT key, max((epoch, seq, received_at, value)) AS w FROM kv_changes GROUP BY key),
 j AS (SELECT s.key AS skey, s.value AS svalue, s.epoch AS sepoch, s.seq AS sseq, l.key AS lkey, l.w
       FROM filled s FULL OUTER JOIN latest l ON s.key = l.key),
-t AS (SELECT *, (lkey IS NOT NULL AND (skey IS NULL OR sepoch IS NULL OR (w[1], w[2]) >= (coalesce(sepoch, -2147483648), coalesce(sseq, -9223372036854775808)))) AS take
+t AS (SELECT *, (lkey IS NOT NULL AND (skey IS NULL OR sepoch IS NULL OR sseq IS NULL OR (w[1], w[2]) >= (sepoch, sseq))) AS take
       FROM j)
 SELECT coalesce(skey, lkey) AS key, CASE WHEN take THEN w[4] ELSE svalue END AS value,
        CASE WHEN take THEN w[1] ELSE sepoch END AS epoch, CASE WHEN take THEN w[2] ELSE sseq END AS seq
@@ -135,7 +135,7 @@ KV_IGNORED_CHANGES_SQL = """
 WITH ch AS (SELECT DISTINCT change_id, key, epoch, seq, received_at FROM kv_changes)
 SELECT c.change_id, c.key, c.epoch, c.seq FROM ch c
 LEFT JOIN kv_snapshot s ON s.key = c.key
-WHERE (s.epoch IS NOT NULL AND (s.epoch, coalesce(s.seq, -9223372036854775808)) > (c.epoch, c.seq))
+WHERE (s.epoch IS NOT NULL AND s.seq IS NOT NULL AND (s.epoch, s.seq) > (c.epoch, c.seq))
    OR EXISTS (SELECT 1 FROM ch e WHERE e.key = c.key AND e.received_at < c.received_at
               AND (e.epoch, e.seq) > (c.epoch, c.seq))
 """
@@ -210,3 +210,23 @@ WITH seen AS (SELECT DISTINCT epoch, seq FROM kv_changes WHERE seq > 0 AND epoch
 SELECT epoch, before + 1 AS first_seq, seq - 1 AS last_seq, seq - before - 1 AS n_missing
 FROM pairs WHERE seq > before + 1
 """
+
+
+def kv_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every value a key ever held with the time it held it, written as a history table."""
+    history = changelog.version_history(_snapshot(spark, data_dir), _changes(spark, data_dir))
+    return save_table(history, f"{out_dir or work_dir(spark, 'kv_version_history')}/history")
+
+
+KV_VERSION_HISTORY_SQL = """
+WITH newest AS (SELECT key, received_at, max((epoch, seq, value)) AS w FROM kv_changes GROUP BY key, received_at),
+kept AS (
+  SELECT n.key, n.received_at, n.w FROM newest n LEFT JOIN kv_snapshot s ON s.key = n.key
+  WHERE NOT (s.epoch IS NOT NULL AND s.seq IS NOT NULL AND (s.epoch, s.seq) > (n.w[1], n.w[2]))
+    AND NOT EXISTS (SELECT 1 FROM newest e WHERE e.key = n.key AND e.received_at < n.received_at
+                    AND (e.w[1], e.w[2]) > (n.w[1], n.w[2]))),
+held AS (SELECT key, w, received_at, lead(received_at) OVER (PARTITION BY key ORDER BY received_at) AS valid_to FROM kept)
+SELECT key, w[3] AS value, w[1] AS epoch, w[2] AS seq, received_at AS valid_from, valid_to FROM held
+UNION ALL
+SELECT s.key, s.value, s.epoch, s.seq, NULL, (SELECT min(received_at) FROM kept k WHERE k.key = s.key) FROM kv_snapshot s
+"""

@@ -8,12 +8,12 @@ checkpoint with new files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from kestrel.session import work_dir
 from kestrel.sources.streams import table_stream
 from kestrel.sources.tables import read_table
-from kestrel.streaming import jobs
+from kestrel.streaming import alerts, jobs
 
 
 def rating_token_count_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
@@ -74,6 +74,23 @@ def room_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     return jobs.room_alerts_stream(moves, caps, out)
 
 
+def room_alerts_from_kafka(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Over-capacity alerts from both topics as they are kept in Kafka, by record time, as keyed records."""
+    out = out_dir or work_dir(spark, "room_alerts_from_kafka")
+    topics = (table_stream(spark, data_dir, name, max_files_per_trigger=max_files_per_trigger)
+              for name in ("student_topic", "classroom_topic"))
+    return jobs.capacity_monitor(*topics, out)
+
+
+def room_alert_changelog(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         max_files_per_trigger: int | None = None) -> DataFrame:
+    """Publishes the alerts as keyed records and keeps each room's current alert from those records."""
+    out = out_dir or work_dir(spark, "room_alert_changelog")
+    room_alerts_stream(spark, data_dir, out, max_files_per_trigger)
+    return alerts.alert_table(spark, out).select(F.col("key").alias("room"), F.col("value").alias("alert"), "seq")
+
+
 def windowed_room_entries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                           lateness: str = "2 hours", max_files_per_trigger: int | None = None) -> DataFrame:
     """Entries per room per hour of producer time, with a lateness bound."""

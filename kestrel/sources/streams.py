@@ -45,26 +45,19 @@ def folder_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(path)
 
 
-def changelog_records(kafka_rows: DataFrame, value_type: str = "string") -> DataFrame:
-    """Project Kafka records to ``key, value, seq``.
+def changelog_records(kafka_rows: DataFrame) -> DataFrame:
+    """Project Kafka records to ``key, value, seq, offset``, keys and values as text.
 
-    ``seq`` is taken from the record timestamp (milliseconds) with the offset
-    as a tie-break, because offsets of two topics cannot be compared. A null value is a
-    delete; a value that does not cast stays as its text in ``raw`` so that
-    the caller can quarantine it instead of reading it as a delete.
+    ``seq`` is the record's timestamp in microseconds, as offsets of two topics
+    can't be compared; the offset orders records of one topic and time. A null value
+    is a delete.
     """
-    raw = F.col("value").cast("string")
-    return kafka_rows.select(
-        F.col("key").cast("string").alias("key"),
-        raw.alias("raw"),
-        raw.try_cast(value_type).alias("value"),
-        # Milliseconds times 2^20 stays below 2^63 until the year 2248.
-        (F.unix_millis("timestamp") * F.lit(1 << 20) + F.col("offset") % F.lit(1 << 20)).alias("seq"))
+    return kafka_rows.select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value"),
+                             F.unix_micros("timestamp").alias("seq"), "offset")
 
 
-def kafka_changelog(spark: SparkSession, servers: str, topic: str,
-                    value_type: str = "string") -> DataFrame:
+def kafka_changelog(spark: SparkSession, servers: str, topic: str) -> DataFrame:
     """A Kafka topic as a changelog stream (needs the Kafka connector)."""
     rows = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic).option("startingOffsets", "earliest").load())
-    return changelog_records(rows, value_type)
+    return changelog_records(rows)

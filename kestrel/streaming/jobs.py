@@ -12,22 +12,11 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.text import split_tokens
 from kestrel.operators import changelog, graph, history, ratings, rooms
-from kestrel.operators.scan import order_width
 from kestrel.sources.streams import changelog_records
-from kestrel.streaming.versions import (committed_versions, latest_rows, read_version, write_log,
+from kestrel.streaming import alerts
+from kestrel.streaming.versions import (committed_versions, latest_rows, read_version, run_stream, write_log,
                                         write_version)
 
-LONG_MIN = -(1 << 63)
-
-
-def _run(writer, checkpoint: str, trigger: dict | None):
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if trigger is None else writer.trigger(**trigger)
-    query = writer.start()
-    if trigger is None:
-        query.awaitTermination()
-    return query
-
 
 def _log_or_empty(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
     if not committed_versions(spark, root):
@@ -53,7 +42,7 @@ def token_counts_stream(lines: DataFrame, out_dir: str, trigger: dict | None = N
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_log(batch, f"{out_dir}/result", batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish),
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(publish),
          f"{out_dir}/checkpoint", trigger)
     return _log_or_empty(spark, f"{out_dir}/result", ["token"], TOKEN_SCHEMA)
 
@@ -96,7 +85,7 @@ def top_raters_stream(lines: DataFrame, out_dir: str, trigger: dict | None = Non
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_log(batch, f"{out_dir}/result", batch_id)
 
-    _run(merged.writeStream.outputMode("update").foreachBatch(publish),
+    run_stream(merged.writeStream.outputMode("update").foreachBatch(publish),
          f"{out_dir}/checkpoint", trigger)
     return _log_or_empty(spark, f"{out_dir}/result", ["title"], TOP_SCHEMA)
 
@@ -137,7 +126,7 @@ def edge_components_stream(lines: DataFrame, out_dir: str, trigger: dict | None
         write_version(labels, f"{out_dir}/labels", batch_id)
         parsed.unpersist()
 
-    _run(lines.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    run_stream(lines.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
     return read_version(spark, f"{out_dir}/labels") or spark.createDataFrame([], LABEL_SCHEMA)
 
 
@@ -159,7 +148,7 @@ def kv_changes_stream(snapshot: DataFrame, changes: DataFrame, out_dir: str,
         merged = changelog.apply_changes(base, batch, keep_arrival=True)
         write_version(merged, f"{out_dir}/snapshots", batch_id)
 
-    _run(changes.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    run_stream(changes.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
     latest = read_version(spark, f"{out_dir}/snapshots")
     if latest is None:
         return snapshot.select("key", "value", "epoch", "seq")
@@ -172,9 +161,6 @@ OCC_SCHEMA = T.StructType([T.StructField("room", T.StringType()),
                            T.StructField("occupancy", T.LongType())])
 
 
-ALERT_SCHEMA = T.StructType([T.StructField("room", T.StringType()), T.StructField("seq", T.LongType()),
-                             T.StructField("phase", T.IntegerType()), T.StructField("alert", T.StringType())])
-
 UPDATE_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("room", T.StringType()),
                               T.StructField("seq", T.LongType()), T.StructField("phase", T.IntegerType()),
                               T.StructField("delta", T.IntegerType()),
@@ -264,7 +250,7 @@ def current_rooms_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_log(batch, f"{out_dir}/result", batch_id)
 
-    _run(latest.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint", trigger)
+    run_stream(latest.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint", trigger)
     rows = _log_or_empty(moves.sparkSession, f"{out_dir}/result", ["student"], CURRENT_SCHEMA)
     return rows.where(F.col("room").isNotNull()).select("student", "room", "seq")
 
@@ -288,97 +274,40 @@ def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
         write_version(rows.groupBy("room").agg(F.sum("occupancy").alias("occupancy")),
                       f"{out_dir}/occupancy", batch_id)
 
-    _run(deltas.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    run_stream(deltas.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint", trigger)
     return read_version(spark, f"{out_dir}/occupancy") or spark.createDataFrame([], OCC_SCHEMA)
 
 
-def _replayed(updates: DataFrame, known: DataFrame | None, bucket_width: int | None) -> DataFrame:
-    """The state of the rooms after each update, on top of what is ``known`` of them.
-
-    The known state of a room enters the replay as one leading update, marked
-    ``pseudo``. Invalid capacity records are skipped.
-    """
-    deltas = updates.where(F.col("topic") == "m").select(
-        "room", "seq", "phase", "delta", F.lit(False).alias("is_cap"),
-        F.lit(None).cast("bigint").alias("cap"), F.lit(False).alias("pseudo"))
-    caps = rooms.parse_capacities(updates.where(F.col("topic") == "c").select("seq", "room", "capacity"))
-    rows = deltas.unionByName(caps.where("valid").select(
-        "room", "seq", F.lit(rooms.PHASE_CAPACITY).alias("phase"), F.lit(None).cast("int").alias("delta"),
-        F.lit(True).alias("is_cap"), "cap", F.lit(False).alias("pseudo")))
-    if known is not None:
-        rows = rows.unionByName(known.select(
-            "room", F.lit(LONG_MIN).alias("seq"), F.lit(0).alias("phase"),
-            F.col("occupancy").cast("int").alias("delta"), F.lit(True).alias("is_cap"),
-            F.col("capacity").alias("cap"), F.lit(True).alias("pseudo")))
-    return rooms.room_states(rows, bucket_width or order_width(updates, "seq"))
-
-
 def room_alerts_stream(moves: DataFrame, capacities: DataFrame, out_dir: str,
                        trigger: dict | None = None, skip_unchanged: bool = False,
-                       bucket_width: int | None = None) -> DataFrame:
-    """Over-capacity alerts from the two topics as one restartable streaming query.
-
-    Step 1, keyed by student in Spark's state store: a move becomes a leave
-    of the student's previous room and an entry into the new one; capacity
-    records pass through, keyed by room. Step 2, per micro-batch: the room
-    updates that both topics have passed are replayed in ``(seq, phase)`` order
-    on top of each room's state from the previous batch (occupancy and capacity,
-    a small table versioned per batch id). Later updates are held back, so
-    one topic may run ahead of the other.
-
-    The result also has the alerts of the updates still held back when the input
-    ends. They are not appended yet: a resumed run decides them anew with what
-    has arrived since. Each topic by itself must arrive in seq order; rows at or
-    below a key's last applied seq are repeats and are dropped.
+                       bucket_width: int | None = None, idle_seconds: float = 60.0) -> DataFrame:
+    """Over-capacity alerts from two topics that share one ``seq`` scale: ``room, seq, phase, alert``.
+
+    Each topic must arrive in seq order; rows at or below the last applied
+    seq of their key are repeats and are dropped. One topic may run ahead of the other.
     """
-    spark = moves.sparkSession
-    updates_stream = _updates_stream(moves, capacities, skip_unchanged)
+    as_records = lambda rows, key, value: rows.select(
+        F.col(key).alias("key"), F.col(value).alias("value"), "seq", F.lit(0).cast("long").alias("offset"))
+    rows = alerts.topic_rows(as_records(moves, "student", "room"), as_records(capacities, "room", "capacity"))
+    published = alerts.publish_alerts(rows, out_dir, alerts.Merging(idle_seconds=idle_seconds, once=True), trigger,
+                                      skip_unchanged, bucket_width)
+    return published.select(F.col("key").alias("room"), "seq", "phase", F.col("value").alias("alert"))
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        earlier = lambda name: read_version(spark, f"{out_dir}/state/{name}", before=batch_id)
-        batch = batch.persist()
-        caps = rooms.parse_capacities(batch.where(F.col("topic") == "c").select("seq", "room", "capacity"))
-        caps.where(~F.col("valid")).select("seq", "room", "capacity").write.mode("overwrite").parquet(
-            f"{out_dir}/quarantine/v={batch_id}")
-        reached, held = batch.groupBy("topic").agg(F.max("seq").alias("seq")), earlier("held")
-        if held is not None:
-            reached = reached.unionByName(earlier("reached")).groupBy("topic").agg(F.max("seq").alias("seq"))
-        write_version(reached, f"{out_dir}/state/reached", batch_id)
-        tops = [row.seq for row in reached.collect()]  # one row for each topic
-        passed = F.col("seq") <= (min(tops) if len(tops) == 2 else LONG_MIN)
-        waiting = batch if held is None else held.unionByName(batch)
-        write_version(waiting.where(~passed), f"{out_dir}/state/held", batch_id)
-        states = _replayed(waiting.where(passed), earlier("rooms"), bucket_width).persist()
-        rooms.threshold_alerts(states.where(~F.col("pseudo"))).write.mode("overwrite").parquet(
-            f"{out_dir}/alerts/v={batch_id}")
-        last = states.groupBy("room").agg(F.max(F.struct("seq", "phase", "occupancy", "capacity")).alias("l"))
-        write_version(last.select("room", F.col("l.occupancy").alias("occupancy"),
-                                  F.col("l.capacity").alias("capacity")),
-                      f"{out_dir}/state/rooms", batch_id)
-        states.unpersist()
-        batch.unpersist()
-
-    _run(updates_stream.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint", trigger)
-    known = read_version(spark, f"{out_dir}/state/rooms")
-    if known is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    rest = _replayed(read_version(spark, f"{out_dir}/state/held"), known, bucket_width)
-    return (spark.read.parquet(f"{out_dir}/alerts").select("room", "seq", "phase", "alert")
-            .unionByName(rooms.threshold_alerts(rest.where(~F.col("pseudo")))))
-
-
-def capacity_monitor(moves: DataFrame, capacities: DataFrame, out_dir: str,
-                     trigger: dict | None = None, skip_unchanged: bool = False) -> DataFrame:
-    """``room_alerts_stream`` on two topics of Kafka records.
+
+def capacity_monitor(moves: DataFrame, capacities: DataFrame, out_dir: str, trigger: dict | None = None,
+                     skip_unchanged: bool = False, lateness_seconds: int = 120,
+                     idle_seconds: float = 60.0) -> DataFrame:
+    """Over-capacity alerts from two topics of Kafka records: ``room, timestamp, offset, phase, alert``.
 
     A move has the student as its key and the room as its value; a capacity
-    record has the room and its capacity. A null value is a delete.
+    record has the room and its capacity. A null value is a delete. Records are applied by
+    their timestamp, which may lie up to ``lateness_seconds`` behind others of the topic.
     """
-    m, c = changelog_records(moves), changelog_records(capacities)
-    return room_alerts_stream(
-        m.select(F.col("key").alias("student"), F.col("value").alias("room"), "seq"),
-        c.select(F.col("key").alias("room"), F.col("value").alias("capacity"), "seq"),
-        out_dir, trigger, skip_unchanged)
+    rule = alerts.Merging(lateness=lateness_seconds * 1_000_000, idle_seconds=idle_seconds)
+    rows = alerts.topic_rows(changelog_records(moves), changelog_records(capacities))
+    published = alerts.publish_alerts(rows, out_dir, rule, trigger, skip_unchanged)
+    return published.select(F.col("key").alias("room"), F.timestamp_micros("seq").alias("timestamp"), "offset",
+                            "phase", F.col("value").alias("alert"))
 
 
 ENTRY_SCHEMA = T.StructType([T.StructField("room", T.StringType()),
@@ -407,7 +336,7 @@ def hourly_entries_stream(moves: DataFrame, out_dir: str, lateness: str = "2 hou
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_log(batch, f"{out_dir}/result", batch_id)
 
-    _run(counts.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint", trigger)
+    run_stream(counts.writeStream.outputMode("update").foreachBatch(publish), f"{out_dir}/checkpoint", trigger)
     return _log_or_empty(spark, f"{out_dir}/result", ["room", "window_start"], ENTRY_SCHEMA)
 
 
@@ -434,5 +363,5 @@ def history_audit_stream(events: DataFrame, out_dir: str, trigger: dict | None =
         ops, _ = history.pair_operations(log)
         write_version(history.audit_history(ops), f"{out_dir}/audit", batch_id)
 
-    _run(events.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    run_stream(events.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
     return read_version(spark, f"{out_dir}/audit") or spark.createDataFrame([], AUDIT_SCHEMA)

@@ -26,6 +26,29 @@ def test_apply_changes_fixture(spark):
     assert got == {"a": ("a5", 1, 5), "b": ("bX", 1, 2), "c": ("c1", 1, 1), "d": ("d1", 1, 1)}
 
 
+def test_snapshot_rows_without_a_full_write_number_are_oldest(spark):
+    s = snap(spark, [("a", "old", 1, None), ("b", "old", None, 9), ("c", "old", None, None), ("d", "kept", 3, None)])
+    c = changes(spark, [("a", "new", 0, 1, 1), ("b", "new", 0, 1, 1), ("c", "new", 0, 1, 1)])
+    assert as_map(changelog.apply_changes(s, c)) == {
+        "a": ("new", 0, 1), "b": ("new", 0, 1), "c": ("new", 0, 1), "d": ("kept", 3, None)}
+    assert changelog.ignored_changes(s, c).isEmpty()
+
+
+def test_version_history(spark):
+    s = snap(spark, [("a", "a5", 1, 5), ("b", "b0", 1, None), ("z", "z1", 1, 1)])
+    c = changes(spark, [
+        ("a", "stale", 1, 4, 1), ("a", "a6", 1, 6, 2), ("a", "a6'", 1, 6, 70), ("a", "late", 1, 5, 80), ("a", "a9", 2, 1, 200),
+        ("b", "b1", 0, 1, 5), ("b", "lost", 0, 2, 9), ("b", "b3", 0, 3, 9), ("n", "n1", 1, 1, 3), ("n", "n1", 1, 1, 3)])
+    history = changelog.version_history(s, c, bucket_seconds=30)
+    seconds = lambda t: t and int(t.replace(tzinfo=dt.timezone.utc).timestamp() - T0.timestamp())
+    rows = [(r.key, r.value, seconds(r.valid_from), seconds(r.valid_to)) for r in history.collect()]
+    assert sorted(rows, key=lambda r: (r[0], r[2] or 0)) == [
+        ("a", "a5", None, 2), ("a", "a6", 2, 70), ("a", "a6'", 70, 200), ("a", "a9", 200, None),
+        ("b", "b0", None, 5), ("b", "b1", 5, 9), ("b", "b3", 9, None), ("n", "n1", 3, None), ("z", "z1", None, None)]
+    now = history.where("valid_to is null").select("key", "value", "epoch", "seq")
+    assert as_map(now) == as_map(changelog.apply_changes(s, c))
+
+
 def test_backfill_and_lookup(spark):
     s = snap(spark, [("a", "a5", 1, 5), ("b", "b2", 1, 2), ("c", "c0", None, None)])
     bulk = spark.createDataFrame([(1, "a", "old"), (2, "e", "e1"), (3, "e", "e2")],

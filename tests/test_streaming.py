@@ -2,15 +2,17 @@
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
+from pyspark.sql import functions as F, types as T
 
 from kestrel.operators import changelog, graph, ratings, rooms
-from kestrel.sources.streams import changelog_records, folder_stream
-from kestrel.streaming import jobs
+from kestrel.plans import rooms_jobs, stream_jobs
+from kestrel.sources.streams import folder_stream
+from kestrel.streaming import jobs, versions
 
 
 def split_to_folder(table, order_col, parts, folder, start=0):
@@ -145,26 +147,83 @@ def test_alert_stream_when_one_topic_lags(spark, data_root):
         assert run() == expect
 
 
+def plain_alerts(moves, caps):
+    """Record by record, as (room, second, offset, phase, alert); invalid capacities are left out by the caller."""
+    rooms_now, capacity, where, out = {}, {}, {}, []
+    over = lambda room: None not in (rooms_now.get(room), capacity.get(room)) and rooms_now[room] > capacity[room]
+    for second, side, offset, key, value in sorted(
+            [(t, 0, o, k, v) for t, o, k, v in moves] + [(t, 1, o, k, v) for t, o, k, v in caps], key=lambda r: r[:3]):
+        updates = [(2, key, None)] if side else [(0, where.get(key), -1), (1, value, 1)]
+        for phase, room, delta in updates:
+            if room is None:
+                continue
+            was = over(room)
+            if side:
+                capacity[room] = value if value is None else int(value)
+            else:
+                rooms_now[room] = (rooms_now.get(room) or 0) + delta
+            if over(room) or was:
+                out.append((room, second, offset, phase, str(rooms_now[room]) if over(room) else "OK"))
+        if not side:
+            where[key] = value
+    return sorted(out)
+
+
 def test_alerts_from_topic_records(spark, tmp_path):
-    """Made-up records with the columns of a Kafka source, read from files."""
-    schema = "key binary, value binary, timestamp timestamp, offset bigint"
+    """Made-up records, some late; one topic stops early, and the job is stopped and resumed."""
+    rnd = random.Random(5)
     start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    record = lambda second, key, value: (
-        key.encode(), value if value is None else value.encode(), start + dt.timedelta(seconds=second), second)
-    topics = {
-        "moves": [record(1, "ann", "A"), record(3, "bob", "A"), record(5, "cy", "A"), record(7, "bob", None)],
-        "capacities": [record(0, "A", "1"), record(4, "A", "5O"), record(6, "A", "2"), record(8, "B", "1")]}
-    tables = {name: spark.createDataFrame(rows_, schema) for name, rows_ in topics.items()}
-    for name, table in tables.items():
-        table.write.parquet(f"{tmp_path}/{name}")
-    moves, caps = (changelog_records(table) for table in tables.values())
-    expect = rooms.capacity_alerts(
-        moves.select(F.col("key").alias("student"), F.col("value").alias("room"), "seq"),
-        caps.select(F.col("key").alias("room"), F.col("value").alias("capacity"), "seq"))
-    got = jobs.capacity_monitor(*(folder_stream(spark, f"{tmp_path}/{name}", table.schema)
-                                  for name, table in tables.items()), f"{tmp_path}/out")
-    assert [r.alert for r in got.orderBy("seq", "phase").collect()] == ["2", "3", "3", "OK"]
-    assert rows(got) == rows(expect.select(*got.columns))
+    moves = [(i + rnd.choice([0, 0, 0, -8]), i, f"s{rnd.randint(0, 9)}", rnd.choice(["A", "B", "C", None])) for i in range(8, 120)]
+    caps = [(i, i, rnd.choice("ABC"), rnd.choice(["1", "2", "3", None])) for i in range(10, 40, 3)]
+    schema = "key binary, value binary, timestamp timestamp, offset bigint"
+    binary = lambda text: text if text is None else text.encode()
+
+    def arrive(name, records):
+        rows_ = [(binary(k), binary(v), start + dt.timedelta(seconds=t), o) for t, o, k, v in records]
+        spark.createDataFrame(rows_, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{name}")
+
+    def run():
+        source = lambda name: folder_stream(spark, f"{tmp_path}/{name}", T._parse_datatype_string(schema), 1)
+        jobs.capacity_monitor(source("moves"), source("capacities"), f"{tmp_path}/out", lateness_seconds=10)
+        sink = spark.read.parquet(f"{tmp_path}/out/alerts")  # what others can read
+        return sorted((r.key, r.seq // 1_000_000 - int(start.timestamp()), r.offset, r.phase, r.value) for r in sink.collect())
+
+    arrive("moves", moves[:40])
+    arrive("capacities", caps + [(41, 41, "A", "5O"), (42, 42, None, "1")])
+    assert run() == plain_alerts(moves[:40], caps)
+    later = [(t + 20, o, k, v) for t, o, k, v in moves[40:]]
+    arrive("moves", later[:30])
+    arrive("moves", later[30:])
+    expected = plain_alerts(moves[:40] + later, caps)
+    assert len(expected) > 20 and run() == expected
+    assert run() == expected
+    assert spark.read.parquet(f"{tmp_path}/out/quarantine").count() == 1
+
+
+def test_alert_table_follows_the_published_records(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    tables = {name: pq.read_table(os.path.join(src, f"{name}.parquet")).sort_by("seq") for name in ("room_moves", "room_capacities")}
+    cut = tables["room_moves"].column("seq").to_pylist()[3 * len(tables["room_moves"]) // 4]
+    for later in (False, True):
+        for name, table in tables.items():
+            part = table.filter((pc.greater_equal if later else pc.less)(table.column("seq"), cut))
+            split_to_folder(part, "seq", 1, f"{tmp_path}/{name}.parquet", start=int(later))
+        for _ in range(2):  # again on the same input: nothing changes
+            table = stream_jobs.room_alert_changelog(spark, str(tmp_path), f"{tmp_path}/out")
+            published = rooms_jobs.room_alerts_batch(spark, str(tmp_path))
+            last = published.groupBy("room").agg(F.max(F.struct("seq", "phase", "alert")).alias("l"))
+            assert rows(table) == rows(last.select("room", "l.alert", "l.seq"))
+
+
+def test_tables_of_changes(spark, tmp_path):
+    expected = {}
+    for version in range(7):
+        changed = {k: version for k in range(version, version + 3)}
+        expected |= changed
+        versions.write_changes(spark.createDataFrame([*changed.items()], "k int, x int"), f"{tmp_path}", version, ["k"], 3)
+        assert dict(versions.current_rows(spark, f"{tmp_path}", ["k"]).collect()) == expected
+    assert versions.committed_versions(spark, f"{tmp_path}/whole") == [2, 5]
+    assert dict(versions.current_rows(spark, f"{tmp_path}", ["k"], before=1).collect()) == {0: 0, 1: 0, 2: 0}
 
 
 def test_audit_stream_matches_batch(spark, data_root):
