@@ -155,3 +155,25 @@ def largest(labels: DataFrame, k: int = 10) -> DataFrame:
     top = sizes.orderBy(*order).limit(k)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
                       "component", "n_vertices")
+
+
+def edges_by_component(edges: DataFrame) -> DataFrame:
+    """Each distinct edge once with its component: ``src, dst, component``, src being the smaller end."""
+    pairs = distinct_pairs(edges)
+    labels = connected_components(edges)
+    return pairs.join(labels, pairs.u == labels.vertex).select(
+        F.col("u").alias("src"), F.col("v").alias("dst"), "component")
+
+
+def write_by_component(edges: DataFrame, path: str, file_edges: int = 1_000_000) -> DataFrame:
+    """Write ``src, dst, component`` so that a component stands in one file, and return the written copy.
+
+    Only a component of more than ``file_edges`` edges is spread over several files.
+    """
+    sizes = edges.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / file_edges).alias("parts"))
+    total = sizes.agg(F.sum("parts")).head()[0] or 1
+    placed = edges.join(sizes, "component").withColumn("part", F.pmod(F.xxhash64("src", "dst"), "parts"))
+    n_files = min(total, -(-edges.count() // file_edges) + sizes.where("parts > 1").count() + 1)
+    (placed.repartitionByRange(int(n_files), "component", "part").sortWithinPartitions("component", "src", "dst")
+     .select("src", "dst", "component").write.mode("overwrite").parquet(path))
+    return edges.sparkSession.read.parquet(path)

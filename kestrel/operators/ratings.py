@@ -148,20 +148,20 @@ def token_counts(lines: DataFrame, line_col: str = "line", sep: str = ",") -> Da
             .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
 
 
-def heavy_tokens(lines: DataFrame, support: float = 0.0015, line_col: str = "line",
+def heavy_tokens(lines: DataFrame, support: float = 0.00175, tracked: int = 1 << 14, line_col: str = "line",
                  sep: str = ",") -> DataFrame:
-    """Tokens holding at least ``support`` of all tokens: ``token, n_est``.
+    """Tokens holding about ``support`` of all tokens or more: ``token, n_est``.
 
-    The counts come from the distributed partial aggregation, so every
-    estimate is exact (zero additive error); the threshold reports every
-    token above 0.002 N and none below 0.001 N with the default support.
+    Each task keeps a summary of at most ``tracked`` tokens, and the summaries are merged, so
+    neither memory nor shuffle grows with the number of different tokens. An estimate is never
+    too low, and too high by at most ``3.5 / tracked`` of all tokens. With the defaults, every token above
+    0.002 of all is reported and none below 0.001.
     """
-    counts = token_counts(lines, line_col, sep)
-    # The total is one row; it is joined on a constant key as a broadcast.
-    total = counts.agg(F.sum("n").alias("total")).withColumn("one", F.lit(1))
-    return (counts.withColumn("one", F.lit(1)).join(F.broadcast(total), "one")
-            .where(F.col("n") >= F.col("total") * support)
-            .select("token", F.col("n").alias("n_est")))
+    tokens = lines.select(F.explode(split_tokens(line_col, sep)).alias("token"))
+    most = int(1 / support) + 1  # no more tokens can hold so large a share
+    found = tokens.agg(F.expr(f"approx_top_k(token, {2 * most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return found.select(F.explode("top").alias("t"), "n").where(F.col("t.count") >= F.col("n") * support).select(
+        F.col("t.item").alias("token"), F.col("t.count").alias("n_est"))
 
 
 def rating_value_histogram(wide: DataFrame) -> DataFrame:

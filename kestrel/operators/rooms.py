@@ -281,3 +281,28 @@ def hourly_entries(moves: DataFrame, hours: int = 1) -> DataFrame:
 def clean_moves_with_time(moves: DataFrame) -> DataFrame:
     return (moves.select("seq", "student", "room", "sent_at").where(F.col("student").isNotNull())
             .distinct())
+
+
+def hourly_use(moves: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Time spent in each room in each hour (UTC): ``room, hour, student_seconds, n_students``.
+
+    ``moves`` has ``student, room, seq, offset``, with ``seq`` in microseconds. A student stays in a room
+    until the student's next move, or until the last move of all. Stays are cut at full hours first
+    and added up by student and hour, so a crowded room is spread over many tasks.
+    """
+    hour = 3_600_000_000
+    moves = moves.where(F.col("student").isNotNull()).select("student", "room", "seq", "offset")
+    last = moves.agg(F.max("seq").alias("last"))  # one row
+    following = keyed_prefix(moves, ["student"], [F.col("seq").desc(), F.col("offset").desc()],
+                             -seq_bucket("seq", bucket_seconds * 1_000_000),
+                             [Prefix("next", "min", F.col("seq"), include_current=False)])
+    stays = (following.where(F.col("room").isNotNull()).crossJoin(F.broadcast(last))
+             .withColumn("until", F.coalesce("next", "last")).where(F.col("until") > F.col("seq")))
+    hour_of = lambda micros: F.floor(micros / F.lit(hour)).cast("bigint")
+    pieces = stays.select("student", "room", "seq", "until",
+                          F.explode(F.sequence(hour_of(F.col("seq")), hour_of(F.col("until") - 1))).alias("h"))
+    spent = F.least("until", (F.col("h") + 1) * hour) - F.greatest("seq", F.col("h") * hour)
+    return (pieces.groupBy("room", "h", "student").agg(F.sum(spent).alias("micros"))
+            .groupBy("room", "h").agg(F.sum("micros").alias("micros"), F.count(F.lit(1)).alias("n_students"))
+            .select("room", F.timestamp_micros(F.col("h") * hour).alias("hour"),
+                    (F.col("micros") / F.lit(1_000_000.0)).alias("student_seconds"), "n_students"))

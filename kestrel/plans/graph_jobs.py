@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.operators import graph
 from kestrel.session import work_dir
 from kestrel.sources.sinks import save_table, write_delimited
-from kestrel.sources.text import read_line_table
+from kestrel.sources.text import read_edge_list, read_line_table
 
 
 def _parsed(spark, data_dir):
@@ -144,3 +144,13 @@ SELECT coalesce(a.v, b.v) AS vertex, a.component AS component_a, b.component AS
 FROM cc_r a FULL OUTER JOIN cb_r b ON a.v = b.v
 WHERE a.component IS DISTINCT FROM b.component
 """
+
+
+def split_graph_by_component(spark: SparkSession, folder: str, out_dir: str | None = None,
+                             file_edges: int = 1_000_000) -> DataFrame:
+    """The distinct edges of a folder of edge-list text files, written with each component's edges together."""
+    out = out_dir or work_dir(spark, "split_graph_by_component")
+    parsed = read_edge_list(spark, folder)
+    save_table(graph.invalid_lines(parsed), f"{out}/quarantine")
+    edges = save_table(graph.edges_by_component(graph.valid_edges(parsed)), f"{out}/labelled")
+    return graph.write_by_component(edges, f"{out}/edges", file_edges)

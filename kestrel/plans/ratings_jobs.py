@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from kestrel.operators import pairs, predict, ratings
 from kestrel.operators.compare import diff_results
 from kestrel.session import work_dir
 from kestrel.sources.sinks import save_table, write_delimited
-from kestrel.sources.text import read_line_table
+from kestrel.sources.text import read_line_table, read_lines
 
 # DuckDB views of the wide and long forms, shared by the SQL statements below.
 _CELLS_SQL = """
@@ -289,6 +291,26 @@ def merge_rating_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merged
 
 
+def rating_folder_reports(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Four reports on a folder of rating text files, each written to a text folder: ``report, line``.
+
+    Cells that are neither empty nor a rating are written to a quarantine folder.
+    """
+    out = out_dir or work_dir(spark, "rating_folder_reports")
+    lines = read_lines(spark, folder)
+    wide = ratings.parse_rating_lines(lines)
+    save_table(ratings.malformed_cells(wide), f"{out}/quarantine")
+    reports = {"top_raters": ratings.top_rater_lines(ratings.top_raters(wide)).select("line"),
+               "rating_count": ratings.count_ratings(wide),
+               "ratings_per_user": ratings.ratings_per_user(wide),
+               "token_counts": ratings.token_counts(lines)}
+    for name, report in reports.items():
+        write_delimited(report, f"{out}/{name}")
+    written = [spark.read.text(f"{out}/{name}").select(F.lit(name).alias("report"), F.col("value").alias("line"))
+               for name in reports]
+    return reduce(DataFrame.unionByName, written)
+
+
 def approx_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heavy-hitter tokens with their counts."""
     return ratings.heavy_tokens(_lines(spark, data_dir))

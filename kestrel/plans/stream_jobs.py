@@ -101,8 +101,7 @@ def windowed_room_entries(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def history_audit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Linearizability audit of the client log as it streams in."""
+    """Linearizability audit of each ten-minute window of the client log, as it streams in."""
     out = out_dir or work_dir(spark, "history_audit_stream")
     events = table_stream(spark, data_dir, "op_events", max_files_per_trigger=max_files_per_trigger)
-    return jobs.history_audit_stream(
-        events.select("event_id", "client", "thread_id", "ts", "kind", "op", "key", "value"), out)
+    return jobs.history_audit_stream(events, out)

@@ -7,7 +7,7 @@ end a title at the first comma whatever the quoting.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kestrel.sources.tables import has_table, read_table
@@ -25,6 +25,22 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
                     F.col("value").alias("line")))
 
 
+def read_ordered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of text files as ``seq, line``: numbered from 1 on, by file name, then by place in the file.
+
+    Large files are read in parts by many tasks. Each task numbers the lines of its part, and
+    a running sum of the parts' line counts says where each part begins. No line is sorted.
+    """
+    lines = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("id"), F.col("value").alias("line"))
+    parts = lines.groupBy("file", "start").agg(F.min("id").alias("first"), F.count("id").alias("n"))
+    earlier = Window.orderBy("file", "start").rowsBetween(Window.unboundedPreceding, -1)
+    begins = parts.select("file", "start", "first", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return lines.join(begins, ["file", "start"]).select(
+        (F.col("before") + F.col("id") - F.col("first") + 1).alias("seq"), "line")
+
+
 def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``line_id, line`` of a table of lines.
 

@@ -14,8 +14,8 @@ from kestrel.functions.text import split_tokens
 from kestrel.operators import changelog, graph, history, ratings, rooms
 from kestrel.sources.streams import changelog_records
 from kestrel.streaming import alerts
-from kestrel.streaming.versions import (committed_versions, latest_rows, read_version, run_stream, write_log,
-                                        write_version)
+from kestrel.streaming.versions import (committed_versions, current_rows, latest_rows, read_version, run_stream,
+                                        write_changes, write_log, write_version)
 
 
 def _log_or_empty(spark: SparkSession, root: str, keys: list[str], schema: T.StructType) -> DataFrame:
@@ -99,35 +99,55 @@ LABEL_SCHEMA = T.StructType([T.StructField("vertex", T.LongType()),
 def edge_components_stream(lines: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Connected components kept current over a stream of edge-list lines.
 
-    Components only merge, so a batch relabels only the components its edges
-    touch: their members (as edges to their component) and the batch's
-    edges go through the components job, and every other vertex keeps its
-    label. Each batch writes a new labelling version. Invalid lines go to a
-    quarantine folder per batch.
+    A vertex is labelled once, when it first comes. Later, components only
+    merge, and a batch logs which ones did: it writes its new vertices and the
+    components it merged, but no label of the vertices in them. A vertex's component is its first
+    label, or what that was merged into. Invalid lines go to a quarantine folder per batch.
     """
     spark = lines.sparkSession
+    labels_dir, merges_dir = f"{out_dir}/labels", f"{out_dir}/merges"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         parsed = graph.parse_edge_lines(batch).persist()
         graph.invalid_lines(parsed).write.mode("overwrite").parquet(f"{out_dir}/quarantine/v={batch_id}")
-        edges = graph.valid_edges(parsed).select("src", "dst")
-        prev = read_version(spark, f"{out_dir}/labels", before=batch_id)
-        if prev is None:
-            labels = graph.connected_components(edges)
+        edges = graph.distinct_pairs(graph.valid_edges(parsed))
+        labels = current_rows(spark, labels_dir, ["vertex"], before=batch_id)
+        merges = current_rows(spark, merges_dir, ["merged"], before=batch_id)
+        ends = edges.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
+        if labels is None:
+            known = ends.withColumns({"is_new": F.lit(True), "at": F.col("vertex")})
         else:
-            ends = edges.select(F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-            touched = (ends.join(prev, "vertex", "left")
-                       .select(F.coalesce("component", "vertex").alias("component")).distinct())
-            members = prev.join(touched, "component", "left_semi")
-            sub = edges.unionByName(members.select(F.col("vertex").alias("src"),
-                                                   F.col("component").alias("dst")))
-            fresh = graph.connected_components(sub)
-            labels = prev.join(fresh.select("vertex"), "vertex", "left_anti").unionByName(fresh)
-        write_version(labels, f"{out_dir}/labels", batch_id)
-        parsed.unpersist()
+            known = _labelled(ends.join(labels, "vertex", "left"), merges).select(
+                "vertex", F.col("component").isNull().alias("is_new"), F.coalesce("component", "vertex").alias("at"))
+        known = known.persist()
+        end = lambda name: known.select(F.col("vertex").alias(name), F.col("at").alias(f"{name}_at"))
+        between = edges.join(end("u"), "u").join(end("v"), "v").select(
+            F.col("u_at").alias("src"), F.col("v_at").alias("dst")).distinct()
+        joined = graph.connected_components(between).persist()
+        new = known.where("is_new").join(joined, "vertex").select("vertex", "component")
+        write_changes(new, labels_dir, batch_id, ["vertex"])
+        moved = (joined.where(F.col("vertex") != F.col("component"))
+                 .join(known.where("is_new").select("vertex"), "vertex", "left_anti")
+                 .select(F.col("vertex").alias("merged"), F.col("component").alias("into")))
+        if merges is not None:  # what was merged into one of these before goes along
+            before = merges.select(F.col("merged").alias("first"), F.col("into").alias("merged"))
+            moved = moved.unionByName(before.join(moved, "merged").select(F.col("first").alias("merged"), "into"))
+        write_changes(moved, merges_dir, batch_id, ["merged"])
+        for table in (parsed, known, joined):
+            table.unpersist()
 
     run_stream(lines.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
-    return read_version(spark, f"{out_dir}/labels") or spark.createDataFrame([], LABEL_SCHEMA)
+    labels = current_rows(spark, labels_dir, ["vertex"])
+    if labels is None:
+        return spark.createDataFrame([], LABEL_SCHEMA)
+    return _labelled(labels, current_rows(spark, merges_dir, ["merged"]))
+
+
+def _labelled(labels: DataFrame, merges: DataFrame | None) -> DataFrame:
+    if merges is None:
+        return labels
+    return labels.join(merges, F.col("component") == F.col("merged"), "left").select(
+        "vertex", F.coalesce("into", "component").alias("component"))
 
 
 # ---------------------------------------------------------------- key-value
@@ -342,26 +362,66 @@ def hourly_entries_stream(moves: DataFrame, out_dir: str, lateness: str = "2 hou
 
 # ---------------------------------------------------------------- history
 
-AUDIT_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("n_ops", T.LongType()),
-                             T.StructField("n_junk_reads", T.LongType()),
-                             T.StructField("n_violations", T.LongType())])
+AUDIT_SCHEMA = ("window_start timestamp, key string, n_ops long, n_unmatched_reads long, n_violations long")
+EVENT_COLUMNS = ["event_id", "client", "thread_id", "ts", "kind", "op", "key", "value"]
+
 
+def history_audit_stream(events: DataFrame, out_dir: str, trigger: dict | None = None, length_minutes: int = 10,
+                         every_minutes: int = 5, lateness_seconds: int = 60) -> DataFrame:
+    """Linearizability audit of a client log that goes on for ever, as ``history.audit_windows``.
 
-def history_audit_stream(events: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
-    """Linearizability audit of a client log, refreshed after every micro-batch.
+    A window is audited once it closes: when the log is ``lateness_seconds`` past its end. By then
+    late lines have come and its operations were answered or count as unanswered. Only lines that
+    windows still open may need are kept, so a batch costs as much as its own lines and
+    the open windows, however long the log is. Lines that come later than that are written to ``late``.
 
-    Each batch is appended to the stored log (one folder per batch id) and
-    the audit is recomputed over the stored log, because a late log line can
-    change how invocations pair with responses anywhere in its thread. The
-    cost of a batch therefore grows with the stored log.
+    When the input ends, open windows are audited with what is there. If the job is resumed,
+    they are audited again as they close, and the newest audit of a window counts.
     """
     spark = events.sparkSession
+    every, length = every_minutes * 60, length_minutes * 60
+    seconds = lambda column: F.unix_micros(column) / F.lit(1_000_000)
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch, f"{out_dir}/events", batch_id)
-        log = spark.read.parquet(f"{out_dir}/events").where(F.col("v") <= batch_id).drop("v")
+    def audit(log: DataFrame, version: int, first: int | None, last: int | None) -> None:
+        """Audit the windows that start from ``first`` to ``last``, in seconds; None: no bound."""
         ops, _ = history.pair_operations(log)
-        write_version(history.audit_history(ops), f"{out_dir}/audit", batch_id)
+        if last is not None:
+            ops = ops.where(seconds("invoked_at") < last + length)
+        found = history.audit_windows(ops, f"{length_minutes} minutes", f"{every_minutes} minutes")
+        start = seconds("window_start")
+        if first is not None:
+            found = found.where(start >= first)
+        write_version(found if last is None else found.where(start <= last), f"{out_dir}/audit", version)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        version = 2 * batch_id  # odd numbers are for what is left when the input ends
+        state = read_version(spark, f"{out_dir}/state/next", before=version)
+        kept = read_version(spark, f"{out_dir}/state/open", before=version)
+        first = state.head().first if state else None
+        batch = batch.select(EVENT_COLUMNS)
+        if first is not None:
+            batch = batch.persist()
+            batch.where(seconds("ts") < first).write.mode("overwrite").parquet(f"{out_dir}/late/v={version}")
+            batch = batch.where(seconds("ts") >= first)
+        log = (batch if kept is None else kept.unionByName(batch)).persist()
+        reached = log.agg(F.max(seconds("ts"))).head()[0]
+        following = first
+        if reached is not None:
+            last = int(reached - lateness_seconds - length) // every * every  # start of the last window that closes
+            if first is None or last >= first:
+                audit(log, version, first, last)
+                following = last + every
+        write_version(log if following is None else log.where(seconds("ts") >= following), f"{out_dir}/state/open", version)
+        write_version(spark.createDataFrame([(following,)], "first long"), f"{out_dir}/state/next", version)
+        log.unpersist()
 
     run_stream(events.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
-    return read_version(spark, f"{out_dir}/audit") or spark.createDataFrame([], AUDIT_SCHEMA)
+    done = committed_versions(spark, f"{out_dir}/state/next")
+    if not done:
+        return spark.createDataFrame([], AUDIT_SCHEMA)
+    if trigger is None:
+        first = read_version(spark, f"{out_dir}/state/next").head().first
+        audit(read_version(spark, f"{out_dir}/state/open"), done[-1] + 1, first, None)
+    audits = spark.read.parquet(f"{out_dir}/audit")
+    newest = audits.groupBy("window_start").agg(F.max("v").alias("v"))
+    return audits.join(newest, ["window_start", "v"]).drop("v")

@@ -25,7 +25,7 @@ def folders(spark, data_root, tmp_path_factory):
     (stream_jobs.rating_token_count_stream, ratings_jobs.rating_token_count),
     (stream_jobs.edge_stream_components, graph_jobs.edge_list_components),
     (stream_jobs.kv_change_stream_apply, kv_jobs.kv_apply_changes),
-    (stream_jobs.history_audit_stream, history_jobs.history_audit),
+    (stream_jobs.history_audit_stream, history_jobs.history_audit_per_window),
     (stream_jobs.room_occupancy_stream, rooms_jobs.room_occupancy),
     (stream_jobs.student_current_rooms_stream, rooms_jobs.student_current_rooms),
 ], ids=lambda f: f.__name__)

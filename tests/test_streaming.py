@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F, types as T
 
-from kestrel.operators import changelog, graph, ratings, rooms
+from kestrel.operators import changelog, graph, history, ratings, rooms
 from kestrel.plans import rooms_jobs, stream_jobs
 from kestrel.sources.streams import folder_stream
 from kestrel.streaming import jobs, versions
@@ -226,18 +226,34 @@ def test_tables_of_changes(spark, tmp_path):
     assert dict(versions.current_rows(spark, f"{tmp_path}", ["k"], before=1).collect()) == {0: 0, 1: 0, 2: 0}
 
 
-def test_audit_stream_matches_batch(spark, data_root):
-    from kestrel.operators import history
-    src = os.path.join(data_root, "sf0.001")
-    tmp = tempfile.mkdtemp(prefix="kestrel-stream-")
-    # Split by line number: late lines land in later batches than their neighbours in time.
-    split_to_folder(pq.read_table(os.path.join(src, "op_events.parquet")), "event_id", 3, f"{tmp}/events")
-    schema = spark.read.parquet(os.path.join(src, "op_events.parquet")).schema
-    cols = ["event_id", "client", "thread_id", "ts", "kind", "op", "key", "value"]
-    got = jobs.history_audit_stream(folder_stream(spark, f"{tmp}/events", schema, 1).select(*cols),
-                                    f"{tmp}/audit")
-    ops, _ = history.pair_operations(spark.read.parquet(os.path.join(src, "op_events.parquet")))
-    assert rows(got) == rows(history.audit_history(ops))
+def test_audit_stream_closes_windows(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001", "op_events.parquet")
+    table, schema = pq.read_table(src).sort_by("event_id"), spark.read.parquet(src).schema
+    expected = lambda log: rows(history.audit_windows(history.pair_operations(log)[0]))
+    run = lambda: rows(jobs.history_audit_stream(folder_stream(spark, f"{tmp_path}/events", schema, 1), f"{tmp_path}/audit"))
+    # By line number: late lines come in later batches than their neighbours in time.
+    half = table.num_rows // 2
+    split_to_folder(table.slice(0, half), "event_id", 2, f"{tmp_path}/events")
+    assert run() == expected(spark.read.parquet(f"{tmp_path}/events"))
+    split_to_folder(table.slice(half), "event_id", 2, f"{tmp_path}/events", start=10)
+    assert run() == expected(spark.read.parquet(src))
+    kept = versions.read_version(spark, f"{tmp_path}/audit/state/open").count()
+    assert kept < table.num_rows / 3  # an hour of lines, of which the last open windows are left
+    assert spark.read.parquet(f"{tmp_path}/audit/late").isEmpty()
+
+
+def test_edge_stream_logs_merges(spark, tmp_path):
+    schema = "line_id long, line string"
+    parts = [["5 6", "8 9", "20 21", "x"], ["6 8", "30 30"], ["1 9", "21 30", "5 6"], ["2 20"], ["40 1", "7 2"]]
+    for i, part in enumerate(parts):
+        spark.createDataFrame([*enumerate(part)], schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/edges")
+        seen = [tuple(map(int, line.split())) for p in parts[:i + 1] for line in p if line != "x"]
+        labels = jobs.edge_components_stream(folder_stream(spark, f"{tmp_path}/edges", T._parse_datatype_string(schema)),
+                                             f"{tmp_path}/out")
+        assert rows(labels) == rows(graph.connected_components(spark.createDataFrame(seen, "src long, dst long")))
+    written = lambda kind: spark.read.parquet(f"{tmp_path}/out/{kind}/changes").groupBy("v").count()
+    assert dict(written("labels").collect()) == {0: 6, 1: 1, 2: 1, 3: 1, 4: 2}
+    assert dict(written("merges").collect()) == {1: 1, 2: 3, 3: 2}
 
 
 def test_kv_stream_resumes_with_new_files(spark, data_root):
