@@ -4,7 +4,11 @@ Known forms are found by pattern. Beyond them, each long string of letters and
 digits is a candidate. Its encoding is inferred from its characters, and three
 tests ask whether it could be random data in that encoding: a chi-squared test
 that all symbols are equally likely, a runs test, and a test of the
-correlation between neighbours. Natural words and identifiers fail them.
+correlation between neighbours. Long words and identifiers fail them.
+
+Short strings hold too little evidence for these tests, so a string is first read as
+a name: names go on in the same kind of letter and have more vowels than chance
+gives. A string that is likelier as a name than as random data is no candidate.
 
 The candidates that fail are dismissed under the Benjamini-Hochberg procedure,
 carried out for each encoding and range of lengths by itself, because short
@@ -20,6 +24,7 @@ returned, so other columns can't clash with the results.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
@@ -46,6 +51,12 @@ ENCODINGS = (
      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
 
+#: Neighbours of the same kind (upper case, lower case, digit, sign), a capital before a small letter,
+#: other neighbours; vowels and other letters: how frequent in names, and in random data.
+IN_NAMES = (0.74, 0.10, 0.16, 0.38, 0.62)
+IN_RANDOM = {"hex": (0.53, 0.0, 0.47, 0.33, 0.67), "base32": (0.70, 0.0, 0.30, 0.19, 0.81),
+             "base64": (0.355, 0.165, 0.48, 0.19, 0.81)}
+
 #: Ranges of lengths that are controlled by themselves begin at these lengths.
 LENGTHS = (20, 28, 40, 64, 128)
 
@@ -146,6 +157,23 @@ def correlation_p(values: Column) -> Column:
                     lambda a, b: a * b)) / power)))))
 
 
+def reads_as_name(match: Column, encoding: str) -> Column:
+    """Whether a string is likelier as a name than as random data in the encoding."""
+    weights = [math.log(name / chance) if chance else 0.0 for name, chance in zip(IN_NAMES, IN_RANDOM[encoding])]
+    upper, lower, digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz", "0123456789"
+    kinds = F.translate(match, upper + lower + digits + "+/-_=", "A" * 26 + "a" * 26 + "0" * 10 + "-----")
+
+    def likelier(kinds: Column) -> Column:
+        changes = F.length(F.regexp_replace(kinds, r"(.)\1+", "$1")) - 1
+        capitals = (F.length(kinds) - F.length(F.replace(kinds, F.lit("Aa"), F.lit("")))) / 2
+        letters = F.length(F.translate(kinds, "0-", ""))
+        vowels = F.length(match) - F.length(F.translate(match, "aeiouAEIOU", ""))
+        counts = (F.length(kinds) - 1 - changes, capitals, changes - capitals, vowels, letters - vowels)
+        return sum(count * F.lit(weight) for count, weight in zip(counts, weights)) > 0
+
+    return let(kinds, likelier)
+
+
 def randomness(match: Column) -> Column:
     """``encoding, range, step``: the inferred encoding (null: none), the range of lengths, and
     the p-value of being random in that encoding as ``exp(-step / P_STEPS)``, rounded up."""
@@ -163,13 +191,12 @@ def randomness(match: Column) -> Column:
 
     size = F.length(match)
     scope = sum((size >= least).cast("int") for least in LENGTHS)
-    # Encoded data of this length has digits and letters; words, names and numbers do not.
-    mixed = match.rlike("[0-9]") & match.rlike("[A-Za-z]")
+    lettered = match.rlike("[A-Za-z]")  # else a number
     result = F.lit(None).cast("struct<encoding: string, range: int, step: int>")
     for name, pattern, alphabet in reversed(ENCODINGS):
-        result = F.when(mixed & match.rlike(pattern), F.struct(
-            F.lit(name).alias("encoding"), scope.alias("range"),
-            tested(alphabet).alias("step"))).otherwise(result)
+        found = F.when(~reads_as_name(match, name), F.struct(
+            F.lit(name).alias("encoding"), scope.alias("range"), tested(alphabet).alias("step")))
+        result = F.when(lettered & match.rlike(pattern), found).otherwise(result)
     return result
 
 

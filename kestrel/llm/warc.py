@@ -9,7 +9,8 @@ second run, or a task that is repeated after a loss, gives the same records.
 
 Defined results for odd rows: what is not a WARC response record (null and
 cut-off records too) gives one row of type ``invalid`` without a record. An
-empty body converts to an empty text. Repeated rows give repeated records.
+empty body converts to an empty text. Chunked and compressed bodies are decoded first, a
+damaged one as far as it goes; one in an unknown encoding has no text, and its metadata says so. Repeated rows give repeated records.
 Only the key columns of the input are returned, so other columns can't clash.
 """
 
@@ -20,9 +21,11 @@ import hashlib
 import html
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 #: What ends a line of text when its tag begins or ends.
@@ -64,6 +67,62 @@ def decode(body: bytes, content_type: str) -> str:
         return body.decode("utf-8", "replace")
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """The content of a chunked body; archives that have joined the chunks already keep the header."""
+    parts, at = [], 0
+    while size := re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n").match(body, at):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[size.end():size.end() + length])
+        at = size.end() + length + 2
+    return b"".join(parts) if parts else body
+
+
+def inflated(body: bytes, window: int) -> bytes:
+    """All streams of a compressed body, as far as they are whole."""
+    parts = []
+    while body:
+        stream = zlib.decompressobj(window)
+        try:
+            for at in range(0, len(body), 1 << 14):
+                parts.append(stream.decompress(body[at:at + (1 << 14)]))
+                if stream.eof:
+                    break
+        except zlib.error:
+            break
+        body = stream.unused_data + body[at + (1 << 14):] if stream.eof else b""
+    return b"".join(parts)
+
+
+def unzstd(body: bytes) -> bytes:
+    stream, parts = zstandard.ZstdDecompressor().decompressobj(), []
+    try:
+        for at in range(0, len(body), 1 << 14):
+            parts.append(stream.decompress(body[at:at + (1 << 14)]))
+    except zstandard.ZstdError:
+        pass
+    return b"".join(parts)
+
+
+def decoded_body(body: bytes, http: list[tuple[str, str]]) -> bytes | None:
+    """The body without its transfer and content encodings; None if one of them is unknown."""
+    coded = lambda field: [part.strip().lower() for name, value in http if name.lower() == field
+                           for part in value.split(",")]
+    for encoding in [*reversed(coded("transfer-encoding")), *reversed(coded("content-encoding"))]:
+        if encoding == "chunked":
+            body = joined_chunks(body)
+        elif encoding in ("gzip", "x-gzip"):
+            body = inflated(body, 31) if body[:2] == b"\x1f\x8b" else body  # else stored decoded
+        elif encoding == "deflate":
+            body = inflated(body, 15) or inflated(body, -15)
+        elif encoding == "zstd":
+            body = unzstd(body)
+        elif encoding not in ("", "identity"):
+            return None
+    return body
+
+
 def warc_record(fields: dict[str, str], content: str) -> str:
     data = content.encode()
     fields = fields | {"WARC-Block-Digest": digest(data), "Content-Length": str(len(data))}
@@ -83,13 +142,14 @@ def derivatives(record: bytes | None) -> Iterator[tuple]:
     head, _, body = block[:int(length)].partition(b"\r\n\r\n")
     status, http = header_fields(head)
     kind = next((value for name, value in http if name.lower() == "content-type"), "")
-    page = decode(body, kind)
+    plain = decoded_body(body, http)
+    page = decode(plain or b"", kind)
     text = html_text(page) if "html" in kind.lower() or not kind else page
     title = re.search(r"<title[^>]*>([^<]*)", page, re.I)
     about = [("http-status", status), *((f"http-{name.lower()}", value) for name, value in http),
              ("source-payload-digest", source.get("warc-payload-digest") or digest(body)),
              ("title", " ".join(html.unescape(title[1]).split()) if title else ""),
-             ("text-characters", str(len(text)))]
+             ("text-characters", str(len(text))), *([("undecoded", "true")] if plain is None else [])]
     name = lambda part: f"<{uuid.uuid5(uuid.NAMESPACE_URL, source['warc-record-id'] + part).urn}>"
     for part, other, mime, content in (
             ("conversion", "metadata", "text/plain; charset=utf-8", text),

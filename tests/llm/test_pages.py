@@ -2,6 +2,9 @@
 
 import gzip
 import os
+import zlib
+
+import zstandard
 
 from kestrel.llm import url_filter, warc
 
@@ -76,5 +79,28 @@ def test_derivatives(spark, out_dir):
     assert written.count("WARC/1.1\r\n") == 4 and written.endswith("\r\n\r\n")
 
 
+def test_encoded_bodies():
+    page = b"<p>" + b" ".join(b"word%d" % i for i in range(20_000))
+    text = warc.html_text(page.decode())
+    chunked = lambda data: b"".join(b"%x;a=b\r\n%s\r\n" % (len(part), part) for part in (
+        data[:10], data[10:5000], data[5000:])) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    bodies = [(b"Content-Encoding: gzip", gzip.compress(page)), (b"Content-Encoding: deflate", zlib.compress(page)),
+              (b"Content-Encoding: deflate", raw.compress(page) + raw.flush()), (b"Transfer-Encoding: chunked", chunked(page)),
+              (b"Transfer-Encoding: chunked\r\nContent-Encoding: x-gzip", chunked(gzip.compress(page))),
+              (b"Content-Encoding: gzip", gzip.compress(page[:9000]) + gzip.compress(page[9000:])),
+              (b"Content-Encoding: zstd", zstandard.compress(page)), (b"Content-Encoding: gzip", page),
+              (b"Transfer-Encoding: chunked", page), (b"Content-Encoding: identity", page)]
+    convert = lambda head, body: [row[-1].partition("\r\n\r\n")[2] for row in warc.derivatives(
+        response(body, b"text/html\r\n" + head))]
+    for head, body in bodies:
+        assert convert(head, body)[0] == text, head
+    damaged = convert(b"Content-Encoding: gzip", gzip.compress(page)[:-20_000])[0]
+    assert len(damaged) > 1000 and text.startswith(damaged)
+    assert convert(b"Content-Encoding: zstd", b"damaged")[0] == ""
+    unknown, about = convert(b"Content-Encoding: br", b"\x01\x02")
+    assert unknown == "" and "undecoded: true" in about
+
+
 def test_unclosed_markup_is_read_once():
     assert warc.html_text("<!-- " * 100_000) == warc.html_text("<script>" * 100_000) == ""
