@@ -83,6 +83,16 @@ class Counts:
         return given_up / self.total if self.total else 1.0
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """All lowest bytes first, then all second ones and so on: small numbers compress well like this."""
+    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+
+
 def pack_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
     """One row for each block: the keys of its texts, their ends, its distinct words and all its words."""
     partition, made = TaskContext.get().partitionId(), 0
@@ -92,8 +102,8 @@ def pack_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataF
         words, places = np.unique(np.concatenate(parts), return_inverse=True)
         return pd.DataFrame({
             "block": [partition * (1 << 32) + made], "keys": [keys], "learn": [np.array(learn, bool).tobytes()],
-            "ends": [np.array(ends, np.int64).tobytes()], "words": [words.tobytes()],
-            "places": [places.astype(np.uint32).tobytes()]})
+            "ends": [np.array(ends, np.int64).tobytes()], "words": [packed(np.diff(words, prepend=np.uint64(0)))],
+            "places": [packed(places)]})
 
     for batch in batches:
         for key, learned, text in zip(batch["key"], batch["learn"], batch["text"]):
@@ -116,7 +126,7 @@ class Block:
 
     def __init__(self, row, order: int):
         self.ends = np.frombuffer(row.ends, np.int64)
-        words = np.frombuffer(row.words, np.uint64)[np.frombuffer(row.places, np.uint32)]
+        words = np.cumsum(unpacked(row.words), dtype=np.uint64)[unpacked(row.places).view(np.int64)]
         lengths = np.diff(self.ends, prepend=0)
         self.text = np.repeat(np.arange(len(lengths)), lengths)
         self.learned = np.frombuffer(row.learn, bool)[self.text]
@@ -138,16 +148,6 @@ class Block:
         return np.bincount(self.numbers[n - 1], weights, len(self.distinct[n - 1]))
 
 
-def packed(numbers: np.ndarray) -> bytes:
-    """All lowest bytes first, then all second ones and so on: small numbers compress well like this."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
-
-
 def count_requests(blocks: DataFrame, order: int, ranges: int) -> DataFrame:
     """What each block counted, by length and range of hashes."""
     bounds = np.array([-(-(i << 64) // ranges) for i in range(1, ranges)], np.uint64)
@@ -272,7 +272,7 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
         "word-blocks")
     texts = blocks.select("block", F.posexplode("keys").alias("number", "key"))
     blocks = blocks.drop("keys")
-    n_words = blocks.agg(F.sum(F.octet_length("places")) / 4).head()[0] or 0
+    n_words = blocks.agg(F.sum(F.octet_length("places")) / 8).head()[0] or 0
     requests = count_requests(blocks, order, int(n_words // range_words) + 1)
     answers, _ = materialize(requests.groupBy("n", "range").applyInPandas(
         add_up, "block long, n int, range int, answers binary, summary array<long>"), "ngram-counts")
