@@ -84,13 +84,17 @@ class Counts:
 
 
 def packed(numbers: np.ndarray) -> bytes:
-    """All lowest bytes first, then all second ones and so on: small numbers compress well like this."""
-    return numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Numbers with as many bytes as the largest needs: all lowest bytes first, then all second ones and so on."""
+    width = max(1, (int(numbers.max(initial=0)).bit_length() + 7) // 8)
+    planes = numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :width].T
+    return bytes([width]) + planes.tobytes()
 
 
 def unpacked(data: bytes) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view(np.uint64).ravel()
+    planes = np.frombuffer(data, np.uint8, offset=1).reshape(data[0], -1)
+    whole = np.zeros((planes.shape[1], 8), np.uint8)
+    whole[:, :data[0]] = planes.T
+    return whole.view(np.uint64).ravel()
 
 
 def pack_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
@@ -101,7 +105,7 @@ def pack_blocks(batches: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataF
     def block() -> pd.DataFrame:
         words, places = np.unique(np.concatenate(parts), return_inverse=True)
         return pd.DataFrame({
-            "block": [partition * (1 << 32) + made], "keys": [keys], "learn": [np.array(learn, bool).tobytes()],
+            "block": [partition * (1 << 32) + made], "size": [size], "keys": [keys], "learn": [np.array(learn, bool).tobytes()],
             "ends": [np.array(ends, np.int64).tobytes()], "words": [packed(np.diff(words, prepend=np.uint64(0)))],
             "places": [packed(places)]})
 
@@ -268,11 +272,11 @@ def score_texts(docs: DataFrame, learn: Column, key: str = "doc_id", text: str =
                        F.col(text).cast("binary").alias("text"))
     blocks, _ = materialize(docs.mapInPandas(
         lambda batches: pack_blocks(batches, block_words),
-        "block long, keys array<string>, learn binary, ends binary, words binary, places binary"),
+        "block long, size long, keys array<string>, learn binary, ends binary, words binary, places binary"),
         "word-blocks")
     texts = blocks.select("block", F.posexplode("keys").alias("number", "key"))
     blocks = blocks.drop("keys")
-    n_words = blocks.agg(F.sum(F.octet_length("places")) / 8).head()[0] or 0
+    n_words = blocks.agg(F.sum("size")).head()[0] or 0
     requests = count_requests(blocks, order, int(n_words // range_words) + 1)
     answers, _ = materialize(requests.groupBy("n", "range").applyInPandas(
         add_up, "block long, n int, range int, answers binary, summary array<long>"), "ngram-counts")
