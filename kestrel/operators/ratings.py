@@ -148,7 +148,7 @@ def token_counts(lines: DataFrame, line_col: str = "line", sep: str = ",") -> Da
             .groupBy("token").agg(F.count(F.lit(1)).alias("n")))
 
 
-def heavy_tokens(lines: DataFrame, support: float = 0.00175, tracked: int = 1 << 14, line_col: str = "line",
+def heavy_tokens(lines: DataFrame, support: float = 0.0015, tracked: int = 1 << 14, line_col: str = "line",
                  sep: str = ",") -> DataFrame:
     """Tokens holding about ``support`` of all tokens or more: ``token, n_est``.
 

@@ -39,12 +39,13 @@ def test_kafka_record_projection(spark):
     import datetime as dt
     from kestrel.sources.streams import changelog_records
     t = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
-    rows = [(b"room-1", b"12", t, 5), (b"room-2", None, t, 6), (b"room-3", b"4O", t + dt.timedelta(seconds=1), 0)]
+    rows = [(b"room-1", b"12", t, 5), (b"room-2", None, t, 6), (b"room-3", b"4O", t + dt.timedelta(seconds=1), 0),
+            (b"room-4", b"", t, (1 << 20) + 1), (None, b"7", t - dt.timedelta(milliseconds=1), 9)]
     df = spark.createDataFrame(rows, "key binary, value binary, timestamp timestamp, offset bigint")
-    got = changelog_records(df, "bigint").orderBy("seq").collect()
-    assert [(r.key, r.raw, r.value) for r in got] == [("room-1", "12", 12), ("room-2", None, None),
-                                                      ("room-3", "4O", None)]
-    assert got[0].seq < got[1].seq < got[2].seq
+    got = changelog_records(df).orderBy("seq", "offset").collect()
+    assert [(r.key, r.value, r.offset) for r in got] == [
+        (None, "7", 9), ("room-1", "12", 5), ("room-2", None, 6), ("room-4", "", (1 << 20) + 1), ("room-3", "4O", 0)]
+    assert got[1].seq == got[3].seq == int(t.timestamp()) * 1_000_000
 
 
 def test_count_report_writes_one_line(spark, data_root, out_dir):
