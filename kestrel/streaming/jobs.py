@@ -3,7 +3,6 @@ the trigger given) and returns the current result table."""
 
 from __future__ import annotations
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +10,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.text import split_tokens
-from kestrel.operators import changelog, graph, history, ratings, rooms
+from kestrel.operators import changelog, graph, history, ratings
 from kestrel.sources.streams import changelog_records
 from kestrel.streaming import alerts
 from kestrel.streaming.versions import (committed_versions, current_rows, latest_rows, read_version, run_stream,
@@ -181,76 +180,29 @@ OCC_SCHEMA = T.StructType([T.StructField("room", T.StringType()),
                            T.StructField("occupancy", T.LongType())])
 
 
-UPDATE_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("room", T.StringType()),
-                              T.StructField("seq", T.LongType()), T.StructField("phase", T.IntegerType()),
-                              T.StructField("delta", T.IntegerType()),
-                              T.StructField("capacity", T.StringType())])
+DELTA_SCHEMA = T.StructType([T.StructField("room", T.StringType()), T.StructField("delta", T.LongType())])
 MEMBER_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("room", T.StringType())])
 
 
-def _member_updates(skip_unchanged: bool, late_rooms: bool = False):
-    """Per student: turn moves into a leave of the old room and an entry into the new one.
+def _member_deltas(key, frames, state):
+    """A student's moves as -1 for each room left and +1 for each one entered.
 
-    Per room of the classroom topic: pass capacity records on. The state of
-    a key is its last applied seq and, for a student, its current room. Rows
-    at or below that seq are repeats or late; they no longer change where the
-    student is. With ``late_rooms`` they still name their room, with no change
-    in its number of students.
+    The state is the last applied seq and the room the student is in. Rows at or below that
+    seq are repeats or late; they no longer change where the student is, but still
+    name their room, with no change in its number of students.
     """
-    cols = ["topic", "room", "seq", "phase", "delta", "capacity"]
-
-    def run(key, frames, state):
-        pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-        last_seq, current = state.get if state.exists else (None, None)
-        if last_seq is not None:
-            late = pdf[(pdf["seq"] <= last_seq) & pdf["room"].notna() & (pdf["topic"] == "m")]
-            if late_rooms and not late.empty:
-                yield late.assign(phase=rooms.PHASE_ENTER, delta=0)[cols].astype(
-                    {"seq": "int64", "phase": "int32", "delta": "Int32"})
-            pdf = pdf[pdf["seq"] > last_seq]
-        if pdf.empty:
-            yield pd.DataFrame({c: [] for c in cols}).astype(
-                {"room": object, "topic": object, "capacity": object, "seq": "int64", "phase": "int32",
-                 "delta": "Int32"})
-            return
-        seq = pdf["seq"].astype("int64").to_numpy()
-        room = pdf["room"].where(pdf["room"].notna(), None).to_numpy(dtype=object)
-        if pdf["topic"].iloc[0] == "c":
-            out = pd.DataFrame({"topic": "c", "room": room, "seq": seq, "phase": rooms.PHASE_CAPACITY,
-                                "delta": None, "capacity": pdf["capacity"].to_numpy(dtype=object)})
-            state.update((int(seq[-1]), None))
-        else:
-            # The room before each move: the state's room, then the previous move's.
-            prev = pd.Series(room, dtype=object).shift(1)
-            prev.iloc[0] = current
-            prev = prev.to_numpy(dtype=object)
-            k = np.ones(len(room), dtype=bool)
-            if skip_unchanged:
-                k = np.array([r is None or r != p for r, p in zip(room, prev)], dtype=bool)
-            leave = pd.DataFrame({"topic": "m", "room": prev[k], "seq": seq[k], "phase": rooms.PHASE_LEAVE,
-                                  "delta": -1, "capacity": None})
-            enter = pd.DataFrame({"topic": "m", "room": room[k], "seq": seq[k], "phase": rooms.PHASE_ENTER,
-                                  "delta": 1, "capacity": None})
-            out = pd.concat([leave, enter], ignore_index=True)
-            out = out[out["room"].notna()]
-            # A skipped move names the room the student is already in, so the
-            # last move's room is the current room either way.
-            state.update((int(seq[-1]), room[-1]))
-        yield out[cols].astype({"seq": "int64", "phase": "int32", "delta": "Int32"})
-    return run
-
-
-def _updates_stream(moves: DataFrame, capacities: DataFrame | None, skip_unchanged: bool,
-                    late_rooms: bool = False) -> DataFrame:
-    m = (moves.where(F.col("student").isNotNull())
-         .select(F.lit("m").alias("topic"), F.concat(F.lit("m:"), "student").alias("k"), "seq", "room",
-                 F.lit(None).cast("string").alias("capacity")))
-    rows = m
-    if capacities is not None:
-        rows = m.unionByName(capacities.select(F.lit("c").alias("topic"), F.concat(F.lit("c:"), "room").alias("k"),
-                                               "seq", "room", "capacity"))
-    return rows.groupBy("k").applyInPandasWithState(
-        _member_updates(skip_unchanged, late_rooms), UPDATE_SCHEMA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
+    pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
+    last_seq, current = state.get if state.exists else (None, None)
+    found = []
+    for seq, room in zip(pdf["seq"], pdf["room"].where(pdf["room"].notna(), None)):
+        if last_seq is not None and seq <= last_seq:
+            found.append((room, 0))
+            continue
+        found += [(current, -1), (room, 1)]
+        last_seq, current = int(seq), room
+    state.update((last_seq, current))
+    rows = [(room, delta) for room, delta in found if room is not None]
+    yield pd.DataFrame(rows, columns=["room", "delta"]).astype({"room": object, "delta": "int64"})
 
 
 CURRENT_SCHEMA = T.StructType([T.StructField("student", T.StringType()), T.StructField("room", T.StringType()),
@@ -285,11 +237,12 @@ def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
     rooms, one version per batch id.
     """
     spark = moves.sparkSession
-    deltas = _updates_stream(moves, None, skip_unchanged=False, late_rooms=True)
+    deltas = moves.where(F.col("student").isNotNull()).select("student", "seq", "room").groupBy(
+        "student").applyInPandasWithState(_member_deltas, DELTA_SCHEMA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         prev = read_version(spark, f"{out_dir}/occupancy", before=batch_id)
-        d = batch.select("room", F.col("delta").cast("bigint").alias("occupancy"))
+        d = batch.select("room", F.col("delta").alias("occupancy"))
         rows = d if prev is None else prev.unionByName(d)
         write_version(rows.groupBy("room").agg(F.sum("occupancy").alias("occupancy")),
                       f"{out_dir}/occupancy", batch_id)
