@@ -1,18 +1,20 @@
 """Benchmark decontamination: where documents repeat phrases of benchmark items.
 
-Each item is cut into windows of consecutive words. The documents are read as
-postings (document, place, word), of which only those of the windows' rarest
-words are kept: a window is looked up by the one of its words that the corpus
-has least often, so frequent words cost nothing. At each such place the
-window's other words are compared at their offsets, which gives the exact
-phrases, and looked for nearby in any order, which gives the proximity matches.
+Each item is cut into windows of consecutive words. A window is looked up by the
+one of its words that the documents have least often, so frequent words cost
+nothing. The places of these rarest words are stored once as postings, each with
+the words around it. Joined with the windows, a posting gives the place where a
+window would begin; its other words are compared at their offsets, which gives
+the exact phrases, and looked for nearby in any order, which gives the
+proximity matches.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII;
 A-Z count as lower case. An item shorter than a window is one window.
 
-The benchmark's windows are looked up in blocks of a fixed size, and the
-documents are read once for each block; what is shuffled are the matches and
-one row for each document.
+The documents are read twice, to count words and to write the postings, however
+large the benchmark is. A table of bits of fixed size tells tasks which words to
+look at; the joins that follow are exact. Only words of the benchmark are
+counted, and what is shuffled are their counts, the postings and the matches.
 
 Defined results for odd rows: null texts and texts without words have no
 words and no matches, and as items they have no windows. An item that occurs
@@ -22,13 +24,12 @@ key columns of the documents are returned, so other columns can't clash.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from kestrel.session import materialize
 
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+MARK_CELLS = 1 << 15  # of 64 bits each
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 
 
@@ -47,49 +48,73 @@ def item_windows(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
             .select(F.xxhash64("words").alias("window"), "words", "items"))
 
 
-def listed(words: DataFrame) -> list[str]:
-    """The values of the column ``word``; a block of windows bounds their number."""
-    return [row.word for row in words.select("word").collect()]
+def word_marks(words: DataFrame) -> DataFrame:
+    """One row with a table of bits, in which the hash of each ``word`` sets one.
+
+    Its size is fixed, so it can go to every task, however many words there are.
+    Words without a bit are surely not among them.
+    """
+    slot = F.pmod(F.xxhash64("word"), F.lit(64 * MARK_CELLS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(slot, F.lit(64)).cast("int"))
+    marked = words.groupBy(F.shiftright(slot, 6).alias("id")).agg(F.bit_or(bit).alias("bits"))
+    cells = words.sparkSession.range(MARK_CELLS).join(marked, "id", "left")
+    ordered = F.sort_array(F.collect_list(F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits"))))
+    return cells.agg(ordered["bits"].alias("marks"))
+
+
+def is_marked(word: Column) -> Column:
+    """Whether the word's bit is set in the column ``marks``."""
+    slot = F.pmod(F.xxhash64(word), F.lit(64 * MARK_CELLS))
+    return F.getbit(F.get("marks", F.shiftright(slot, 6).cast("int")), F.pmod(slot, F.lit(64)).cast("int")) == 1
+
+
+def with_marks(docs: DataFrame, words: DataFrame) -> DataFrame:
+    marks, _ = materialize(word_marks(words), "word-marks")
+    return docs.withColumn("marks", marks.scalar())
 
 
 def rarest_words(windows: DataFrame, docs: DataFrame) -> DataFrame:
-    """``word, uses``: the windows by the word that the documents have least often.
+    """The windows with ``word``, the one of their words that the documents have least often, and its ``offset``.
+
+    A window with a word that no document has is left out.
+    """
+    placed = windows.select("*", F.posexplode("words").alias("offset", "word"))
+    terms = placed.select("word").distinct()
+    counts = (with_marks(docs, terms).select(F.explode(F.filter("words", is_marked)).alias("word"))
+              .groupBy("word").agg(F.count("*").alias("n")).join(terms, "word", "left_semi"))
+    rarest = placed.join(counts, "word").groupBy("window", "words").agg(
+        F.min(F.struct("n", "offset", "word")).alias("rarest"), F.count("*").alias("known"),
+        F.first("items").alias("items"))
+    return rarest.where(F.col("known") == F.size("words")).select("words", "items", "rarest.offset", "rarest.word")
+
+
+def term_postings(docs: DataFrame, terms: DataFrame, margin: int) -> DataFrame:
+    """``doc, size`` of every document, and a posting for each place of one of the terms.
 
-    ``uses`` holds the offset of the word, the words and the items of each
-    window. A word that no document has is left out with its windows.
+    A posting has ``word``, ``at`` and the words up to ``margin`` ``around`` it,
+    of which the first stands at ``begin``; a document's own row has nulls.
     """
-    terms = listed(windows.select(F.explode("words").alias("word")).distinct())
-    counts = (docs.select(F.explode(F.filter("words", lambda w: w.isin(terms))).alias("word"))
-              .groupBy("word").agg(F.count("*").alias("n")))
-    placed = windows.select("*", F.posexplode("words").alias("offset", "word")).join(counts, "word", "left")
-    order = Window.partitionBy("window", "words").orderBy(F.coalesce("n", F.lit(0)), "offset")
-    return (placed.withColumn("rank", F.row_number().over(order)).where("rank = 1 and n is not null")
-            .groupBy("word").agg(F.collect_list(F.struct("offset", "words", "items")).alias("uses")))
-
-
-def phrase_matches(docs: DataFrame, terms: DataFrame, window: int, reach: int) -> DataFrame:
-    """The documents' keys with ``n_words`` (in one row of each) or ``phrases`` and ``near``."""
-    rare, margin = listed(terms), max(window - 1, reach)
-    places = F.array_compact(F.transform("words", lambda w, i: F.when(w.isin(rare), i)))
-    # A posting has the words around it, and one of place -1 stands for the document itself.
-    postings = F.transform(F.concat(places, F.array(F.lit(-1))), lambda at: F.struct(
-        at.alias("at"), F.when(at >= 0, F.get("words", at)).alias("word"),
-        F.greatest(at - margin, F.lit(0)).alias("first"),
-        F.when(at >= 0, F.slice("words", F.greatest(at - margin, F.lit(0)) + 1,
-                                F.least(at, F.lit(margin)) + margin + 1)).alias("around")))
-    found = (docs.select("doc", F.size("words").alias("size"), F.explode(postings).alias("p"))
-             .select("doc", "size", "p.*").join(F.broadcast(terms), "word", "left"))
-    start = lambda use: F.col("at") - use["offset"]
-    exact = F.filter("uses", lambda use: (start(use) >= 0) & (F.slice(
-        "around", F.greatest(start(use) - F.col("first"), F.lit(0)) + 1, F.size(use["words"])) == use["words"]))
-    near = F.filter("uses", lambda use: F.size(F.array_except(use["words"], F.col("around"))) == 0)
-    return found.select(
-        "doc", F.when(F.col("at") < 0, F.col("size")).alias("n_words"),
-        F.transform(exact, lambda use: F.struct(
-            start(use).alias("start"), (start(use) + F.size(use["words"])).alias("end"),
-            use["items"].alias("items"))).alias("phrases"),
-        F.flatten(F.transform(near, lambda use: use["items"])).alias("near")).where(
-            "n_words is not null or size(phrases) > 0 or size(near) > 0")
+    places = F.array_compact(F.transform("words", lambda word, i: F.when(is_marked(word), i)))
+    begin = lambda at: F.greatest(at - margin, F.lit(0))
+    postings = F.transform(places, lambda at: F.struct(
+        at.alias("at"), F.get("words", at).alias("word"), begin(at).alias("begin"),
+        F.slice("words", begin(at) + 1, at - begin(at) + margin + 1).alias("around")))
+    return (with_marks(docs, terms.select("word").distinct())
+            .select("doc", F.size("words").alias("size"), postings.alias("postings"))
+            .select("doc", "size", F.explode(F.concat(F.array(F.lit(None)), "postings")).alias("p"))
+            .select("doc", "size", "p.*"))
+
+
+def phrase_matches(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """``doc, phrase, near``: where a window's words stand in order, and items whose words are near."""
+    start = F.col("at") - F.col("offset")
+    inside = F.slice("around", F.greatest(start - F.col("begin"), F.lit(0)) + 1, F.size("words"))
+    phrase = F.when((start >= 0) & (inside == F.col("words")), F.struct(
+        start.alias("start"), (start + F.size("words")).alias("end"), "items"))
+    near = F.when(F.size(F.array_except("words", "around")) == 0, F.col("items"))
+    return (postings.where("word is not null").join(terms, "word")
+            .select("doc", phrase.alias("phrase"), near.alias("near"))
+            .where("phrase is not null or near is not null"))
 
 
 def covered(spans: Column) -> Column:
@@ -103,30 +128,24 @@ def covered(spans: Column) -> Column:
 
 def find_benchmark_phrases(docs: DataFrame, items: DataFrame, keys: tuple[str, ...] = ("doc_id",),
                            text: str = "text", item_key: str = "item_id", item_text: str = "text",
-                           window: int = 10, reach: int = 15, block: int = 20_000) -> DataFrame:
+                           window: int = 10, reach: int = 15) -> DataFrame:
     """The key columns and what each document shares with the items.
 
     ``n_words``; ``n_hit``, the words inside phrases of the items; ``items``,
     the items they belong to; and ``near_items``, those of which all words of a
-    window stand within ``reach`` words of its rarest one. ``block`` is the
-    number of windows that are looked up at a time.
+    window stand within ``reach`` words of its rarest one.
     """
     windows, _ = materialize(item_windows(items, item_key, item_text, window), "benchmark-windows")
-    blocks = max(1, -(-windows.count() // block))
     read = docs.select(F.struct(*keys, F.xxhash64(text).alias("_digest")).alias("doc"),
                        words_of(F.col(text)).alias("words"))
-    matches = []
-    for number in range(blocks):
-        part = windows.where(F.pmod("window", F.lit(blocks)) == number)
-        terms, _ = materialize(rarest_words(part, read), "rarest-words")
-        matches.append(phrase_matches(read, terms, window, reach))
-    none = F.array().cast("array<string>")
-    parts = reduce(DataFrame.unionByName, matches).groupBy("doc").agg(
-        F.max("n_words").cast("long").alias("n_words"),
-        F.flatten(F.collect_set("phrases")).alias("phrases"),
+    terms, _ = materialize(rarest_words(windows, read), "rarest-words")
+    postings, _ = materialize(term_postings(read, terms, max(window - 1, reach)), "term-postings")
+    own = postings.where("word is null").select("doc", "size")
+    parts = own.unionByName(phrase_matches(postings, terms), allowMissingColumns=True).groupBy("doc").agg(
+        F.max("size").cast("long").alias("n_words"), F.collect_set("phrase").alias("phrases"),
         F.flatten(F.collect_set("near")).alias("near"))
     return parts.select(
         *(F.col("doc")[key].alias(key) for key in keys), "n_words",
         covered(F.transform("phrases", lambda p: F.struct(p["start"], p["end"]))).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.coalesce(F.flatten("phrases.items"), none))).alias("items"),
+        F.array_sort(F.array_distinct(F.flatten("phrases.items"))).alias("items"),
         F.array_sort(F.array_distinct("near")).alias("near_items"))

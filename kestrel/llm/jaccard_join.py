@@ -34,7 +34,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from kestrel.llm.shingles import PRIME, mix, shingle_sets
 from kestrel.operators.graph import connected_components
@@ -190,10 +190,12 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     members, _ = materialize(as_frames(
         docs, "text", describe, f"key {key_type}, n_shingles long, class long"), "shingle-classes")
-    signed = as_frames(docs, "text", sign, "signature long, class long")
-    candidates = (signed.withColumn("first", F.min("class").over(Window.partitionBy("signature")))
-                  .where("class != first").select(F.col("class").alias("src"), F.col("first").alias("dst"))
-                  .distinct())
+    signed, _ = materialize(as_frames(docs, "text", sign, "signature long, class long"), "signatures")
+    # Minima are aggregated before the shuffle, and the join splits signatures that many classes share.
+    first = (signed.groupBy("signature").agg(F.min("class").alias("first"), F.max("class").alias("last"))
+             .where("first != last").drop("last"))
+    candidates = (signed.join(first, "signature").where("class != first")
+                  .select(F.col("class").alias("src"), F.col("first").alias("dst")).distinct())
     groups, _ = materialize(connected_components(candidates), "candidate-groups")
 
     links = search_groups(docs, members, groups, rule, block_shingles)

@@ -10,14 +10,17 @@ that end with it. Every line of a run long enough lies in such a window within
 the run, and which lines form a window depends on them alone. So the lines to
 delete are exactly those of the windows that also stand at an earlier place.
 
-Only hashes of windows are shuffled until the end. A window that a third of all
+Only hashes of windows are shuffled until the end: two of 64 bits each, taken
+independently, so that no two different windows of a large corpus have both in
+common. A window that a third of all
 documents hold is one key, but its first place is a minimum that Spark
 aggregates before the shuffle, and the join that follows splits such keys.
 
 Defined results for odd rows: documents are in the order of their id, null
 first, then of a hash of their text. Rows that repeat both id and text are one
 document and are changed alike. A null text stays null, and lines without words
-are never deleted and never end a run. Other columns pass unchanged.
+are never deleted and never end a run. Other columns pass unchanged, whatever
+their names.
 """
 
 from __future__ import annotations
@@ -31,10 +34,23 @@ def split_lines(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """The name, made longer until no column has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def hashed(value: Column, turn: int) -> Column:
+    """A 64-bit hash; those of different turns are independent."""
+    return F.xxhash64(F.lit(turn), value)
+
+
 def outline(text: Column) -> Column:
-    """The lines that have words: ``at`` (place among all lines), ``hash`` and ``words``."""
+    """The lines that have words: ``at`` (place among all lines), two hashes and ``words``."""
     lines = F.transform(split_lines(text), lambda line, at: F.struct(
-        at.alias("at"), F.xxhash64(line).alias("hash"),
+        at.alias("at"), hashed(line, 0).alias("hash"), hashed(line, 1).alias("check"),
         F.regexp_count(line, F.lit(r"\S++")).alias("words")))
     return F.filter(F.coalesce(lines, F.array()), lambda line: line["words"] > 0)
 
@@ -49,11 +65,12 @@ def shortest_run(words: Column, start: Column, least_words: int) -> Column:
 
 
 def windows(least_words: int) -> Column:
-    """``hash`` and ``lines`` (places among all lines) of each window; reads ``lines``, ``words`` and ``reversed``."""
+    """Two hashes and ``lines`` (places among all lines) of each window; reads ``lines``, ``words`` and ``reversed``."""
 
     def window(start: Column, size: Column) -> Column:
         part = F.slice("lines", start + 1, size)
-        return F.struct(F.xxhash64(part["hash"]).alias("hash"), part["at"].alias("lines"))
+        return F.struct(hashed(part["hash"], 0).alias("hash"), hashed(part["check"], 1).alias("check"),
+                        part["at"].alias("lines"))
 
     onward = F.transform(
         F.filter(F.transform("words", lambda n, i: F.struct(
@@ -79,9 +96,9 @@ def repeated_lines(docs: DataFrame, least_words: int = 50) -> DataFrame:
     found, _ = materialize(outlines.select("doc", windows(least_words).alias("windows")), "line-windows")
     places = (found.select("doc", F.explode("windows").alias("w")).select("doc", "w.*")
               .withColumn("place", F.struct("doc", F.col("lines")[0].alias("at"))))
-    first = (places.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("places"))
+    first = (places.groupBy("hash", "check").agg(F.min("place").alias("first"), F.count("*").alias("places"))
              .where("places > 1").drop("places"))
-    return (places.join(first, "hash").where(F.col("place") != F.col("first"))
+    return (places.join(first, ["hash", "check"]).where(F.col("place") != F.col("first"))
             .select("doc", F.explode("lines").alias("at"))
             .groupBy("doc").agg(F.array_sort(F.collect_set("at")).alias("gone")))
 
@@ -95,13 +112,14 @@ def remove_repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "tex
     """
     doc = F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("digest"))
     gone = repeated_lines(docs.select(doc.alias("doc"), F.col(text).alias("text")), least_words)
-    joined = docs.withColumn("_doc", doc).join(gone.select(F.col("doc").alias("_doc"), F.col("gone").alias("_gone")), "_doc", "left")
+    place, cut = free_name(docs, "place"), free_name(docs, "cut")
+    joined = docs.withColumn(place, doc).join(
+        gone.select(F.col("doc").alias(place), F.col("gone").alias(cut)), place, "left")
     # Keep what lies between one deleted line and the next.
     lines = split_lines(F.col(text))
-    ends = F.concat("_gone", F.array(F.size(lines)))
-    kept = F.flatten(F.transform(ends, lambda end, i: F.slice(
-        lines, F.coalesce(F.get("_gone", i - 1), F.lit(-1)) + 2,
-        end - F.coalesce(F.get("_gone", i - 1), F.lit(-1)) - 1)))
-    count = {removed: F.coalesce(F.size("_gone"), F.lit(0))} if removed else {}
-    return joined.withColumns({text: F.when(F.col("_gone").isNull(), F.col(text))
-                               .otherwise(F.array_join(kept, "\n")), **count}).drop("_doc", "_gone")
+    after = lambda i: F.coalesce(F.get(cut, i - 1), F.lit(-1)) + 1
+    kept = F.flatten(F.transform(F.concat(cut, F.array(F.size(lines))),
+                                 lambda end, i: F.slice(lines, after(i) + 1, end - after(i))))
+    count = {removed: F.coalesce(F.size(cut), F.lit(0))} if removed else {}
+    return joined.withColumns({text: F.when(F.col(cut).isNull(), F.col(text))
+                               .otherwise(F.array_join(kept, "\n")), **count}).drop(place, cut)
