@@ -4,6 +4,11 @@ Each stage takes the session, the documents that the stage before it left and
 the folder of the input tables, and returns documents again; the last adds
 their token ids. Between stages the documents are written to the shared
 folder, so a lost executor never costs more than one stage.
+
+Documents have ``doc_id`` and ``text``; other columns pass through every stage,
+whatever their names, and ``n_chars``, where it exists, follows the text. Null
+texts and texts without words fail the quality rules. Rows that repeat both id
+and text are judged alike and stay or go together. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -18,16 +23,19 @@ from kestrel.sources.tables import read_table
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that are too short, repetitive or incompressible."""
-    judged = quality_rules.add_quality(docs, into="_quality")
-    return judged.where("_quality.kept").drop("_quality")
+    quality = line_dedup.free_name(docs, "quality")
+    judged = quality_rules.add_quality(docs, into=quality)
+    return judged.where(F.col(quality)["kept"]).drop(quality)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Deletes passages that stand earlier in the corpus, and documents that held nothing else."""
-    left = line_dedup.remove_repeated_lines(docs, removed="_removed")
-    return (left.where("_removed = 0 or text rlike '[^ \\\\t-\\\\r]'")
-            .withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-            .select(*docs.columns))
+    removed = line_dedup.free_name(docs, "removed")
+    left = line_dedup.remove_repeated_lines(docs, removed=removed)
+    left = left.where((F.col(removed) == 0) | F.col("text").rlike("[^ \\t-\\r]"))
+    if "n_chars" in docs.columns:
+        left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return left.select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
