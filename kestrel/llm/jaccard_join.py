@@ -38,7 +38,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from kestrel.llm.shingles import PRIME, mix, shingle_sets
 from kestrel.operators.graph import connected_components
-from kestrel.session import materialize
+from kestrel.session import materialize, remove_own_folder
 
 LEAST_PARTS = 48  # sets dealt into fewer parts are dealt again, until they have so many
 
@@ -190,13 +190,14 @@ def jaccard_components(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
     members, _ = materialize(as_frames(
         docs, "text", describe, f"key {key_type}, n_shingles long, class long"), "shingle-classes")
-    signed, _ = materialize(as_frames(docs, "text", sign, "signature long, class long"), "signatures")
+    signed, folder = materialize(as_frames(docs, "text", sign, "signature long, class long"), "signatures")
     # Minima are aggregated before the shuffle, and the join splits signatures that many classes share.
     first = (signed.groupBy("signature").agg(F.min("class").alias("first"), F.max("class").alias("last"))
              .where("first != last").drop("last"))
     candidates = (signed.join(first, "signature").where("class != first")
                   .select(F.col("class").alias("src"), F.col("first").alias("dst")).distinct())
     groups, _ = materialize(connected_components(candidates), "candidate-groups")
+    remove_own_folder(docs.sparkSession, folder)
 
     links = search_groups(docs, members, groups, rule, block_shingles)
     joined, _ = materialize(connected_components(links), "jaccard-components")
