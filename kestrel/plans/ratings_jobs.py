@@ -154,10 +154,9 @@ def nonzero_pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_agreeing_title_pairs(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The ``k`` title pairs with the most agreeing users, ranked.
 
-    Zero pairs can rank when fewer than ``k`` pairs agree anywhere, so the
-    ranking runs over all pairs.
+    Pairs that agree nowhere rank where fewer than ``k`` others do.
     """
-    return pairs.top_pairs(pairs.pair_agreement(_wide(spark, data_dir), include_zero=True), k)
+    return pairs.top_agreeing_pairs(_wide(spark, data_dir), k)
 
 
 def rating_token_count(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
