@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators import history
-from kestrel.session import materialize, work_dir
+from kestrel.session import materialize, shuffles_for, work_dir
 from kestrel.sources.sinks import save_table
 from kestrel.sources.tables import read_table
 
@@ -15,10 +15,6 @@ def _events(spark, data_dir):
                       ["event_id", "client", "thread_id", "ts", "kind", "op", "key", "value"])
 
 
-def _ops(spark, data_dir):
-    return history.pair_operations(_events(spark, data_dir))[0]
-
-
 def history_pair_operations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Pair invocations with responses and save the operation table.
 
@@ -26,42 +22,48 @@ def history_pair_operations(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     events = _events(spark, data_dir)
     out = out_dir or work_dir(spark, "history_pair_operations")
-    saved = save_table(history.pair_operations_with_responses(events), f"{out}/operations")
-    # The quarantine reads the saved operations instead of pairing again.
-    history.orphan_responses(events, saved).write.mode("overwrite").parquet(f"{out}/quarantine")
+    with shuffles_for(spark, events.count()):
+        saved = save_table(history.pair_operations_with_responses(events), f"{out}/operations")
+        # The quarantine reads the saved operations instead of pairing again.
+        history.orphan_responses(events, saved).write.mode("overwrite").parquet(f"{out}/quarantine")
     return saved.select(*history.OP_COLUMNS)
 
 
+def _ops(spark, data_dir):
+    # Pairing is a full shuffle of the log. It runs once, with tasks sized by the log,
+    # and its result is written to the shared folder.
+    events = _events(spark, data_dir)
+    return materialize(history.pair_operations(events)[0], "history-ops", events.count())[0]
+
+
+def _result(find, ops, name):
+    """What ``find`` makes of the operations; its shuffles move up to two rows for each of them."""
+    return materialize(find(ops), name, 2 * ops.count())[0]
+
+
 def history_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throughput and mean latency of the answered operations."""
     return history.operation_stats(_ops(spark, data_dir))
 
 
-def _saved_ops(spark, data_dir):
-    # The audits read the operations several times; pairing (a full shuffle of
-    # the log) runs once and its result is written to the shared folder.
-    ops, _ = materialize(_ops(spark, data_dir), "history-ops")
-    return ops
-
-
 def history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, junk reads and linearizability violations."""
-    return history.audit_history(_saved_ops(spark, data_dir))
+    return _result(history.audit_history, _ops(spark, data_dir), "history-audit")
 
 
 def history_audit_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit of each ten-minute window, one every five minutes."""
-    return history.audit_windows(_saved_ops(spark, data_dir))
+    return _result(history.audit_windows, _ops(spark, data_dir), "history-audit-windows")
 
 
 def history_junk_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answered reads of values never written to their key."""
-    return history.junk_reads(_ops(spark, data_dir))
+    return _result(history.junk_reads, _ops(spark, data_dir), "junk-reads")
 
 
 def history_stale_reads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reads of values already overwritten before the read began."""
-    return history.stale_reads(_saved_ops(spark, data_dir))
+    return _result(history.stale_reads, _ops(spark, data_dir), "stale-reads")
 
 
 def history_unanswered_ops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def history_per_thread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_key_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per key, the most operations in flight at once and when that was first reached."""
-    return history.key_concurrency(_ops(spark, data_dir))
+    return _result(history.key_concurrency, _ops(spark, data_dir), "key-concurrency")
 
 
 _OPS_SQL = """
