@@ -11,6 +11,7 @@ from kestrel.plans import graph_jobs, history_jobs, stream_jobs
 JOBS = [
     history_jobs.history_audit,
     history_jobs.history_junk_reads,
+    history_jobs.history_pair_operations,
 ]
 
 
