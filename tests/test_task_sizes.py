@@ -12,6 +12,7 @@ JOBS = [
     history_jobs.history_audit,
     history_jobs.history_junk_reads,
     history_jobs.history_pair_operations,
+    history_jobs.history_stale_reads,
 ]
 
 
