@@ -13,6 +13,7 @@ JOBS = [
     history_jobs.history_junk_reads,
     history_jobs.history_pair_operations,
     history_jobs.history_stale_reads,
+    history_jobs.history_key_concurrency,
 ]
 
 
