@@ -14,6 +14,7 @@ JOBS = [
     history_jobs.history_pair_operations,
     history_jobs.history_stale_reads,
     history_jobs.history_key_concurrency,
+    history_jobs.history_latency_percentiles,
 ]
 
 
