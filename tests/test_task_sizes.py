@@ -16,6 +16,7 @@ JOBS = [
     history_jobs.history_key_concurrency,
     history_jobs.history_latency_percentiles,
     history_jobs.history_per_thread_stats,
+    history_jobs.history_stats,
 ]
 
 
