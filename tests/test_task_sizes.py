@@ -17,6 +17,7 @@ JOBS = [
     history_jobs.history_latency_percentiles,
     history_jobs.history_per_thread_stats,
     history_jobs.history_stats,
+    history_jobs.history_throughput_per_second,
 ]
 
 
