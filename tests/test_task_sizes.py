@@ -18,6 +18,7 @@ JOBS = [
     history_jobs.history_per_thread_stats,
     history_jobs.history_stats,
     history_jobs.history_throughput_per_second,
+    history_jobs.history_unanswered_ops,
 ]
 
 
