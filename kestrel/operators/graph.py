@@ -17,7 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.session import materialize, remove_own_folder
+from kestrel import session
+from kestrel.session import materialize, remove_own_folder, shuffles_for
 
 # Two runs of ASCII digits separated by spaces or tabs.
 EDGE_PATTERN = r"\A([0-9]+)[ \t]+([0-9]+)\z"
@@ -48,6 +49,20 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "invalid").select("line_id", "line")
 
 
+def _join_by_key(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` left-joined with ``values``, which has one row for each ``key``.
+
+    A hub, or the name of a very large component, is the key of more rows than one task should
+    hold. There are few such keys, so their values go to all tasks instead.
+    """
+    hubs = [r[0] for r in rows.groupBy(key).count().where(F.col("count") > session.TASK_ROWS).select(key).collect()]
+    if not hubs:
+        return rows.join(values, key, "left")
+    at_hub = F.col(key).isin(hubs)
+    return rows.where(~at_hub).join(values, key, "left").unionByName(
+        rows.where(at_hub).join(F.broadcast(values.where(at_hub)), key, "left"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every endpoint with the smallest vertex of its component.
 
@@ -56,7 +71,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     spark = edges.sparkSession
     # The input is read once: distinct unordered pairs, self-loops included.
-    pairs, path = materialize(distinct_pairs(edges), "cc-input")
+    given, given_path = materialize(edges.select("src", "dst"), "cc-given")
+    rows = 2 * given.count()  # a round moves each edge and each end of it
+    pairs, path = materialize(distinct_pairs(given), "cc-input", rows)
+    remove_own_folder(spark, given_path)
     written = [path]
     # Directed from the larger to the smaller endpoint; self-loops only make a vertex.
     cur = pairs.where(F.col("u") != F.col("v")).select(F.col("v").alias("a"), F.col("u").alias("b"))
@@ -64,15 +82,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Large star: every edge (a, b) is re-pointed from b to the smallest
         # neighbour of b (or b itself).
         low = cur.groupBy("a").agg(F.min("b").alias("m"))
-        large = (cur.join(low.withColumnRenamed("a", "b"), "b", "left")
-                 .select("a", F.coalesce("m", "b").alias("b")))
+        large = _join_by_key(cur, low.withColumnRenamed("a", "b"), "b").select("a", F.coalesce("m", "b").alias("b"))
         # Small star: a vertex and its smaller neighbours all point to the
         # smallest of them.
         low2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        moved = (large.join(low2, "a").where(F.col("b") != F.col("m"))
+        moved = (_join_by_key(large, low2, "a").where(F.col("b") != F.col("m"))
                  .select(F.col("b").alias("a"), F.col("m").alias("b")))
         small = moved.unionByName(low2.select("a", F.col("m").alias("b"))).distinct()
-        cur, path = materialize(small, "cc-edges")
+        cur, path = materialize(small, "cc-edges", rows)
         if len(written) > 1:
             remove_own_folder(spark, written.pop(1))
         written.append(path)
@@ -82,17 +99,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
             cur.select(F.col("b").alias("x"), F.lit(0).alias("o"), F.lit(1).alias("i")))
         bad = (ends.groupBy("x").agg(F.sum("o").alias("o"), F.max("i").alias("i"))
                .where((F.col("o") > 1) | ((F.col("o") >= 1) & (F.col("i") >= 1))))
-        if bad.isEmpty():
-            break
+        with shuffles_for(spark, rows):
+            if bad.isEmpty():
+                break
     verts = pairs.select(F.explode(F.array("u", "v")).alias("vertex")).distinct()
-    return (verts.join(cur, verts.vertex == cur.a, "left")
-            .select("vertex", F.coalesce("b", "vertex").alias("component")))
+    labels = verts.join(cur, verts.vertex == cur.a, "left").select(
+        "vertex", F.coalesce("b", "vertex").alias("component"))
+    return materialize(labels, "cc-labels", rows)[0]
 
 
 def canonical_labels(labels: DataFrame, vertex: str = "vertex", label: str = "component") -> DataFrame:
     """Rename each group of a labelling to its smallest member: ``vertex, component``."""
     names = labels.groupBy(label).agg(F.min(vertex).alias("_name"))
-    return labels.select(vertex, label).join(names, label).select(
+    return _join_by_key(labels.select(vertex, label).where(F.col(label).isNotNull()), names, label).select(
         F.col(vertex).alias("vertex"), F.col("_name").alias("component"))
 
 

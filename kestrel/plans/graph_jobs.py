@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph
-from kestrel.session import work_dir
+from kestrel.session import materialize, work_dir
 from kestrel.sources.sinks import save_table, write_delimited
 from kestrel.sources.text import read_edge_list, read_line_table
 
@@ -15,6 +15,11 @@ def _parsed(spark, data_dir):
     return graph.parse_edge_lines(read_line_table(spark, data_dir, "edge_lines"))
 
 
+def _saved_edges(spark, data_dir):
+    # For jobs that read the edges several times: the lines are parsed once.
+    return materialize(graph.valid_edges(_parsed(spark, data_dir)), "edges")[0]
+
+
 def _components(spark, data_dir):
     return graph.connected_components(graph.valid_edges(_parsed(spark, data_dir)))
 
@@ -40,16 +45,17 @@ def canonical_component_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Differences between components of all edges and of edges whose line_id % 10 != 0."""
-    edges = graph.valid_edges(_parsed(spark, data_dir))
+    edges = _saved_edges(spark, data_dir)
     a = graph.connected_components(edges)
     b = graph.connected_components(edges.where(F.col("line_id") % 10 != 0))
-    return graph.compare_labelings(a, b)
+    return materialize(graph.compare_labelings(a, b), "label-check", a.count() + b.count())[0]
 
 
 def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vertices and distinct edges per component."""
-    edges = graph.valid_edges(_parsed(spark, data_dir))
-    return graph.component_sizes(edges, graph.connected_components(edges))
+    edges = _saved_edges(spark, data_dir)
+    sizes = graph.component_sizes(edges, graph.connected_components(edges))
+    return materialize(sizes, "component-sizes", 2 * edges.count())[0]
 
 
 def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ JOBS = [
     history_jobs.history_stats,
     history_jobs.history_throughput_per_second,
     history_jobs.history_unanswered_ops,
+    graph_jobs.component_label_check,
 ]
 
 
