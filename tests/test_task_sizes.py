@@ -20,6 +20,7 @@ JOBS = [
     history_jobs.history_throughput_per_second,
     history_jobs.history_unanswered_ops,
     graph_jobs.component_label_check,
+    graph_jobs.component_size_histogram,
 ]
 
 
