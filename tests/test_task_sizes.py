@@ -21,6 +21,7 @@ JOBS = [
     history_jobs.history_unanswered_ops,
     graph_jobs.component_label_check,
     graph_jobs.component_size_histogram,
+    graph_jobs.component_sizes,
 ]
 
 
