@@ -22,6 +22,7 @@ JOBS = [
     graph_jobs.component_label_check,
     graph_jobs.component_size_histogram,
     graph_jobs.component_sizes,
+    graph_jobs.edge_list_components,
 ]
 
 
