@@ -23,6 +23,7 @@ JOBS = [
     graph_jobs.component_size_histogram,
     graph_jobs.component_sizes,
     graph_jobs.edge_list_components,
+    graph_jobs.largest_components,
 ]
 
 
