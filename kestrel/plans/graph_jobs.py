@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.operators import graph
-from kestrel.session import materialize, work_dir
+from kestrel.session import materialize, shuffles_for, work_dir
 from kestrel.sources.sinks import save_table, write_delimited
 from kestrel.sources.text import read_edge_list, read_line_table
 
@@ -158,5 +158,7 @@ def split_graph_by_component(spark: SparkSession, folder: str, out_dir: str | No
     out = out_dir or work_dir(spark, "split_graph_by_component")
     parsed = read_edge_list(spark, folder)
     save_table(graph.invalid_lines(parsed), f"{out}/quarantine")
-    edges = save_table(graph.edges_by_component(graph.valid_edges(parsed)), f"{out}/labelled")
-    return graph.write_by_component(edges, f"{out}/edges", file_edges)
+    valid, _ = materialize(graph.valid_edges(parsed), "edges")
+    with shuffles_for(spark, 2 * valid.count()):
+        edges = save_table(graph.edges_by_component(valid), f"{out}/labelled")
+        return graph.write_by_component(edges, f"{out}/edges", file_edges)

@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from kestrel import session
-from kestrel.plans import graph_jobs, history_jobs, stream_jobs
+from kestrel.plans import graph_jobs, history_jobs
 
 JOBS = [
     history_jobs.history_audit,
@@ -54,3 +54,13 @@ def test_tasks_follow_the_table(spark, tables, tmp_path, monkeypatch, job):
     assert sorted(map(str, job(spark, tables).collect())) == expected
     files = [len([f for f in names if f.startswith("part-")]) for _, _, names in os.walk(tmp_path)]
     assert max(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_split_graph_tasks_follow_the_edges(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "edges.txt").write_text("".join(f"{v} {v + 1}\n" for v in range(0, 4000, 2)))
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    found = graph_jobs.split_graph_by_component(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert found.count() == 2000
+    files = [f for f in os.listdir(tmp_path / "out" / "labelled") if f.startswith("part-")]
+    assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
