@@ -11,6 +11,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from kestrel.functions.text import split_tokens
 from kestrel.operators import changelog, graph, history, ratings
+from kestrel.session import materialize, remove_own_folder, shuffles_for
 from kestrel.sources.streams import changelog_records
 from kestrel.streaming import alerts
 from kestrel.streaming.versions import (committed_versions, current_rows, latest_rows, read_version, run_stream,
@@ -337,14 +338,19 @@ def history_audit_stream(events: DataFrame, out_dir: str, trigger: dict | None =
 
     def audit(log: DataFrame, version: int, first: int | None, last: int | None) -> None:
         """Audit the windows that start from ``first`` to ``last``, in seconds; None: no bound."""
-        ops, _ = history.pair_operations(log)
+        ops = history.pair_operations(log)[0]
         if last is not None:
             ops = ops.where(seconds("invoked_at") < last + length)
+        # The audit reads the operations many times, so they are paired once and written.
+        lines = log.count()
+        ops, path = materialize(ops, "window-ops", lines)
         found = history.audit_windows(ops, f"{length_minutes} minutes", f"{every_minutes} minutes")
         start = seconds("window_start")
         if first is not None:
             found = found.where(start >= first)
-        write_version(found if last is None else found.where(start <= last), f"{out_dir}/audit", version)
+        with shuffles_for(found.sparkSession, lines * -(-length // every)):  # so many windows hold an operation
+            write_version(found if last is None else found.where(start <= last), f"{out_dir}/audit", version)
+        remove_own_folder(spark, path)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         version = 2 * batch_id  # odd numbers are for what is left when the input ends

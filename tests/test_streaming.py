@@ -242,6 +242,20 @@ def test_audit_stream_closes_windows(spark, data_root, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/audit/late").isEmpty()
 
 
+def test_audit_stream_pairs_once(spark, tmp_path, monkeypatch):
+    read, audit = [], history.audit_windows
+    monkeypatch.setattr(history, "audit_windows", lambda ops, *a: read.append(ops.inputFiles()) or audit(ops, *a))
+    start = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)  # a made-up log of one operation
+    log = [(1, "c", 1, start, "invoke", "put", "k", "v"), (2, "c", 1, start, "respond", "put", "k", None)]
+    schema = ("event_id long, client string, thread_id long, ts timestamp, kind string, op string, key string, "
+              "value string")
+    spark.createDataFrame(log, schema).write.parquet(f"{tmp_path}/events")
+    found = jobs.history_audit_stream(folder_stream(spark, f"{tmp_path}/events", T._parse_datatype_string(schema)),
+                                      f"{tmp_path}/audit")
+    assert found.count() == 2  # two windows hold the operation
+    assert read and all("window-ops" in f for files in read for f in files)
+
+
 def test_edge_stream_logs_merges(spark, tmp_path):
     schema = "line_id long, line string"
     parts = [["5 6", "8 9", "20 21", "x"], ["6 8", "30 30"], ["1 9", "21 30", "5 6"], ["2 20"], ["40 1", "7 2"]]
