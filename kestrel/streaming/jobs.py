@@ -181,31 +181,6 @@ OCC_SCHEMA = T.StructType([T.StructField("room", T.StringType()),
                            T.StructField("occupancy", T.LongType())])
 
 
-DELTA_SCHEMA = T.StructType([T.StructField("room", T.StringType()), T.StructField("delta", T.LongType())])
-MEMBER_STATE = T.StructType([T.StructField("last_seq", T.LongType()), T.StructField("room", T.StringType())])
-
-
-def _member_deltas(key, frames, state):
-    """A student's moves as -1 for each room left and +1 for each one entered.
-
-    The state is the last applied seq and the room the student is in. Rows at or below that
-    seq are repeats or late; they no longer change where the student is, but still
-    name their room, with no change in its number of students.
-    """
-    pdf = pd.concat(list(frames), ignore_index=True).drop_duplicates("seq").sort_values("seq")
-    last_seq, current = state.get if state.exists else (None, None)
-    found = []
-    for seq, room in zip(pdf["seq"], pdf["room"].where(pdf["room"].notna(), None)):
-        if last_seq is not None and seq <= last_seq:
-            found.append((room, 0))
-            continue
-        found += [(current, -1), (room, 1)]
-        last_seq, current = int(seq), room
-    state.update((last_seq, current))
-    rows = [(room, delta) for room, delta in found if room is not None]
-    yield pd.DataFrame(rows, columns=["room", "delta"]).astype({"room": object, "delta": "int64"})
-
-
 CURRENT_SCHEMA = T.StructType([T.StructField("student", T.StringType()), T.StructField("room", T.StringType()),
                                T.StructField("seq", T.LongType())])
 
@@ -231,24 +206,38 @@ def current_rooms_stream(moves: DataFrame, out_dir: str, trigger: dict | None =
 def room_occupancy_stream(moves: DataFrame, out_dir: str, trigger: dict | None = None) -> DataFrame:
     """Room occupancy kept current, with retractions, over a stream of student moves.
 
-    Each student's current room lives in Spark's state store (keyed by
-    student), which turns a move into a -1 for the old room and a +1 for the
-    new one. Moves may arrive in any order across batches: a late one counts its
-    room as entered. Each batch adds its deltas to the small occupancy table of the
-    rooms, one version per batch id.
+    The latest move of each student is kept in a table that grows by the changes of each
+    batch. A batch takes the students it moves out of their old rooms and into their new
+    ones. Moves may arrive in any order across batches: a late one counts its room as
+    entered. A student's moves are reduced before they are shuffled, so one who moves
+    all the time is no more work than others.
     """
     spark = moves.sparkSession
-    deltas = moves.where(F.col("student").isNotNull()).select("student", "seq", "room").groupBy(
-        "student").applyInPandasWithState(_member_deltas, DELTA_SCHEMA, MEMBER_STATE, "append", GroupStateTimeout.NoTimeout)
+    students = f"{out_dir}/students"
 
     def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.where(F.col("student").isNotNull()).select("student", "seq", "room")
+        latest = (batch.groupBy("student").agg(F.max(F.struct("seq", "room")).alias("last"))
+                  .select("student", "last.seq", "last.room"))
+        known = current_rows(spark, students, ["student"], before=batch_id)
+        if known is None:
+            moved = latest.withColumn("old_room", F.lit(None).cast("string"))
+        else:
+            known = known.select("student", F.col("seq").alias("old_seq"), F.col("room").alias("old_room"))
+            moved = latest.join(known, "student", "left").where(
+                F.col("old_seq").isNull() | (F.col("seq") > F.col("old_seq")))
+        moved = moved.persist()
+        write_changes(moved.select("student", "seq", "room"), students, batch_id, ["student"])
+        change = lambda rows, room, by: rows.select(F.col(room).alias("room"), F.lit(by).cast("long").alias("occupancy"))
+        rows = (change(moved, "room", 1).unionByName(change(moved, "old_room", -1))
+                .unionByName(change(batch, "room", 0)).where(F.col("room").isNotNull()))
         prev = read_version(spark, f"{out_dir}/occupancy", before=batch_id)
-        d = batch.select("room", F.col("delta").alias("occupancy"))
-        rows = d if prev is None else prev.unionByName(d)
+        rows = rows if prev is None else rows.unionByName(prev)
         write_version(rows.groupBy("room").agg(F.sum("occupancy").alias("occupancy")),
                       f"{out_dir}/occupancy", batch_id)
+        moved.unpersist()
 
-    run_stream(deltas.writeStream.outputMode("append").foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    run_stream(moves.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
     return read_version(spark, f"{out_dir}/occupancy") or spark.createDataFrame([], OCC_SCHEMA)
 
 

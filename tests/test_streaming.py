@@ -285,3 +285,14 @@ def test_kv_stream_resumes_with_new_files(spark, data_root):
     second = jobs.kv_changes_stream(snap, folder_stream(spark, f"{tmp}/changes", cschema, 1), f"{tmp}/kv")
     whole = spark.read.parquet(os.path.join(src, "kv_changes.parquet"))
     assert rows(second) == rows(changelog.apply_changes(snap, whole))
+
+
+def test_occupancy_stream_reduces_moves(spark, tmp_path):
+    # Made-up moves: one student changes rooms all the time, another moves once.
+    moves = [(i, "s1", f"r{i % 3}") for i in range(300)] + [(300, "s2", "r0"), (301, None, "r9")]
+    schema = "seq long, student string, room string"
+    spark.createDataFrame(moves, schema).write.parquet(f"{tmp_path}/moves")
+    found = jobs.room_occupancy_stream(folder_stream(spark, f"{tmp_path}/moves", T._parse_datatype_string(schema)),
+                                       f"{tmp_path}/out")
+    assert rows(found) == ["('r0', 1)", "('r1', 0)", "('r2', 1)"]
+    assert spark.read.parquet(f"{tmp_path}/out/students/changes").count() == 2
