@@ -136,7 +136,11 @@ def edge_components_stream(lines: DataFrame, out_dir: str, trigger: dict | None
         for table in (parsed, known, joined):
             table.unpersist()
 
-    run_stream(lines.writeStream.foreachBatch(step), f"{out_dir}/checkpoint", trigger)
+    def sized(batch: DataFrame, batch_id: int) -> None:
+        with shuffles_for(batch.sparkSession, 2 * batch.count()):  # both ends of each edge
+            step(batch, batch_id)
+
+    run_stream(lines.writeStream.foreachBatch(sized), f"{out_dir}/checkpoint", trigger)
     labels = current_rows(spark, labels_dir, ["vertex"])
     if labels is None:
         return spark.createDataFrame([], LABEL_SCHEMA)

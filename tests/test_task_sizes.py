@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from kestrel import session
-from kestrel.plans import graph_jobs, history_jobs
+from kestrel.plans import graph_jobs, history_jobs, stream_jobs
 
 JOBS = [
     history_jobs.history_audit,
@@ -23,6 +23,7 @@ JOBS = [
     graph_jobs.component_size_histogram,
     graph_jobs.component_sizes,
     graph_jobs.edge_list_components,
+    stream_jobs.edge_stream_components,
     graph_jobs.largest_components,
 ]
 
