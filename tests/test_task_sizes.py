@@ -61,7 +61,13 @@ def test_split_graph_tasks_follow_the_edges(spark, tmp_path, monkeypatch):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "edges.txt").write_text("".join(f"{v} {v + 1}\n" for v in range(0, 4000, 2)))
     monkeypatch.setattr(session, "TASK_ROWS", 100)
-    found = graph_jobs.split_graph_by_component(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    broadcast = "spark.sql.autoBroadcastJoinThreshold"  # a small table would be joined without a shuffle
+    before = spark.conf.get(broadcast)
+    spark.conf.set(broadcast, "-1")
+    try:
+        found = graph_jobs.split_graph_by_component(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    finally:
+        spark.conf.set(broadcast, before)
     assert found.count() == 2000
     files = [f for f in os.listdir(tmp_path / "out" / "labelled") if f.startswith("part-")]
     assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
