@@ -32,6 +32,7 @@ from kestrel.session import materialize
 
 RELATIVE_ZERO = 1e-10  # of the largest deviation; below it, rows count as not differing
 CONVERGED = 1e-14
+TASK_ENTRIES = 1 << 24  # of vectors, that a task multiplies in one pass
 
 
 def fixed_point(vector: str, scale: int, offset: int = 0) -> Column:
@@ -87,8 +88,10 @@ class Rows:
                     yield pd.DataFrame({"data": [found.astype(kind).tobytes()], "kind": [kind.str]})
 
         self.mean = mean
-        self.packed = materialize(rows.select("vector").mapInPandas(pack, "data binary, kind string"),
-                                  "centred-rows")[0].rdd
+        packed = materialize(rows.select("vector").mapInPandas(pack, "data binary, kind string"), "centred-rows")[0].rdd
+        # There are dozens of passes, so their tasks follow the size of the rows, not the number of files.
+        tasks = max(packed.context.defaultParallelism, -(-mean.n * len(mean.whole) // TASK_ENTRIES))
+        self.packed = packed.coalesce(tasks)
 
     def total(self, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of what ``of`` gives for each group of centred rows."""

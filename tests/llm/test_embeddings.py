@@ -88,3 +88,10 @@ def test_hard_negatives_match_all_products(spark, spread):
 def test_hard_negatives_of_an_empty_table(spark):
     table = spark.createDataFrame([], "vec_id long, label int, vector array<long>")
     assert hard_negatives.mine_hard_negatives(table, F.col("vec_id") % 10 == 0).collect() == []
+
+
+def test_passes_do_not_follow_the_number_of_files(spark):
+    table = spark.range(400).select(F.array("id", F.col("id") * 7 % 11).alias("vector")).repartition(200)
+    matrix = whitening.Rows(table, whitening.find_mean(table))
+    assert matrix.packed.getNumPartitions() <= spark.sparkContext.defaultParallelism
+    assert matrix.total(lambda x: np.array([len(x)])) == [400]
