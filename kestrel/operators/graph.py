@@ -49,13 +49,15 @@ def invalid_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "invalid").select("line_id", "line")
 
 
-def _join_by_key(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+def _join_by_key(rows: DataFrame, values: DataFrame, key: str, n_rows: int) -> DataFrame:
     """``rows`` left-joined with ``values``, which has one row for each ``key``.
 
     A hub, or the name of a very large component, is the key of more rows than one task should
-    hold. There are few such keys, so their values go to all tasks instead.
+    hold. There are few such keys, so their values go to all tasks instead. ``n_rows`` is
+    about how many rows there are.
     """
-    hubs = [r[0] for r in rows.groupBy(key).count().where(F.col("count") > session.TASK_ROWS).select(key).collect()]
+    with shuffles_for(rows.sparkSession, n_rows):
+        hubs = [r[0] for r in rows.groupBy(key).count().where(F.col("count") > session.TASK_ROWS).select(key).collect()]
     if not hubs:
         return rows.join(values, key, "left")
     at_hub = F.col(key).isin(hubs)
@@ -82,11 +84,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         # Large star: every edge (a, b) is re-pointed from b to the smallest
         # neighbour of b (or b itself).
         low = cur.groupBy("a").agg(F.min("b").alias("m"))
-        large = _join_by_key(cur, low.withColumnRenamed("a", "b"), "b").select("a", F.coalesce("m", "b").alias("b"))
+        large = _join_by_key(cur, low.withColumnRenamed("a", "b"), "b", rows).select("a", F.coalesce("m", "b").alias("b"))
         # Small star: a vertex and its smaller neighbours all point to the
         # smallest of them.
         low2 = large.groupBy("a").agg(F.min("b").alias("m"))
-        moved = (_join_by_key(large, low2, "a").where(F.col("b") != F.col("m"))
+        moved = (_join_by_key(large, low2, "a", rows).where(F.col("b") != F.col("m"))
                  .select(F.col("b").alias("a"), F.col("m").alias("b")))
         small = moved.unionByName(low2.select("a", F.col("m").alias("b"))).distinct()
         cur, path = materialize(small, "cc-edges", rows)
@@ -111,7 +113,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def canonical_labels(labels: DataFrame, vertex: str = "vertex", label: str = "component") -> DataFrame:
     """Rename each group of a labelling to its smallest member: ``vertex, component``."""
     names = labels.groupBy(label).agg(F.min(vertex).alias("_name"))
-    return _join_by_key(labels.select(vertex, label).where(F.col(label).isNotNull()), names, label).select(
+    return _join_by_key(labels.select(vertex, label).where(F.col(label).isNotNull()), names, label,
+                        labels.count()).select(
         F.col(vertex).alias("vertex"), F.col("_name").alias("component"))
 
 

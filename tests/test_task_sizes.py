@@ -6,6 +6,7 @@ from datetime import datetime, timedelta, timezone
 import pytest
 
 from kestrel import session
+from kestrel.operators import graph
 from kestrel.plans import graph_jobs, history_jobs, stream_jobs
 
 JOBS = [
@@ -71,3 +72,16 @@ def test_split_graph_tasks_follow_the_edges(spark, tmp_path, monkeypatch):
     assert found.count() == 2000
     files = [f for f in os.listdir(tmp_path / "out" / "labelled") if f.startswith("part-")]
     assert len(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_hubs_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    rows = spark.range(2000).toDF("b").repartition(2)
+    spark.sparkContext.setJobGroup("hubs", "")
+    try:
+        graph._join_by_key(rows, rows, "b", 2000)  # finding the hubs is all that runs here
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("hubs") for s in tracker.getJobInfo(j).stageIds]
+    assert max(s.numTasks for s in stages if s) == 20
