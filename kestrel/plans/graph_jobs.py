@@ -60,7 +60,8 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of components of each size."""
-    return graph.size_histogram(_components(spark, data_dir))
+    labels = _components(spark, data_dir)
+    return materialize(graph.size_histogram(labels), "size-histogram", labels.count())[0]
 
 
 def largest_components(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
