@@ -66,7 +66,8 @@ def component_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def largest_components(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` components with the most vertices."""
-    return graph.largest(_components(spark, data_dir), k)
+    labels = _components(spark, data_dir)
+    return materialize(graph.largest(labels, k), "largest-components", labels.count())[0]
 
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:

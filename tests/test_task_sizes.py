@@ -87,7 +87,7 @@ def test_hubs_are_found_in_tasks_of_bounded_size(spark, monkeypatch):
     assert max(s.numTasks for s in stages if s) == 20
 
 
-@pytest.mark.parametrize("job", [graph_jobs.component_size_histogram],
+@pytest.mark.parametrize("job", [graph_jobs.component_size_histogram, graph_jobs.largest_components],
                          ids=lambda f: f.__name__)
 def test_components_are_counted_before_the_result_is_read(spark, tables, job):
     assert "Exchange" not in job(spark, tables)._jdf.queryExecution().executedPlan().toString()
