@@ -29,13 +29,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 from kestrel.session import materialize
 
 ASCII_UPPER, ASCII_LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SEPARATORS = "".join(c for c in map(chr, range(128)) if not c.isalnum())
 MARK_CELLS = 1 << 15  # of 64 bits each
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]++"
 
 
 def words_of(text: Column) -> Column:
-    words = F.regexp_extract_all(F.translate(text, ASCII_UPPER, ASCII_LOWER), F.lit(WORD), 0)
-    return F.coalesce(words, F.array().cast("array<string>"))
+    # Splitting at one character takes far less time than matching a pattern.
+    spaced = F.translate(text, ASCII_UPPER + SEPARATORS, ASCII_LOWER + " " * len(SEPARATORS))
+    return F.coalesce(F.array_remove(F.split(spaced, " "), ""), F.array().cast("array<string>"))
 
 
 def item_windows(items: DataFrame, key: str, text: str, size: int) -> DataFrame:
