@@ -88,10 +88,10 @@ class Rows:
                     yield pd.DataFrame({"data": [found.astype(kind).tobytes()], "kind": [kind.str]})
 
         self.mean = mean
-        packed = materialize(rows.select("vector").mapInPandas(pack, "data binary, kind string"), "centred-rows")[0].rdd
-        # There are dozens of passes, so their tasks follow the size of the rows, not the number of files.
-        tasks = max(packed.context.defaultParallelism, -(-mean.n * len(mean.whole) // TASK_ENTRIES))
-        self.packed = packed.coalesce(tasks)
+        # There are dozens of passes, so their tasks and files follow the size of the rows, not the files given.
+        tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-mean.n * len(mean.whole) // TASK_ENTRIES))
+        packed = rows.select("vector").coalesce(tasks).mapInPandas(pack, "data binary, kind string")
+        self.packed = materialize(packed, "centred-rows")[0].rdd.coalesce(tasks)
 
     def total(self, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """The sum of what ``of`` gives for each group of centred rows."""
@@ -101,7 +101,8 @@ class Rows:
             found = np.frombuffer(row.data, row.kind).reshape(-1, len(mean.whole))
             return of(mean.centred(found))
 
-        return self.packed.map(part).treeReduce(np.add)
+        # One small array for each task is added up at once, without a shuffle in every pass.
+        return self.packed.map(part).reduce(np.add)
 
 
 def both_products(w: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:

@@ -95,3 +95,17 @@ def test_passes_do_not_follow_the_number_of_files(spark):
     matrix = whitening.Rows(table, whitening.find_mean(table))
     assert matrix.packed.getNumPartitions() <= spark.sparkContext.defaultParallelism
     assert matrix.total(lambda x: np.array([len(x)])) == [400]
+
+
+def test_a_pass_has_one_stage_and_few_files(spark):
+    table = spark.range(400).select(F.array("id", F.col("id") * 7 % 11).alias("vector")).repartition(200)
+    matrix = whitening.Rows(table, whitening.find_mean(table))
+    assert matrix.packed.count() <= spark.sparkContext.defaultParallelism
+    matrix.packed = spark.sparkContext.parallelize(matrix.packed.collect() * 16, 16)
+    spark.sparkContext.setJobGroup("pass", "")
+    try:
+        assert matrix.total(lambda x: np.array([len(x)])) == [6400]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert [len(tracker.getJobInfo(j).stageIds) for j in tracker.getJobIdsForGroup("pass")] == [1]
