@@ -4,6 +4,7 @@ import os
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from kestrel import session
 from kestrel.operators import graph
@@ -58,6 +59,20 @@ def test_tasks_follow_the_table(spark, tables, tmp_path, monkeypatch, job):
     assert max(files) > int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_tasks_stay_small_where_the_session_has_enough_partitions(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 1000)
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "20")
+    try:
+        counts = spark.range(10_000).groupBy((F.col("id") * 7).alias("k")).count()
+        written, _ = session.materialize(counts, "counts", 10_000)
+    finally:
+        spark.conf.set(setting, before)
+    rows = written.groupBy(F.input_file_name()).agg(F.count("*").alias("n"))
+    assert rows.agg(F.max("n")).head()[0] <= 1000
+
+
 def test_split_graph_tasks_follow_the_edges(spark, tmp_path, monkeypatch):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "edges.txt").write_text("".join(f"{v} {v + 1}\n" for v in range(0, 4000, 2)))
