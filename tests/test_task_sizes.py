@@ -73,6 +73,17 @@ def test_tasks_stay_small_where_the_session_has_enough_partitions(spark, monkeyp
     assert rows.agg(F.max("n")).head()[0] <= 1000
 
 
+def test_files_are_read_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    setting = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(setting, None)
+    spark.range(0, 20_000, 1, 200).write.parquet(str(tmp_path / "in"))
+    written, _ = session.materialize(spark.read.parquet(str(tmp_path / "in")), "copy", 20_000)
+    rows = written.groupBy(F.input_file_name()).agg(F.count("*").alias("n"))
+    assert rows.agg(F.max("n")).head()[0] <= 100
+    assert spark.conf.get(setting, None) == before
+
+
 def test_split_graph_tasks_follow_the_edges(spark, tmp_path, monkeypatch):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "edges.txt").write_text("".join(f"{v} {v + 1}\n" for v in range(0, 4000, 2)))
